@@ -46,7 +46,7 @@ def slug(c: Column) -> Column:
     or digit into '_', collapses runs of '_', strips '_' at both ends and
     falls back to 'group' for an empty result.
     """
-    s = F.regexp_replace(F.lower(strip_ws(c)), "(?U)[^\\p{IsAlphabetic}\\p{IsDigit}]", "_")
+    s = F.regexp_replace(F.lower(strip_ws(c)), "[^\\p{L}\\p{N}]", "_")
     s = F.regexp_replace(s, "_+", "_")
     s = F.regexp_replace(s, "^_+|_+$", "")
     return F.when(s == "", F.lit("group")).otherwise(s)

@@ -10,10 +10,15 @@ root (see :mod:`playlens.session`).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .operators import clean as C
+from .operators import cluster_analysis as CA
 from .operators import features as FE
+from .operators import metrics as M
+from .operators import pca as PCA
 from .operators import segments as SG
+from .plans import modeling as MD
 from .session import new_run_dir, prepare
 from .sources import sinks
 from .sources import tables as T
@@ -226,3 +231,184 @@ def segment_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     feats = sinks.materialize(_features(spark, tables_dir))
     out = SG.segment_export(feats, T.read_label_table(spark, tables_dir), SG.behavior_groups(feats))
     return sinks.write_and_read(out, new_run_dir(spark, "segments"))
+
+
+# ----------------------------------------------------------------- models
+
+K_DEFAULT = 5
+SEED = 42
+
+
+def _model_input(spark: SparkSession, tables_dir: str) -> MD.ModelInput:
+    return MD.model_input(sinks.materialize(_features(spark, tables_dir)))
+
+
+def _saved_points(spark: SparkSession, tables_dir: str, label_col: str = "kmeans_cluster") -> DataFrame:
+    mi = _model_input(spark, tables_dir)
+    return sinks.materialize(MD.labelled_points(mi.points, T.read_label_table(spark, tables_dir), label_col))
+
+
+def kmeans_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Best of 10 k-means starts (k = 5); writes centres and quality metrics."""
+    prepare(spark)
+    mi = _model_input(spark, tables_dir)
+    model = MD.fit_kmeans(mi.points, mi.columns, K_DEFAULT, 10, 300, SEED)
+    labels = model.labels.select(F.col("id").alias("user_id"), "cluster")
+    run = new_run_dir(spark, "kmeans_fit")
+    written = sinks.write_and_read(labels, f"{run}/labels")
+    sinks.write_table(model.centres_frame(spark), f"{run}/centres")
+    lp = written.select(F.col("user_id").alias("id"), F.col("cluster").alias("label")).join(
+        mi.points, "id")
+    ev = M.evaluation_row(lp, "K-Means Clustering")
+    metrics = M.scalar_frame(spark, {"inertia": model.inertia, "silhouette": ev["silhouette"],
+                                     "davies_bouldin": ev["davies_bouldin"],
+                                     "calinski_harabasz": ev["calinski_harabasz"]},
+                             {"inertia": "double", "silhouette": "double", "davies_bouldin": "double",
+                              "calinski_harabasz": "double"})
+    sinks.write_table(metrics, f"{run}/metrics")
+    return written
+
+
+def _sweep_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
+    mi = _model_input(spark, tables_dir)
+    rows = MD.sweep(mi.points, list(range(2, 11)), 10, 300, SEED)
+    return spark.createDataFrame(
+        [(r["k"], r["inertia"], r["silhouette"], r["davies_bouldin"], r["calinski_harabasz"]) for r in rows],
+        "k int, inertia double, silhouette double, davies_bouldin double, calinski_harabasz double")
+
+
+def kmeans_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare(spark)
+    return _sweep_frame(spark, tables_dir)
+
+
+def kmeans_best_k(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare(spark)
+    return M.best_k(_sweep_frame(spark, tables_dir))
+
+
+def kmeans_centers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare(spark)
+    mi = _model_input(spark, tables_dir)
+    return MD.fit_kmeans(mi.points, mi.columns, K_DEFAULT, 10, 300, SEED).centres_frame(spark)
+
+
+def kmeans_minibatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mini-batch k-means history; labels and their metrics are written."""
+    prepare(spark)
+    mi = _model_input(spark, tables_dir)
+    result = MD.minibatch(mi.points, K_DEFAULT, steps=25, batch_size=256, seed=SEED)
+    run = new_run_dir(spark, "kmeans_minibatch")
+    labels = sinks.write_and_read(result.labels.select(F.col("id").alias("user_id"), "cluster"), f"{run}/labels")
+    lp = labels.select(F.col("user_id").alias("id"), F.col("cluster").alias("label")).join(mi.points, "id")
+    ev = M.evaluation_row(lp, "Mini-Batch K-Means")
+    sinks.write_table(M.scalar_frame(spark, {k: ev[k] for k in ("silhouette", "davies_bouldin", "calinski_harabasz")},
+                                     {"silhouette": "double", "davies_bouldin": "double",
+                                      "calinski_harabasz": "double"}), f"{run}/metrics")
+    return result.history
+
+
+def kmeans_predict(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare(spark)
+    mi = _model_input(spark, tables_dir)
+    pts = sinks.materialize(mi.points)
+    lp = MD.labelled_points(pts, T.read_label_table(spark, tables_dir), "kmeans_cluster")
+    centres = MD.centres_from_labels(lp)
+    return MD.predict(pts, centres).select(F.col("id").alias("user_id"), "cluster", "distance")
+
+
+def cluster_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare(spark)
+    return CA.cluster_profile(_features(spark, tables_dir), T.read_label_table(spark, tables_dir))
+
+
+def cluster_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare(spark)
+    return CA.cluster_sizes(_features(spark, tables_dir), T.read_label_table(spark, tables_dir))
+
+
+def discriminative_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare(spark)
+    prof = CA.cluster_profile(_features(spark, tables_dir), T.read_label_table(spark, tables_dir))
+    return CA.discriminative_features(prof)
+
+
+def pca_project(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare(spark)
+    mi = _model_input(spark, tables_dir)
+    pts = sinks.materialize(mi.points)
+    mean, comps, ratios = PCA.principal_components(pts, len(mi.columns))
+    lab = T.read_label_table(spark, tables_dir).select(F.col("user_id").alias("id"), "kmeans_cluster")
+    return (PCA.project(pts, mean, comps, ratios).join(lab, "id", "left")
+               .select(F.col("id").alias("user_id"), "pc1", "pc2", "explained_1", "explained_2",
+                       F.col("kmeans_cluster").alias("cluster")))
+
+
+# ----------------------------------------------------------------- metrics on saved labels
+def inertia(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare(spark)
+    s = M.ClusterSummary(_saved_points(spark, tables_dir))
+    return M.scalar_frame(spark, {"inertia": s.inertia()}, {"inertia": "double"})
+
+
+def silhouette(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare(spark)
+    value, _ = M.mean_silhouette(_saved_points(spark, tables_dir))
+    return M.scalar_frame(spark, {"silhouette": value}, {"silhouette": "double"})
+
+
+def silhouette_sampled(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare(spark)
+    value, n = M.mean_silhouette(_saved_points(spark, tables_dir), sample=10_000, seed=SEED)
+    return M.scalar_frame(spark, {"silhouette": value, "sample_size": n},
+                          {"silhouette": "double", "sample_size": "bigint"})
+
+
+def davies_bouldin(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare(spark)
+    s = M.ClusterSummary(_saved_points(spark, tables_dir))
+    return M.scalar_frame(spark, {"davies_bouldin": s.davies_bouldin()}, {"davies_bouldin": "double"})
+
+
+def calinski_harabasz(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare(spark)
+    s = M.ClusterSummary(_saved_points(spark, tables_dir))
+    return M.scalar_frame(spark, {"calinski_harabasz": s.calinski_harabasz()}, {"calinski_harabasz": "double"})
+
+
+def evaluate_clustering(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare(spark)
+    return M.evaluate_clustering(_saved_points(spark, tables_dir), "K-Means Clustering")
+
+
+def _assignments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return M.user_assignments(_retained(spark, tables_dir), T.read_label_table(spark, tables_dir))
+
+
+def adjusted_rand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare(spark)
+    table = M.contingency(_assignments(spark, tables_dir), "kmeans_cluster", "bicluster")
+    return M.scalar_frame(spark, {"adjusted_rand": M.adjusted_rand_from(table)}, {"adjusted_rand": "double"})
+
+
+def normalized_mutual_info(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare(spark)
+    table = M.contingency(_assignments(spark, tables_dir), "kmeans_cluster", "bicluster")
+    return M.scalar_frame(spark, {"normalized_mutual_info": M.normalized_mutual_info_from(table)},
+                          {"normalized_mutual_info": "double"})
+
+
+def user_assignments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Retained listeners' two labels; written as the migration and assignment tables."""
+    prepare(spark)
+    run = new_run_dir(spark, "user_assignments")
+    out = sinks.write_and_read(_assignments(spark, tables_dir), f"{run}/migration")
+    sinks.write_table(out, f"{run}/assignments")
+    return out
+
+
+def migration_crosstab(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Contingency of the two labellings with margins; written as the crosstab table."""
+    prepare(spark)
+    out = M.migration_crosstab(_assignments(spark, tables_dir))
+    return sinks.write_and_read(out, new_run_dir(spark, "crosstab"))

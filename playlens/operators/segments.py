@@ -131,3 +131,59 @@ def segments_sql(feature_sql: str) -> str:
   FROM feat, qs
 )
 """
+
+
+def _groups_sql() -> str:
+    from .features import FEATURES_CTE
+    return segments_sql(FEATURES_CTE)
+
+
+GROUPS_CTE = _groups_sql()
+
+BEHAVIOR_GROUPS_SQL = GROUPS_CTE + "SELECT user_id, total_plays, artist_diversity, behavior_group FROM groups"
+
+BEHAVIOR_SUMMARY_SQL = GROUPS_CTE + """, summ AS (
+  SELECT g.behavior_group, count(*)::BIGINT AS n_users, avg(f.total_plays) AS avg_total_plays,
+         avg(f.unique_artists) AS avg_unique_artists, avg(f.artist_diversity) AS avg_artist_diversity
+  FROM groups g JOIN feat f USING (user_id) GROUP BY g.behavior_group
+)
+SELECT behavior_group, (row_number() OVER (ORDER BY n_users DESC, behavior_group))::INTEGER AS position,
+       n_users, avg_total_plays, avg_unique_artists, avg_artist_diversity FROM summ
+"""
+
+ATTACH_BEHAVIOR_GROUP_SQL = GROUPS_CTE + """
+SELECT a.account_id, a.user_id, coalesce(g.behavior_group, 'N/A') AS behavior_group
+FROM accounts a LEFT JOIN groups g ON g.user_id = a.user_id
+"""
+
+SEGMENT_PANEL_SQL = GROUPS_CTE + r""", mem AS (
+  SELECT behavior_group, user_id, row_number() OVER (PARTITION BY behavior_group ORDER BY user_id) - 1 AS m,
+         count(*) OVER (PARTITION BY behavior_group) AS size FROM groups
+), slots AS (SELECT DISTINCT behavior_group, size, s.range AS slot FROM mem, range(5) s),
+picked AS (SELECT s.behavior_group, s.slot, m.user_id FROM slots s JOIN mem m
+           ON m.behavior_group = s.behavior_group AND m.m = s.slot % s.size)
+SELECT 'group::' || regexp_replace(regexp_replace(regexp_replace(lower(trim(behavior_group)),
+         '[^\p{L}\p{N}]', '_', 'g'), '_+', '_', 'g'), '^_+|_+$', '', 'g') || '::' || (slot + 1) AS account_id,
+       behavior_group, slot::INTEGER AS slot, user_id,
+       behavior_group || ' #' || (slot + 1) || ' (' || user_id || ')' AS label
+FROM picked
+UNION ALL SELECT 'custom::me', 'Custom', NULL, NULL, 'My Custom Account'
+"""
+
+CLUSTER_NEIGHBORS_SQL = GROUPS_CTE + """, bm AS (
+  SELECT user_id, 'kmeans' AS model, kmeans_cluster AS label FROM saved_assignments
+  UNION ALL SELECT user_id, 'bicluster' AS model, bicluster AS label FROM saved_assignments
+), firsts AS (
+  SELECT model, label, user_id AS neighbor_id, row_number() OVER (PARTITION BY model, label ORDER BY user_id) AS rank
+  FROM bm
+)
+SELECT b.user_id, b.model, f.rank::INTEGER AS rank, f.neighbor_id, s.kmeans_cluster, s.bicluster,
+       coalesce(g.behavior_group, 'N/A') AS behavior_group
+FROM bm b JOIN firsts f ON f.model = b.model AND f.label = b.label AND f.rank <= 20
+JOIN saved_assignments s ON s.user_id = b.user_id LEFT JOIN groups g ON g.user_id = b.user_id
+"""
+
+SEGMENT_EXPORT_SQL = GROUPS_CTE + """
+SELECT f.*, s.kmeans_cluster, g.behavior_group
+FROM feat f LEFT JOIN saved_assignments s USING (user_id) LEFT JOIN groups g USING (user_id)
+"""

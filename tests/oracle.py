@@ -22,6 +22,24 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def _scalar(digits: int):
+    def conv(v):
+        if v is None or (isinstance(v, float) and np.isnan(v)):
+            return None
+        if isinstance(v, (float, np.floating)):
+            return float(round(float(v), digits))
+        if isinstance(v, (np.integer,)):
+            return int(v)
+        if isinstance(v, dict):
+            return tuple(sorted((conv(k), conv(x)) for k, x in v.items()))
+        if isinstance(v, (list, tuple, np.ndarray)):
+            if len(v) and isinstance(v[0], tuple) and len(v[0]) == 2:
+                return tuple(sorted((conv(k), conv(x)) for k, x in v))
+            return tuple(conv(x) for x in v)
+        return v
+    return conv
+
+
 def _normalise(df: pd.DataFrame, digits: int) -> pd.DataFrame:
     out = df.copy()
     for c in out.columns:
@@ -36,11 +54,10 @@ def _normalise(df: pd.DataFrame, digits: int) -> pd.DataFrame:
         elif pd.api.types.is_bool_dtype(s):
             out[c] = s.astype("object")
         elif pd.api.types.is_integer_dtype(s):
-            out[c] = s.astype("int64").astype("object")
+            out[c] = s.astype("object").map(lambda v: None if pd.isna(v) else int(v))
         else:
             out[c] = s.astype("object").where(s.notna(), None)
-            out[c] = out[c].map(lambda v: float(round(v, digits)) if isinstance(v, float) else
-                                (int(v) if isinstance(v, (np.integer,)) else v))
+            out[c] = out[c].map(_scalar(digits))
     out = out.map(lambda v: None if (isinstance(v, float) and np.isnan(v)) else v)
     return out
 
