@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .operators import clean as C
+from .operators import cocluster as CC
 from .operators import cluster_analysis as CA
 from .operators import features as FE
 from .operators import metrics as M
@@ -412,3 +413,105 @@ def migration_crosstab(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare(spark)
     out = M.migration_crosstab(_assignments(spark, tables_dir))
     return sinks.write_and_read(out, new_run_dir(spark, "crosstab"))
+
+
+# ----------------------------------------------------------------- co-clustering
+N_BLOCKS = 4
+
+
+def _fit_cocluster(spark: SparkSession, tables_dir: str) -> DataFrame:
+    cells = sinks.materialize(_cells(spark, tables_dir))
+    return CC.cocluster_fit(cells, N_BLOCKS, n_starts=10, seed=SEED)
+
+
+def cocluster_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit the co-clustering; write both label tables and its evaluation."""
+    prepare(spark)
+    cells = sinks.materialize(_cells(spark, tables_dir))
+    run = new_run_dir(spark, "cocluster_fit")
+    fit = sinks.write_and_read(CC.cocluster_fit(cells, N_BLOCKS, n_starts=10, seed=SEED), f"{run}/labels")
+    users, artists = CC.fitted_block_labels(fit)
+    sinks.write_table(users, f"{run}/user_labels")
+    sinks.write_table(artists, f"{run}/artist_labels")
+    ev = CC.evaluate_coclustering(CC.cocluster_stats(cells, users, artists, N_BLOCKS), users, artists)
+    sinks.write_table(M.scalar_frame(spark, ev, COCLUSTER_EVAL_TYPES), f"{run}/evaluation")
+    return fit
+
+
+def cocluster_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare(spark)
+    users, _ = CC.fitted_block_labels(_fit_cocluster(spark, tables_dir))
+    return users
+
+
+def cocluster_artists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare(spark)
+    _, artists = CC.fitted_block_labels(_fit_cocluster(spark, tables_dir))
+    return artists
+
+
+def _saved_blocks(spark: SparkSession, tables_dir: str):
+    cells = sinks.materialize(_cells(spark, tables_dir))
+    users, artists = CC.saved_block_labels(cells, T.read_label_table(spark, tables_dir))
+    return cells, sinks.materialize(users), sinks.materialize(artists)
+
+
+def cocluster_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare(spark)
+    cells, users, artists = _saved_blocks(spark, tables_dir)
+    return CC.cocluster_stats(cells, users, artists, N_BLOCKS)
+
+
+def cocluster_top_artists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare(spark)
+    return CC.cocluster_top_artists(*_saved_blocks(spark, tables_dir))
+
+
+def cocluster_submatrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare(spark)
+    return CC.cocluster_submatrix(*_saved_blocks(spark, tables_dir), block=0)
+
+
+def cocluster_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare(spark)
+    _, users, artists = _saved_blocks(spark, tables_dir)
+    return CC.cocluster_distribution(users, artists)
+
+
+def cocluster_reordered(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare(spark)
+    return CC.cocluster_reordered(*_saved_blocks(spark, tables_dir), n=100, seed=SEED)
+
+
+COCLUSTER_EVAL_TYPES = {"n_biclusters": "int", "mean_density": "double", "mean_size": "double",
+                        "user_coverage": "double", "artist_coverage": "double", "user_balance": "double"}
+
+
+def _cocluster_evaluation(spark: SparkSession, tables_dir: str) -> dict:
+    cells, users, artists = _saved_blocks(spark, tables_dir)
+    return CC.evaluate_coclustering(CC.cocluster_stats(cells, users, artists, N_BLOCKS), users, artists)
+
+
+def evaluate_coclustering(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare(spark)
+    return M.scalar_frame(spark, _cocluster_evaluation(spark, tables_dir), COCLUSTER_EVAL_TYPES)
+
+
+def _both_evaluations(spark: SparkSession, tables_dir: str) -> tuple[dict, dict]:
+    return M.evaluation_row(_saved_points(spark, tables_dir), "K-Means Clustering"), \
+        _cocluster_evaluation(spark, tables_dir)
+
+
+def model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare(spark)
+    km, bc = _both_evaluations(spark, tables_dir)
+    return M.comparison_table(spark, km, bc)
+
+
+def metrics_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare(spark)
+    km, bc = _both_evaluations(spark, tables_dir)
+    table = M.contingency(_assignments(spark, tables_dir), "kmeans_cluster", "bicluster")
+    agreement = {"adjusted_rand": M.adjusted_rand_from(table),
+                 "normalized_mutual_info": M.normalized_mutual_info_from(table)}
+    return M.summary_rows(spark, km, bc, agreement)

@@ -326,6 +326,42 @@ def best_k(sweep: DataFrame) -> DataFrame:
                       F.max("silhouette").alias("silhouette"))
 
 
+def _fixed(v, digits: int, suffix: str = "", scale: float = 1.0) -> str:
+    if v is None or (isinstance(v, float) and math.isnan(v)):
+        return "-"
+    return f"{v * scale:.{digits}f}{suffix}"
+
+
+def comparison_table(spark: SparkSession, km: dict, bc: dict) -> DataFrame:
+    """Two printable rows comparing the k-means and co-clustering models."""
+    rows = [
+        ("K-Means Clustering", _fixed(km["silhouette"], 4), _fixed(km["davies_bouldin"], 4),
+         _fixed(km["calinski_harabasz"], 1), "-" if km["n_clusters"] is None else str(int(km["n_clusters"])),
+         _fixed(km["balance"], 4), "-", "-", "-", "-"),
+        ("Bi-Clustering", "-", "-", "-", "-", "-", _fixed(bc["mean_density"], 4),
+         "-" if bc["n_biclusters"] is None else str(int(bc["n_biclusters"])),
+         _fixed(bc["user_coverage"], 2, "%", 100.0), _fixed(bc["artist_coverage"], 2, "%", 100.0)),
+    ]
+    cols = ["model", "silhouette", "davies_bouldin", "calinski_harabasz", "n_clusters", "cluster_balance",
+            "avg_density", "n_biclusters", "user_coverage", "artist_coverage"]
+    return spark.createDataFrame(rows, ", ".join(f"{c} string" for c in cols))
+
+
+KMEANS_SUMMARY = ["n_clusters", "silhouette", "davies_bouldin", "calinski_harabasz", "min_size", "max_size",
+                  "balance"]
+COCLUSTER_SUMMARY = ["n_biclusters", "mean_density", "mean_size", "user_coverage", "artist_coverage",
+                     "user_balance"]
+
+
+def summary_rows(spark: SparkSession, km: dict, bc: dict, agreement: dict) -> DataFrame:
+    """Every scalar metric as (model, metric, value)."""
+    num = lambda v: None if v is None else float(v)
+    rows = [("K-Means Clustering", m, num(km[m])) for m in KMEANS_SUMMARY]
+    rows += [("Bi-Clustering", m, num(bc[m])) for m in COCLUSTER_SUMMARY]
+    rows += [("comparison", m, num(agreement[m])) for m in ("adjusted_rand", "normalized_mutual_info")]
+    return spark.createDataFrame(rows, "model string, metric string, value double")
+
+
 # --------------------------------------------------------------- reference SQL (DuckDB)
 
 def _scaled_sql() -> str:
