@@ -18,6 +18,8 @@ from .operators import cluster_analysis as CA
 from .operators import features as FE
 from .operators import metrics as M
 from .operators import pca as PCA
+from .operators import saved as SV
+from .operators import search as SR
 from .operators import segments as SG
 from .plans import modeling as MD
 from .session import new_run_dir, prepare
@@ -515,3 +517,33 @@ def metrics_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     agreement = {"adjusted_rand": M.adjusted_rand_from(table),
                  "normalized_mutual_info": M.normalized_mutual_info_from(table)}
     return M.summary_rows(spark, km, bc, agreement)
+
+
+# ----------------------------------------------------------------- saved tracks
+def saved_tracks_commit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current saved lists; the lists and the rejected commits are written."""
+    prepare(spark)
+    lists, rejected = SV.saved_lists(T.read_actions(spark, tables_dir))
+    run = new_run_dir(spark, "saved_tracks")
+    out = sinks.write_and_read(lists, f"{run}/lists")
+    sinks.write_table(rejected, f"{run}/rejected")
+    return out
+
+
+def saved_tracks_clear(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare(spark)
+    return SV.clear_summary(T.read_actions(spark, tables_dir))
+
+
+def saved_tracks_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare(spark)
+    actions = T.read_actions(spark, tables_dir)
+    lists, _ = SV.saved_lists(actions)
+    return SV.list_summary(T.read_accounts(spark, tables_dir), actions, lists)
+
+
+# ----------------------------------------------------------------- search
+def search_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Answer every search request with its first 300 matching plays."""
+    prepare(spark)
+    return SR.search_plays(T.read_plays(spark, tables_dir), T.read_requests(spark, tables_dir), 300)
