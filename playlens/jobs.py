@@ -18,11 +18,12 @@ from .operators import cluster_analysis as CA
 from .operators import features as FE
 from .operators import metrics as M
 from .operators import pca as PCA
+from .operators import recommend as RC
 from .operators import saved as SV
 from .operators import search as SR
 from .operators import segments as SG
 from .plans import modeling as MD
-from .session import new_run_dir, prepare
+from .session import new_run_dir, output_root as sinks_root, prepare
 from .sources import sinks
 from .sources import tables as T
 
@@ -547,3 +548,104 @@ def search_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Answer every search request with its first 300 matching plays."""
     prepare(spark)
     return SR.search_plays(T.read_plays(spark, tables_dir), T.read_requests(spark, tables_dir), 300)
+
+
+# ----------------------------------------------------------------- recommendations
+LIMIT = 20
+
+
+def _lists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lists, _ = SV.saved_lists(T.read_actions(spark, tables_dir))
+    return sinks.materialize(lists)
+
+
+def peer_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare(spark)
+    return RC.peer_users(T.read_label_table(spark, tables_dir))
+
+
+def peer_top_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare(spark)
+    return RC.peer_top_tracks(T.read_plays(spark, tables_dir), T.read_label_table(spark, tables_dir))
+
+
+def exclude_saved(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare(spark)
+    lists = _lists(spark, tables_dir)
+    peers = RC.peer_top_tracks(T.read_plays(spark, tables_dir), T.read_label_table(spark, tables_dir))
+    cands = (T.read_accounts(spark, tables_dir).select("account_id", "user_id")
+              .join(peers.where(F.col("model") == "kmeans"), "user_id")
+              .select("account_id", F.struct(F.col("rank").alias("pos")).alias("ord"), "artist", "track"))
+    return RC.walk(cands, SV.saved_keys(lists), None, []).select("account_id", "rank", "artist", "track")
+
+
+def recommend_own(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare(spark)
+    lists = _lists(spark, tables_dir)
+    cands = RC.own_candidates(T.read_accounts(spark, tables_dir), T.read_plays(spark, tables_dir))
+    return RC.walk(cands, SV.saved_keys(lists), LIMIT, ["plays"]).select("account_id", "rank", "artist", "track",
+                                                                        "plays")
+
+
+def recommend_saved_artists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare(spark)
+    lists = _lists(spark, tables_dir)
+    cands = RC.saved_artist_candidates(T.read_plays(spark, tables_dir), lists)
+    return RC.walk(cands, SV.saved_keys(lists), LIMIT, ["saved_position"]).select(
+        "account_id", "rank", "artist", "track", F.col("saved_position").cast("int"))
+
+
+def recommend_default(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare(spark)
+    lists = _lists(spark, tables_dir)
+    cands = RC.default_candidates(T.read_accounts(spark, tables_dir), T.read_plays(spark, tables_dir))
+    return RC.walk(cands, SV.saved_keys(lists), LIMIT, []).select("account_id", "rank", "artist", "track")
+
+
+def _fallback(spark: SparkSession, tables_dir: str, lists: DataFrame, limit: int) -> DataFrame:
+    return RC.fallback(T.read_accounts(spark, tables_dir), T.read_plays(spark, tables_dir), lists,
+                       SV.saved_keys(lists), limit)
+
+
+def recommend_fallback(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare(spark)
+    return _fallback(spark, tables_dir, _lists(spark, tables_dir), LIMIT).select(
+        "account_id", "rank", "artist", "track", F.col("tier").cast("int"))
+
+
+def _by_model(spark: SparkSession, tables_dir: str, model: str, lists: DataFrame | None = None,
+              peers: DataFrame | None = None, top_up: DataFrame | None = None) -> DataFrame:
+    lists = lists if lists is not None else _lists(spark, tables_dir)
+    if peers is None:
+        peers = sinks.materialize(RC.peer_top_tracks(T.read_plays(spark, tables_dir),
+                                                     T.read_label_table(spark, tables_dir)))
+    if top_up is None:
+        top_up = sinks.materialize(_fallback(spark, tables_dir, lists, 2 * LIMIT))
+    return RC.by_model(T.read_accounts(spark, tables_dir), peers, model, top_up, SV.saved_keys(lists), LIMIT)
+
+
+def recommend_by_cluster(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare(spark)
+    return _by_model(spark, tables_dir, "kmeans")
+
+
+def recommend_by_cocluster(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare(spark)
+    return _by_model(spark, tables_dir, "bicluster")
+
+
+def recommendations_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nightly job: both models' recommendations for every account,
+    published as a new version of the recommendations table."""
+    prepare(spark)
+    lists = _lists(spark, tables_dir)
+    peers = sinks.materialize(RC.peer_top_tracks(T.read_plays(spark, tables_dir),
+                                                 T.read_label_table(spark, tables_dir)))
+    top_up = sinks.materialize(_fallback(spark, tables_dir, lists, 2 * LIMIT))
+    both = (_by_model(spark, tables_dir, "kmeans", lists, peers, top_up).withColumn("model", F.lit("clustering"))
+            .unionByName(_by_model(spark, tables_dir, "bicluster", lists, peers, top_up)
+                         .withColumn("model", F.lit("biclustering")))
+            .select("model", "account_id", "rank", "artist", "track", "tier"))
+    table_dir = f"{sinks_root(spark)}/recommendations"
+    version = sinks.publish_version(both, table_dir)
+    return spark.read.parquet(version)

@@ -24,6 +24,8 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.driver.memory": "8g",
+    "spark.sql.optimizer.windowGroupLimitThreshold": "10000",
 }
 
 
@@ -46,6 +48,10 @@ def prepare(spark: SparkSession) -> SparkSession:
     checkpoint folder) and make the package importable by Python workers."""
     if spark.conf.get("spark.sql.session.timeZone") != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+    # Per-key row limits (first 400 / 5,000 plays of a listener) are planned as
+    # map-side window group limits up to this size, so a listener holding a
+    # large share of the log never reaches one task whole.
+    spark.conf.set("spark.sql.optimizer.windowGroupLimitThreshold", "10000")
     checkpoint_dir(spark)
     ship_package(spark)
     return spark
