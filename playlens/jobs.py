@@ -22,7 +22,14 @@ from .operators import recommend as RC
 from .operators import saved as SV
 from .operators import search as SR
 from .operators import segments as SG
+from .plans import analysis as AN
+from .plans import embedding_analysis as EA
+from .plans import model_store as MS
 from .plans import modeling as MD
+from .sources import results as RS
+from .streaming import ingest as ING
+from .streaming import kmeans_stream as KS
+from .streaming import saved_tracks as SST
 from .session import new_run_dir, output_root as sinks_root, prepare
 from .sources import sinks
 from .sources import tables as T
@@ -649,3 +656,116 @@ def recommendations_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     table_dir = f"{sinks_root(spark)}/recommendations"
     version = sinks.publish_version(both, table_dir)
     return spark.read.parquet(version)
+
+
+# ----------------------------------------------------------------- results and models
+def scan_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Saved labels with a fixed schema; an empty typed table when absent or malformed."""
+    prepare(spark)
+    return RS.read_results(spark, T.table_path(tables_dir, "saved_assignments"))
+
+
+def write_result_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the run's six result tables (on saved labels); report their row counts."""
+    prepare(spark)
+    feats = sinks.materialize(_features(spark, tables_dir))
+    labels = T.read_label_table(spark, tables_dir)
+    cells, users, artists = _saved_blocks(spark, tables_dir)
+    assignments = sinks.materialize(_assignments(spark, tables_dir))
+    tables = {
+        "cluster_sizes": CA.cluster_sizes(feats, labels),
+        "cocluster_stats": CC.cocluster_stats(cells, users, artists, N_BLOCKS),
+        "migration": assignments,
+        "assignments": assignments,
+        "crosstab": M.migration_crosstab(assignments),
+        "segments": SG.segment_export(feats, labels, SG.behavior_groups(feats)),
+    }
+    return AN.write_results(tables, new_run_dir(spark, "results"))
+
+
+def write_metrics_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nested metrics row, also written as one JSON document."""
+    prepare(spark)
+    stats_row = C.dataset_stats(_clean(spark, tables_dir)).first()
+    km, bc = _both_evaluations(spark, tables_dir)
+    table = M.contingency(_assignments(spark, tables_dir), "kmeans_cluster", "bicluster")
+    agreement = {"adjusted_rand": M.adjusted_rand_from(table),
+                 "normalized_mutual_info": M.normalized_mutual_info_from(table)}
+    doc = AN.metrics_document(spark, stats_row, km, bc, agreement, K_DEFAULT, N_BLOCKS)
+    AN.write_metrics(doc, f"{new_run_dir(spark, 'metrics')}/analysis_results.json")
+    return doc
+
+
+def model_save_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit and save the model tables, then score listeners from the saved tables alone."""
+    prepare(spark)
+    feats = sinks.materialize(_features(spark, tables_dir))
+    mi = MD.model_input(feats)
+    km = MD.fit_kmeans(mi.points, mi.columns, K_DEFAULT, 10, 300, SEED)
+    fit = CC.cocluster_fit(sinks.materialize(_cells(spark, tables_dir)), N_BLOCKS, 10, SEED)
+    model_dir = new_run_dir(spark, "model")
+    MS.save_model(spark, model_dir, mi.stats, mi.columns, km.centres_frame(spark),
+                  km.labels.select(F.col("id").alias("user_id"), "cluster"), fit)
+    return MS.score(spark, model_dir, feats)
+
+
+def analysis_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole batch run on fitted models; lists the result tables written."""
+    prepare(spark)
+    return AN.run_analysis(spark, T.read_plays(spark, tables_dir), T.read_profile_table(spark, tables_dir),
+                           new_run_dir(spark, "analysis"), K_DEFAULT, N_BLOCKS, SEED)
+
+
+# ----------------------------------------------------------------- vector tables
+def embedding_cluster_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare(spark)
+    return EA.cluster_quality(T.read_embeddings(spark, tables_dir))
+
+
+def embedding_kmeans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """k = 10 on the raw vectors; labels, inertia and agreement with the given labels are written."""
+    prepare(spark)
+    labels, record = EA.kmeans_labels(T.read_embeddings(spark, tables_dir), 10, 10, SEED)
+    run = new_run_dir(spark, "embedding_kmeans")
+    out = sinks.write_and_read(labels, f"{run}/labels")
+    sinks.write_table(M.scalar_frame(spark, record, {"inertia": "double", "adjusted_rand": "double",
+                                                     "normalized_mutual_info": "double"}), f"{run}/record")
+    return out
+
+
+def embedding_pca(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare(spark)
+    return EA.project(T.read_embeddings(spark, tables_dir))
+
+
+# ----------------------------------------------------------------- streams
+def _single_table_source(tables_dir: str, name: str) -> tuple[str, str]:
+    """A file-stream source for one table file of ``tables_dir`` (glob + base path)."""
+    base = tables_dir.rstrip("/")
+    return f"{base}/{name}.parque[t]", base
+
+
+def ingest_play_log_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append the play log to the plays table through an exactly-once file-sink stream."""
+    prepare(spark)
+    source, base = _single_table_source(tables_dir, "play_log")
+    run = new_run_dir(spark, "ingest")
+    return ING.ingest(spark, source, f"{run}/plays", f"{run}/checkpoint", base_path=base)
+
+
+def saved_tracks_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep saved lists current from the action stream; returns the upserted table."""
+    prepare(spark)
+    source, base = _single_table_source(tables_dir, "saved_actions")
+    run = new_run_dir(spark, "saved_tracks_stream")
+    return SST.run(spark, source, f"{run}/table", f"{run}/checkpoint", base_path=base)
+
+
+def kmeans_stream(spark: SparkSession, tables_dir: str, parts: int = 8) -> DataFrame:
+    """Mini-batch k-means over the model input arriving as ``parts`` files."""
+    prepare(spark)
+    run = new_run_dir(spark, "kmeans_stream")
+    mi = _model_input(spark, tables_dir)
+    (mi.points.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(parts)))
+       .repartition(parts, "part").write.partitionBy("part").parquet(f"{run}/source"))
+    return KS.run(spark, f"{run}/source/*", f"{run}/state", f"{run}/checkpoint", K_DEFAULT, SEED)

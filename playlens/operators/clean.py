@@ -195,3 +195,9 @@ SELECT seq,
             THEN try_strptime(committed_at, '%Y-%m-%dT%H:%M:%S') END AS committed_ts
 FROM saved_actions
 """
+
+SCAN_PLAYS_SQL = "SELECT seq, user_id, ts, artist_id, artist, track_id, track FROM play_log"
+
+SCAN_PROFILES_SQL = "SELECT user_id, age, gender FROM listener_profiles"
+
+SCAN_RESULTS_SQL = "SELECT user_id, kmeans_cluster, bicluster FROM saved_assignments"

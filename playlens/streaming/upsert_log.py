@@ -1,0 +1,57 @@
+"""A keyed table kept up to date by micro-batches without deleting anything.
+
+Each micro-batch writes the changed keys' full rows into a folder of its own
+named by the batch id; a batch replayed after a failure finds its folder
+complete (``_SUCCESS``) and writes nothing.  Readers take, per key, the rows
+of the newest batch that wrote it.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def complete_batches(spark: SparkSession, table_dir: str) -> dict[int, str]:
+    """batch id -> folder, for every folder whose write completed."""
+    fs, root = _fs(spark, table_dir)
+    if not fs.exists(root):
+        return {}
+    out: dict[int, str] = {}
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if not name.startswith("batch_"):
+            continue
+        if fs.exists(status.getPath().suffix("/_SUCCESS")):
+            out.setdefault(int(name.split("_")[1]), status.getPath().toString())
+    return out
+
+
+def write_batch(df: DataFrame, table_dir: str, batch_id: int) -> bool:
+    """Write one micro-batch's rows unless that batch is already complete."""
+    spark = df.sparkSession
+    if batch_id in complete_batches(spark, table_dir):
+        return False
+    df.write.mode("errorifexists").parquet(f"{table_dir}/batch_{batch_id:012d}_{uuid.uuid4().hex[:8]}")
+    return True
+
+
+def read_current(spark: SparkSession, table_dir: str, key: str, schema: str) -> DataFrame:
+    """Per key, the rows of the newest batch that wrote it."""
+    batches = complete_batches(spark, table_dir)
+    if not batches:
+        return spark.createDataFrame([], schema)
+    parts = [spark.read.parquet(path).withColumn("_batch", F.lit(bid)) for bid, path in sorted(batches.items())]
+    df = parts[0]
+    for p in parts[1:]:
+        df = df.unionByName(p)
+    newest = F.max("_batch").over(Window.partitionBy(key))
+    return df.withColumn("_newest", newest).where(F.col("_batch") == F.col("_newest")).drop("_batch", "_newest")
