@@ -261,7 +261,7 @@ def feature_correlation(features: DataFrame, columns: list[str] = MODEL_FEATURES
                 corr = F.when(F.stddev_pop(xa) > 0, F.lit(1.0))
             else:
                 raw = F.try_divide(F.covar_pop(xa, xb), F.stddev_pop(xa) * F.stddev_pop(xb))
-                corr = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw))
+                corr = F.when(raw.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw)))
             exprs.append(corr.alias(name))
             pairs.append((a, b, name))
             if i != j:
