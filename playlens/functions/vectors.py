@@ -40,7 +40,7 @@ def matrix(series: pd.Series, dim: int | None = None) -> np.ndarray:
 
 def map_partials(points: DataFrame, fn: Callable[[pd.DataFrame], dict[str, np.ndarray]]) -> DataFrame:
     """Run ``fn`` on every Arrow batch; it returns {group key: vector of partial
-    sums}.  Returns the summed vectors as ``(g, vals)``, one row per key."""
+    sums}.  Returns the sums as ``(g, pos, v)``: one row per key and position."""
 
     def per_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         acc: dict[str, np.ndarray] = {}
@@ -53,15 +53,20 @@ def map_partials(points: DataFrame, fn: Callable[[pd.DataFrame], dict[str, np.nd
             yield pd.DataFrame({"g": list(acc.keys()), "vals": [v.tolist() for v in acc.values()]})
 
     partials = points.mapInPandas(per_partition, PARTIAL_SCHEMA)
-    exploded = partials.select("g", F.posexplode("vals").alias("pos", "v"))
-    return (exploded.groupBy("g", "pos").agg(F.sum("v").alias("v"))
-                    .groupBy("g").agg(F.sort_array(F.collect_list(F.struct("pos", "v"))).alias("pv"))
-                    .select("g", F.col("pv.v").alias("vals")))
+    return (partials.select("g", F.posexplode("vals").alias("pos", "v"))
+                    .groupBy("g", "pos").agg(F.sum("v").alias("v")))
 
 
 def collect_partials(points: DataFrame, fn: Callable[[pd.DataFrame], dict[str, np.ndarray]]) -> dict[str, np.ndarray]:
     """``map_partials`` brought to the driver (group-sized, never row-sized)."""
-    return {r["g"]: np.asarray(r["vals"], dtype=np.float64) for r in map_partials(points, fn).collect()}
+    rows = map_partials(points, fn).collect()
+    sizes: dict[str, int] = {}
+    for r in rows:
+        sizes[r["g"]] = max(sizes.get(r["g"], 0), r["pos"] + 1)
+    out = {g: np.zeros(n) for g, n in sizes.items()}
+    for r in rows:
+        out[r["g"]][r["pos"]] = r["v"]
+    return out
 
 
 def sq_distances(x: np.ndarray, centres: np.ndarray) -> np.ndarray:

@@ -164,9 +164,13 @@ def spectral_points(cells: DataFrame, k: int) -> DataFrame:
     rows = (scaled.groupBy("u").agg(F.sort_array(F.collect_list(F.struct("a", "an"))).alias("e")).rdd
                   .map(lambda r: IndexedRow(r["u"], Vectors.sparse(n_artists, [int(t["a"]) for t in r["e"]],
                                                                   [float(t["an"]) for t in r["e"]]))))
-    rows.cache()
-    mat = IndexedRowMatrix(rows, numRows=uix.count(), numCols=n_artists)
-    p = min(p, n_artists, uix.count())
+    n_users = uix.count()
+    mat = IndexedRowMatrix(rows, numRows=n_users, numCols=n_artists)
+    # The solver multiplies by the matrix once per iteration: keep its rows
+    # cached on the JVM side so no iteration goes back through Python.
+    jrows = mat._java_matrix_wrapper._java_model.rows()
+    jrows.cache()
+    p = min(p, n_artists, n_users)
     svd = mat.computeSVD(p, computeU=True)
     sigma = np.asarray(svd.s.toArray(), dtype=np.float64)
     spark = cells.sparkSession
@@ -187,8 +191,8 @@ def spectral_points(cells: DataFrame, k: int) -> DataFrame:
                       .select(F.lit("artist").alias("side"), F.col("artist").alias("name"),
                               F.transform(F.zip_with("av", inv_sigma, lambda a, b: a * b),
                                           lambda x: x / F.sqrt(F.col("d2"))).alias("x")))
-    rows.unpersist()
-    both = user_pts.unionByName(artist_pts)
+    both = user_pts.unionByName(artist_pts).checkpoint(eager=True)
+    jrows.unpersist(False)
     return both.select(F.concat(F.substring("side", 1, 1), F.lit(":"), "name").alias("id"), "side", "name", "x")
 
 

@@ -167,7 +167,9 @@ def user_features(clean: DataFrame, profiles: DataFrame) -> DataFrame:
     concentration, imputed age and gender flags."""
     base = _with_derived(_activity(clean))
     prof = profiles.select("user_id", "age", "gender")
-    joined = base.join(prof, "user_id", "left")
+    # One row per retained listener: checkpointed so the median's passes and
+    # the final projection do not recompute the aggregation over the log.
+    joined = base.join(prof, "user_id", "left").checkpoint(eager=True)
     median = exact_quantiles(joined.select("age"), ["age"], [0.5])["age"][0.5]
     return joined.select(
         "user_id", "total_plays", "unique_artists", "unique_tracks", "artist_diversity", "track_diversity",

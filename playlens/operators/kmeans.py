@@ -68,12 +68,17 @@ def _u01(base: np.ndarray, salt: np.uint64) -> np.ndarray:
     return ((z >> np.uint64(11)).astype(np.float64) + 0.5) / float(2 ** 53)
 
 
+POINTS_PER_PARTITION = 50_000
+
+
 def prepare_points(points: DataFrame, partitions: int | None = None) -> tuple[DataFrame, int, int]:
-    """Checkpoint the points (they are re-read every pass) and count them."""
+    """Checkpoint the points (they are re-read every pass), sized at about
+    ``POINTS_PER_PARTITION`` per partition, and count them."""
     sc = points.sparkSession.sparkContext
-    target = partitions or max(1, sc.defaultParallelism)
-    pts = materialize(points.select("id", F.xxhash64("id").alias("h"), "x").repartition(target))
-    n = pts.count()
+    staged = materialize(points.select("id", F.xxhash64("id").alias("h"), "x"))
+    n = staged.count()
+    target = partitions or max(1, min(sc.defaultParallelism * 4, -(-n // POINTS_PER_PARTITION)))
+    pts = materialize(staged.repartition(target)) if staged.rdd.getNumPartitions() != target else staged
     dim = pts.select(F.size("x").alias("d")).first()["d"] if n else 0
     return pts, n, int(dim)
 
