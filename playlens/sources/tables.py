@@ -105,11 +105,9 @@ def fail_on_duplicate_key(df: DataFrame, key: str, what: str) -> DataFrame:
     that user-keyed joins downstream need anyway.
     """
     n = F.count(F.lit(1)).over(Window.partitionBy(key))
-    return (df.withColumn("_key_rows", n)
-              .withColumn("_key_rows", F.when(F.col("_key_rows") > 1,
-                                              F.raise_error(F.lit(f"{what}: repeated {key}")))
-                                        .otherwise(F.col("_key_rows")))
-              .drop("_key_rows"))
+    # A filter predicate, so the optimiser cannot prune the check away.
+    unique = F.when(F.col("_key_rows") > 1, F.raise_error(F.lit(f"{what}: repeated {key}"))).otherwise(F.lit(True))
+    return df.withColumn("_key_rows", n).where(unique).drop("_key_rows")
 
 
 def read_play_log(spark: SparkSession, path: str) -> DataFrame:
