@@ -61,19 +61,20 @@ def attach_behavior_group(accounts: DataFrame, groups: DataFrame) -> DataFrame:
 def segment_panel(groups: DataFrame, slots: int = 5) -> DataFrame:
     """Five representative accounts per segment plus the custom account.
 
-    Members are numbered per segment (a window per segment; at most five
-    segments, and only the first ``slots`` members and the size are kept
-    before slot i picks member ``i mod size``).
+    A segment can hold a large share of all listeners, so only its size (an
+    aggregate) and its first ``slots`` members (a window limit, cut before the
+    shuffle) are computed; slot i then picks member ``i mod size``.
     """
     spark = groups.sparkSession
     w = Window.partitionBy("behavior_group").orderBy("user_id")
-    members = (groups.select("behavior_group", "user_id").where(F.col("user_id").isNotNull()).distinct()
-                     .withColumn("member", F.row_number().over(w) - 1))
-    sizes = members.groupBy("behavior_group").agg(F.count(F.lit(1)).alias("size"))
+    distinct = groups.select("behavior_group", "user_id").where(F.col("user_id").isNotNull()).distinct()
+    members = (distinct.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= slots)
+                       .select("behavior_group", "user_id", (F.col("rn") - 1).alias("member")))
+    sizes = distinct.groupBy("behavior_group").agg(F.count(F.lit(1)).alias("size"))
     slot_rows = sizes.select("behavior_group", "size",
                              F.explode(F.sequence(F.lit(0), F.lit(slots - 1))).alias("slot"))
     picked = (slot_rows.withColumn("member", F.pmod(F.col("slot"), F.col("size")))
-                       .join(members.where(F.col("member") < slots), ["behavior_group", "member"]))
+                       .join(members, ["behavior_group", "member"]))
     n = (F.col("slot") + 1).cast("string")
     panel = picked.select(
         F.concat(F.lit("group::"), slug(F.col("behavior_group")), F.lit("::"), n).alias("account_id"),
