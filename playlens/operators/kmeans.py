@@ -234,6 +234,23 @@ def assign(points: DataFrame, centres: np.ndarray) -> DataFrame:
     return points.select("id", "x").mapInPandas(per_partition, f"id {id_type}, cluster int, distance double")
 
 
+def assign_many(points: DataFrame, centre_sets: list[np.ndarray]) -> DataFrame:
+    """``(id, labels, x)``: the nearest centre of every centre set, per point."""
+    sets = [np.asarray(c, dtype=np.float64).copy() for c in centre_sets]
+    dim = sets[0].shape[1]
+    id_type = points.schema["id"].dataType.simpleString()
+
+    def per_partition(batches):
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            x = matrix(pdf["x"], dim)
+            labs = np.stack([sq_distances(x, c).argmin(axis=1) for c in sets], axis=1).astype(np.int32)
+            yield pd.DataFrame({"id": pdf["id"].values, "labels": list(labs), "x": pdf["x"].values})
+    return points.select("id", "x").mapInPandas(per_partition,
+                                                f"id {id_type}, labels array<int>, x array<double>")
+
+
 def renumber(labels: DataFrame) -> tuple[DataFrame, dict[int, int]]:
     """Renumber clusters 0..k-1 by the smallest id in each (k rows to the driver)."""
     firsts = labels.groupBy("cluster").agg(F.min("id").alias("first")).collect()

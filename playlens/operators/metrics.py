@@ -68,6 +68,20 @@ class ClusterSummary:
         self.within_sq = np.array([disp[str(k)][0] for k in self.labels])
         self.within_dist = np.array([disp[str(k)][1] for k in self.labels])
 
+    @classmethod
+    def from_parts(cls, labels, sizes, sums, within_sq, within_dist) -> "ClusterSummary":
+        """A summary from already reduced per-label sums."""
+        obj = cls.__new__(cls)
+        obj.labels = list(labels)
+        obj.sizes = np.asarray(sizes, dtype=np.float64)
+        obj.means = np.asarray(sums, dtype=np.float64) / obj.sizes[:, None]
+        obj.dim = obj.means.shape[1]
+        obj.n = float(obj.sizes.sum())
+        obj.centres = obj.means
+        obj.within_sq = np.asarray(within_sq, dtype=np.float64)
+        obj.within_dist = np.asarray(within_dist, dtype=np.float64)
+        return obj
+
     @property
     def k(self) -> int:
         return len(self.labels)
@@ -319,6 +333,104 @@ def migration_crosstab(assignments: DataFrame) -> DataFrame:
                 .select("row_label", "col_label", F.coalesce("count", F.lit(0).cast("long")).alias("count")))
 
 
+def evaluate_many(points: DataFrame, n_labellings: int, tile_size: int = 1024) -> list[dict]:
+    """Inertia, silhouette, Davies-Bouldin and Calinski-Harabasz of several
+    labellings of the same points at once.
+
+    ``points``: ``(id, labels array<int>, x)``, one label per labelling.  Two
+    partial-sum passes serve all labellings, and one tiled pass computes every
+    distance block once for all of them.
+    """
+    dim = point_dim(points)
+
+    def sums_fn(pdf: pd.DataFrame) -> dict[str, np.ndarray]:
+        x = matrix(pdf["x"], dim)
+        labs = np.vstack(pdf["labels"].values)
+        out = {}
+        for j in range(n_labellings):
+            for lab in np.unique(labs[:, j]):
+                rows = labs[:, j] == lab
+                out[f"{j}|{int(lab)}"] = np.concatenate([[rows.sum()], x[rows].sum(axis=0)])
+        return out
+    sums = collect_partials(points, sums_fn)
+    means = {key: v[1:] / v[0] for key, v in sums.items()}
+
+    def disp_fn(pdf: pd.DataFrame) -> dict[str, np.ndarray]:
+        x = matrix(pdf["x"], dim)
+        labs = np.vstack(pdf["labels"].values)
+        out = {}
+        for j in range(n_labellings):
+            for lab in np.unique(labs[:, j]):
+                rows = labs[:, j] == lab
+                diff = x[rows] - means[f"{j}|{int(lab)}"]
+                sq = np.einsum("nd,nd->n", diff, diff)
+                out[f"{j}|{int(lab)}"] = np.array([sq.sum(), np.sqrt(sq).sum()])
+        return out
+    disp = collect_partials(points, disp_fn)
+
+    summaries = []
+    for j in range(n_labellings):
+        keys = sorted((int(k.split("|")[1]) for k in sums if k.startswith(f"{j}|")))
+        summaries.append(ClusterSummary.from_parts(
+            keys, [sums[f"{j}|{k}"][0] for k in keys], [sums[f"{j}|{k}"][1:] for k in keys],
+            [disp[f"{j}|{k}"][0] for k in keys], [disp[f"{j}|{k}"][1] for k in keys]))
+
+    silhouettes: dict[int, float | None] = {j: None for j in range(n_labellings)}
+    live = [j for j, sm in enumerate(summaries) if not sm.degenerate()]
+    if live:
+        id_type = points.schema["id"].dataType.simpleString()
+        n = int(summaries[0].n)
+        t = max(1, math.ceil(n / tile_size))
+        q_rows = points.select(F.lit("q").alias("role"), "id", "labels", "x",
+                               F.pmod(F.xxhash64("id"), F.lit(t)).alias("qt"),
+                               F.explode(F.sequence(F.lit(0), F.lit(t - 1))).alias("rt"))
+        r_rows = points.select(F.lit("r").alias("role"), "id", "labels", "x",
+                               F.explode(F.sequence(F.lit(0), F.lit(t - 1))).alias("qt"),
+                               F.pmod(F.xxhash64("id"), F.lit(t)).alias("rt"))
+        chunk = 128
+
+        def tile(pdf: pd.DataFrame) -> pd.DataFrame:
+            q, r = pdf[pdf["role"] == "q"], pdf[pdf["role"] == "r"]
+            cols = {"id": [], "j": [], "label": [], "other": [], "dsum": [], "cnt": []}
+            if len(q) and len(r):
+                xq, xr = matrix(q["x"], dim), matrix(r["x"], dim)
+                lq, lr = np.vstack(q["labels"].values), np.vstack(r["labels"].values)
+                d = np.vstack([np.sqrt(sq_distances(xq[s:s + chunk], xr)) for s in range(0, len(xq), chunk)])
+                for j in live:
+                    uniq, inv = np.unique(lr[:, j], return_inverse=True)
+                    onehot = np.zeros((len(xr), len(uniq)))
+                    onehot[np.arange(len(xr)), inv] = 1.0
+                    sums_j = d @ onehot
+                    nq, nl = sums_j.shape
+                    cols["id"].append(np.repeat(q["id"].values, nl))
+                    cols["j"].append(np.full(nq * nl, j, dtype=np.int32))
+                    cols["label"].append(np.repeat(lq[:, j].astype(np.int32), nl))
+                    cols["other"].append(np.tile(uniq.astype(np.int32), nq))
+                    cols["dsum"].append(sums_j.reshape(-1))
+                    cols["cnt"].append(np.tile(onehot.sum(axis=0).astype(np.int64), nq))
+            if not cols["id"]:
+                return pd.DataFrame({"id": pd.Series([], dtype=object), "j": pd.Series([], dtype="int32"),
+                                     "label": pd.Series([], dtype="int32"), "other": pd.Series([], dtype="int32"),
+                                     "dsum": pd.Series([], dtype="float64"), "cnt": pd.Series([], dtype="int64")})
+            return pd.DataFrame({k: np.concatenate(v) for k, v in cols.items()})
+
+        schema = f"id {id_type}, j int, label int, other int, dsum double, cnt bigint"
+        sums_df = (q_rows.unionByName(r_rows).groupBy("qt", "rt").applyInPandas(tile, schema)
+                         .groupBy("id", "j", "label", "other")
+                         .agg(F.sum("dsum").alias("dsum"), F.sum("cnt").alias("cnt")))
+        own = F.col("other") == F.col("label")
+        per = sums_df.groupBy("id", "j", "label").agg(
+            F.sum(F.when(own, F.col("dsum"))).alias("own_sum"), F.sum(F.when(own, F.col("cnt"))).alias("own_cnt"),
+            F.min(F.when(~own, F.col("dsum") / F.col("cnt"))).alias("b"))
+        a = F.col("own_sum") / (F.col("own_cnt") - 1)
+        top = F.greatest(a, F.col("b"))
+        sv = F.when(F.col("own_cnt") <= 1, F.lit(0.0)).when(top == 0, F.lit(0.0)).otherwise((F.col("b") - a) / top)
+        for row in per.groupBy("j").agg(F.avg(sv).alias("s")).collect():
+            silhouettes[int(row["j"])] = float(row["s"])
+    return [{"inertia": sm.inertia(), "silhouette": silhouettes[j], "davies_bouldin": sm.davies_bouldin(),
+             "calinski_harabasz": sm.calinski_harabasz()} for j, sm in enumerate(summaries)]
+
+
 def best_k(sweep: DataFrame) -> DataFrame:
     """The k with the highest silhouette (smallest k on a tie); nulls if none."""
     scored = sweep.where(F.col("silhouette").isNotNull())

@@ -67,23 +67,25 @@ def fit_kmeans(points: DataFrame, columns: list[str], k: int = 5, n_starts: int
 
 def sweep(points: DataFrame, ks: list[int], n_starts: int = 10, max_iter: int = 300,
           seed: int = 42) -> list[dict]:
-    """Inertia and the three quality metrics of the best fit for each k."""
+    """Inertia and the three quality metrics of the best fit for each k.
+
+    All fits share their passes, and all labellings are scored together."""
     prepared = KM.prepare_points(points)
     pts = prepared[0]
     fits = KM.fit_many(points, ks, n_starts, max_iter, seed, prepared)
+    fitted = [k for k in ks if k in fits]
+    metrics: dict[int, dict] = {}
+    if fitted:
+        labelled = KM.assign_many(pts, [fits[k].centres for k in fitted]).checkpoint(eager=True)
+        for k, row in zip(fitted, M.evaluate_many(labelled, len(fitted))):
+            metrics[k] = row
     rows = []
     for k in ks:
-        if k not in fits:
-            rows.append({"k": k, "inertia": None, "silhouette": None, "davies_bouldin": None,
-                         "calinski_harabasz": None})
-            continue
-        labels = KM.assign(pts, fits[k].centres).select("id", F.col("cluster").alias("label"))
-        lp = pts.select("id", "x").join(labels, "id")
-        summary = M.ClusterSummary(lp)
-        sil, _ = M.mean_silhouette(lp, summary)
-        rows.append({"k": k, "inertia": fits[k].inertia, "silhouette": sil,
-                     "davies_bouldin": summary.davies_bouldin(),
-                     "calinski_harabasz": summary.calinski_harabasz()})
+        m = metrics.get(k)
+        rows.append({"k": k, "inertia": fits[k].inertia if m else None,
+                     "silhouette": m["silhouette"] if m else None,
+                     "davies_bouldin": m["davies_bouldin"] if m else None,
+                     "calinski_harabasz": m["calinski_harabasz"] if m else None})
     return rows
 
 
