@@ -90,3 +90,24 @@ def test_embedding_filters_invalid_vectors(spark):
     emb = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
     assert sorted(r["id"] for r in EA.valid_vectors(emb, 4).collect()) == [1, 6]
     assert sorted(r["id"] for r in EA.valid_vectors(emb, 4, need_label=True).collect()) == [1]
+
+
+def test_tsv_sources_are_verbatim_and_ordered(spark, tmp_path):
+    from playlens.sources import text_files as TF
+    # rows made up for the test: quotes, 'NA', an empty field and a repeated play
+    log = tmp_path / "log"
+    log.mkdir()
+    (log / "part-1.tsv").write_text(
+        "user_1\t2009-05-04T23:08:57Z\tid1\tNA\tt1\t\"Heroes\n"
+        "user_1\t2009-05-04T13:54:10Z\t\tBand (live)\tt2\t12\" Mix\n"
+        "user_1\t2009-05-04T13:54:10Z\t\tBand (live)\tt2\t12\" Mix\n", encoding="utf-8")
+    (log / "part-2.tsv").write_text("user_2\t\tid3\tnull\t\t \n", encoding="utf-8")
+    plays = TF.read_play_log_tsv(spark, str(log)).orderBy("seq").collect()
+    assert [r["seq"] for r in plays] == [0, 1, 2, 3]
+    assert plays[0]["artist"] == "NA" and plays[0]["track"] == '"Heroes'
+    assert plays[1]["track"] == '12" Mix' and plays[1]["artist_id"] is None
+    assert plays[3]["ts"] is None and plays[3]["artist"] == "null" and plays[3]["track"] == " "
+    prof = tmp_path / "profiles.tsv"
+    prof.write_text("#id\tgender\tage\tcountry\nuser_1\tm\t23\tX\nuser_2\t\t\tY\n", encoding="utf-8")
+    got = {r["user_id"]: (r["age"], r["gender"]) for r in TF.read_profiles_tsv(spark, str(prof)).collect()}
+    assert got == {"user_1": (23.0, "m"), "user_2": (None, None)}
