@@ -203,10 +203,6 @@ def top_artists_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ----------------------------------------------------------------- segments
-def _groups(features: DataFrame) -> DataFrame:
-    return SG.behavior_groups(features)
-
-
 def behavior_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare(spark)
     return SG.behavior_groups(_features(spark, tables_dir))

@@ -20,13 +20,6 @@ MODEL_FEATURES = [
     "listening_span_days", "plays_per_day", "top_artist_concentration", "age", "is_male", "is_female",
 ]
 
-FEATURE_COLUMNS = [
-    "user_id", "total_plays", "unique_artists", "unique_tracks", "artist_diversity", "track_diversity",
-    "listening_span_days", "first_listen", "last_listen", "plays_per_day", "top_artist_concentration",
-    "age", "is_male", "is_female",
-]
-
-
 def interaction_counts(clean: DataFrame) -> DataFrame:
     """Plays per (user_id, artist) that occur; null artists never form a group."""
     return (clean.where(F.col("artist").isNotNull())

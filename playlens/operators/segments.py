@@ -15,7 +15,6 @@ from ..functions.text import slug
 
 LOW_Q, HIGH_Q = 0.33, 0.66
 
-SEGMENT_NAMES = ["Power Explorers", "Power Focused", "Casual Explorers", "Casual Focused", "Balanced Listeners"]
 
 
 def behavior_groups(features: DataFrame) -> DataFrame:
