@@ -38,10 +38,7 @@ def matrix(series: pd.Series, dim: int | None = None) -> np.ndarray:
     return np.vstack([np.asarray(v, dtype=np.float64) for v in series.values])
 
 
-def map_partials(points: DataFrame, fn: Callable[[pd.DataFrame], dict[str, np.ndarray]]) -> DataFrame:
-    """Run ``fn`` on every Arrow batch; it returns {group key: vector of partial
-    sums}.  Returns the sums as ``(g, pos, v)``: one row per key and position."""
-
+def _partials(points: DataFrame, fn: Callable[[pd.DataFrame], dict[str, np.ndarray]]) -> DataFrame:
     def per_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         acc: dict[str, np.ndarray] = {}
         for pdf in batches:
@@ -52,13 +49,32 @@ def map_partials(points: DataFrame, fn: Callable[[pd.DataFrame], dict[str, np.nd
         if acc:
             yield pd.DataFrame({"g": list(acc.keys()), "vals": [v.tolist() for v in acc.values()]})
 
-    partials = points.mapInPandas(per_partition, PARTIAL_SCHEMA)
-    return (partials.select("g", F.posexplode("vals").alias("pos", "v"))
-                    .groupBy("g", "pos").agg(F.sum("v").alias("v")))
+    return points.mapInPandas(per_partition, PARTIAL_SCHEMA)
+
+
+def map_partials(points: DataFrame, fn: Callable[[pd.DataFrame], dict[str, np.ndarray]]) -> DataFrame:
+    """Run ``fn`` on every Arrow batch; it returns {group key: vector of partial
+    sums}.  Returns the sums as ``(g, pos, v)``: one row per key and position."""
+    return (_partials(points, fn).select("g", F.posexplode("vals").alias("pos", "v"))
+                                 .groupBy("g", "pos").agg(F.sum("v").alias("v")))
+
+
+DIRECT_PARTITIONS = 64
 
 
 def collect_partials(points: DataFrame, fn: Callable[[pd.DataFrame], dict[str, np.ndarray]]) -> dict[str, np.ndarray]:
-    """``map_partials`` brought to the driver (group-sized, never row-sized)."""
+    """Summed partials on the driver (group-sized, never row-sized).
+
+    With few partitions the per-partition partials (one vector per group and
+    partition) are summed on the driver directly, saving a shuffle per pass;
+    beyond ``DIRECT_PARTITIONS`` they are reduced by Spark first.
+    """
+    if points.rdd.getNumPartitions() <= DIRECT_PARTITIONS:
+        out: dict[str, np.ndarray] = {}
+        for r in _partials(points, fn).collect():
+            v = np.asarray(r["vals"], dtype=np.float64)
+            out[r["g"]] = out[r["g"]] + v if r["g"] in out else v
+        return out
     rows = map_partials(points, fn).collect()
     sizes: dict[str, int] = {}
     for r in rows:
