@@ -332,3 +332,37 @@ def test_points_helper(spark):
     r = to_points(df, "user_id", ["p", "q"]).first()
     assert r["id"] == "a" and r["x"] == [1.0, 2.0]
     assert KM.renumber(spark.createDataFrame([("b", 4), ("a", 9)], "id string, cluster int"))[1] == {9: 0, 4: 1}
+
+
+def simulate_saved(rows, cap):
+    """Plain-Python application of the saved-track rules, for comparison."""
+    lists = {}
+    for seq, acc, action, artist, track, at in sorted(rows):
+        cur = lists.setdefault(acc, [])
+        if action == "clear":
+            lists[acc] = []
+            continue
+        a, t = (artist or "").strip(), (track or "").strip()
+        if not a or not t or any(e[0].lower() == a.lower() and e[1].lower() == t.lower() for e in cur):
+            continue
+        cur.insert(0, (a, t, at, seq))
+        del cur[cap:]
+    return {acc: cur for acc, cur in lists.items() if cur}
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_saved_lists_match_brute_force_with_small_cap(spark, seed):
+    rng = np.random.default_rng(seed)
+    names = ["a", "A", " b", "c", "d\t", "e", ""]
+    rows = []
+    for seq in range(120):
+        acc = ["hot", "cold"][int(rng.random() < 0.2)]
+        if rng.random() < 0.04:
+            rows.append((seq, acc, "clear", None, None, f"t{seq}"))
+        else:
+            rows.append((seq, acc, "commit", str(rng.choice(names)), str(rng.choice(names[:4])), f"t{seq}"))
+    lists, _ = SV.saved_lists(actions_df(spark, rows), cap=3)
+    got = {}
+    for r in lists.orderBy("account_id", "position").collect():
+        got.setdefault(r["account_id"], []).append((r["artist"], r["track"], r["committed_at"], r["seq"]))
+    assert got == simulate_saved(rows, 3)
