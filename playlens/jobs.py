@@ -51,11 +51,13 @@ def scan_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scan_prefix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first 1,000,000 plays of the log in file (seq) order."""
     prepare(spark)
     return C.scan_prefix(T.read_plays(spark, tables_dir))
 
 
 def sample_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All plays of 500 listeners chosen uniformly and repeatably (seed 42)."""
     prepare(spark)
     return C.sample_users(T.read_plays(spark, tables_dir))
 
@@ -74,11 +76,13 @@ def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def filter_min_artist_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plays of artists with at least 5 plays in the whole log."""
     prepare(spark)
     return C.filter_min_artist_plays(T.plays_view(T.read_plays(spark, tables_dir)))
 
 
 def filter_min_user_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plays of listeners with at least 20 plays."""
     prepare(spark)
     return C.filter_min_user_plays(T.plays_view(T.read_plays(spark, tables_dir)))
 
@@ -93,21 +97,25 @@ def clean_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dataset_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plays, listeners, artists, titles and time range of the cleaned log."""
     prepare(spark)
     return C.dataset_stats(_clean(spark, tables_dir))
 
 
 def user_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every listener's first 500 plays in file order."""
     prepare(spark)
     return C.user_history(T.read_plays(spark, tables_dir))
 
 
 def list_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The known listeners: sorted saved ids, else the first ids seen in the log."""
     prepare(spark)
     return C.list_users(T.read_label_table(spark, tables_dir), T.read_plays(spark, tables_dir))
 
 
 def account_user_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each account's source listener id names a known listener exactly."""
     prepare(spark)
     return C.account_user_check(T.read_accounts(spark, tables_dir), T.read_label_table(spark, tables_dir),
                                 T.read_plays(spark, tables_dir))
@@ -127,46 +135,55 @@ def _retained(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def interaction_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plays per (listener, artist) over the cleaned log: the non-zero matrix cells."""
     prepare(spark)
     return _cells(spark, tables_dir)
 
 
 def interaction_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The zero-filled listener-by-artist count matrix in long form."""
     prepare(spark)
     return FE.interaction_matrix(_cells(spark, tables_dir))
 
 
 def normalize_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each listener's artist counts as shares of the listener's plays."""
     prepare(spark)
     return FE.normalize_rows(_cells(spark, tables_dir))
 
 
 def matrix_sparsity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shape and emptiness of the listener-by-artist matrix and the fill of its corner."""
     prepare(spark)
     return FE.matrix_sparsity(_cells(spark, tables_dir))
 
 
 def user_diversity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per listener: plays, distinct artists and titles, and the two diversity ratios."""
     prepare(spark)
     return FE.user_diversity(_clean(spark, tables_dir))
 
 
 def user_temporal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per listener: first and last play, whole elapsed days and plays per day."""
     prepare(spark)
     return FE.user_temporal(_clean(spark, tables_dir))
 
 
 def top_artist_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per listener: the share of plays of its most-played artist."""
     prepare(spark)
     return FE.top_artist_concentration(_cells(spark, tables_dir))
 
 
 def impute_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Retained listeners' ages, gaps filled with the median of retained listeners."""
     prepare(spark)
     return FE.impute_age(_retained(spark, tables_dir), T.read_profile_table(spark, tables_dir))
 
 
 def gender_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Retained listeners' 0/1 male and female flags from the exact profile code."""
     prepare(spark)
     return FE.gender_flags(_retained(spark, tables_dir), T.read_profile_table(spark, tables_dir))
 
@@ -178,32 +195,38 @@ def user_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scale_standard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The eleven model features standardised by mean and population sd."""
     prepare(spark)
     return FE.scale_standard(_features(spark, tables_dir))
 
 
 def scale_minmax(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The eleven model features rescaled to 0..1 by minimum and maximum."""
     prepare(spark)
     return FE.scale_minmax(_features(spark, tables_dir))
 
 
 def feature_describe(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count, mean, sd, minimum, quartiles and maximum of each model feature."""
     prepare(spark)
     return FE.feature_describe(_features(spark, tables_dir))
 
 
 def feature_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pearson correlation of every pair of model features."""
     prepare(spark)
     return FE.feature_correlation(_features(spark, tables_dir))
 
 
 def top_artists_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each listener's ten most-played artists."""
     prepare(spark)
     return FE.top_artists_per_user(_cells(spark, tables_dir))
 
 
 # ----------------------------------------------------------------- segments
 def behavior_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rule-based listener segments from the 0.33 / 0.66 quantiles of plays and diversity."""
     prepare(spark)
     return SG.behavior_groups(_features(spark, tables_dir))
 
@@ -216,17 +239,20 @@ def behavior_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def attach_behavior_group(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each account with its source listener's segment ('N/A' if none)."""
     prepare(spark)
     return SG.attach_behavior_group(T.read_accounts(spark, tables_dir),
                                     SG.behavior_groups(_features(spark, tables_dir)))
 
 
 def segment_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five representative accounts per segment plus the custom account."""
     prepare(spark)
     return SG.segment_panel(SG.behavior_groups(_features(spark, tables_dir)))
 
 
 def cluster_neighbors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each labelled listener's labels, segment and first twenty members of both clusters."""
     prepare(spark)
     return SG.cluster_neighbors(T.read_label_table(spark, tables_dir),
                                 SG.behavior_groups(_features(spark, tables_dir)))
@@ -285,16 +311,19 @@ def _sweep_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def kmeans_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inertia and quality metrics of the best k-means fit for k = 2..10."""
     prepare(spark)
     return _sweep_frame(spark, tables_dir)
 
 
 def kmeans_best_k(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The k of the sweep with the highest silhouette."""
     prepare(spark)
     return M.best_k(_sweep_frame(spark, tables_dir))
 
 
 def kmeans_centers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Centres of the k-means fit, coordinate by coordinate, in standardised space."""
     prepare(spark)
     mi = _model_input(spark, tables_dir)
     return MD.fit_kmeans(mi.points, mi.columns, K_DEFAULT, 10, 300, SEED).centres_frame(spark)
@@ -316,6 +345,7 @@ def kmeans_minibatch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def kmeans_predict(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each listener assigned to the nearest centre of the saved k-means labels."""
     prepare(spark)
     mi = _model_input(spark, tables_dir)
     pts = sinks.materialize(mi.points)
@@ -325,22 +355,26 @@ def kmeans_predict(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cluster_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean, sample sd and count of each unscaled feature per saved k-means cluster."""
     prepare(spark)
     return CA.cluster_profile(_features(spark, tables_dir), T.read_label_table(spark, tables_dir))
 
 
 def cluster_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listeners per saved k-means cluster, as count and percentage."""
     prepare(spark)
     return CA.cluster_sizes(_features(spark, tables_dir), T.read_label_table(spark, tables_dir))
 
 
 def discriminative_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Features whose cluster means vary most, with those means."""
     prepare(spark)
     prof = CA.cluster_profile(_features(spark, tables_dir), T.read_label_table(spark, tables_dir))
     return CA.discriminative_features(prof)
 
 
 def pca_project(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listeners projected on the first two principal components, with their saved cluster."""
     prepare(spark)
     mi = _model_input(spark, tables_dir)
     pts = sinks.materialize(mi.points)
@@ -353,18 +387,21 @@ def pca_project(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ----------------------------------------------------------------- metrics on saved labels
 def inertia(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sum of squared distances to the saved labels' cluster means."""
     prepare(spark)
     s = M.ClusterSummary(_saved_points(spark, tables_dir))
     return M.scalar_frame(spark, {"inertia": s.inertia()}, {"inertia": "double"})
 
 
 def silhouette(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact mean silhouette (Euclidean) of the saved k-means labels."""
     prepare(spark)
     value, _ = M.mean_silhouette(_saved_points(spark, tables_dir))
     return M.scalar_frame(spark, {"silhouette": value}, {"silhouette": "double"})
 
 
 def silhouette_sampled(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean silhouette of 10,000 sampled listeners scored against all listeners."""
     prepare(spark)
     value, n = M.mean_silhouette(_saved_points(spark, tables_dir), sample=10_000, seed=SEED)
     return M.scalar_frame(spark, {"silhouette": value, "sample_size": n},
@@ -372,18 +409,21 @@ def silhouette_sampled(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def davies_bouldin(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Davies-Bouldin index of the saved k-means labels."""
     prepare(spark)
     s = M.ClusterSummary(_saved_points(spark, tables_dir))
     return M.scalar_frame(spark, {"davies_bouldin": s.davies_bouldin()}, {"davies_bouldin": "double"})
 
 
 def calinski_harabasz(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calinski-Harabasz index of the saved k-means labels."""
     prepare(spark)
     s = M.ClusterSummary(_saved_points(spark, tables_dir))
     return M.scalar_frame(spark, {"calinski_harabasz": s.calinski_harabasz()}, {"calinski_harabasz": "double"})
 
 
 def evaluate_clustering(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-row evaluation of the saved k-means labels: metrics, sizes and balance."""
     prepare(spark)
     return M.evaluate_clustering(_saved_points(spark, tables_dir), "K-Means Clustering")
 
@@ -393,12 +433,14 @@ def _assignments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def adjusted_rand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Adjusted Rand index between the saved k-means and co-cluster labels."""
     prepare(spark)
     table = M.contingency(_assignments(spark, tables_dir), "kmeans_cluster", "bicluster")
     return M.scalar_frame(spark, {"adjusted_rand": M.adjusted_rand_from(table)}, {"adjusted_rand": "double"})
 
 
 def normalized_mutual_info(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Normalised mutual information between the saved k-means and co-cluster labels."""
     prepare(spark)
     table = M.contingency(_assignments(spark, tables_dir), "kmeans_cluster", "bicluster")
     return M.scalar_frame(spark, {"normalized_mutual_info": M.normalized_mutual_info_from(table)},
@@ -445,12 +487,14 @@ def cocluster_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cocluster_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listener to co-cluster membership from the co-clustering fit."""
     prepare(spark)
     users, _ = CC.fitted_block_labels(_fit_cocluster(spark, tables_dir))
     return users
 
 
 def cocluster_artists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Artist to co-cluster membership from the co-clustering fit."""
     prepare(spark)
     _, artists = CC.fitted_block_labels(_fit_cocluster(spark, tables_dir))
     return artists
@@ -463,28 +507,33 @@ def _saved_blocks(spark: SparkSession, tables_dir: str):
 
 
 def cocluster_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per co-cluster of the saved labels: members, in-block plays and density."""
     prepare(spark)
     cells, users, artists = _saved_blocks(spark, tables_dir)
     return CC.cocluster_stats(cells, users, artists, N_BLOCKS)
 
 
 def cocluster_top_artists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each co-cluster's top artists by plays from its own listeners."""
     prepare(spark)
     return CC.cocluster_top_artists(*_saved_blocks(spark, tables_dir))
 
 
 def cocluster_submatrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The non-zero cells of co-cluster 0."""
     prepare(spark)
     return CC.cocluster_submatrix(*_saved_blocks(spark, tables_dir), block=0)
 
 
 def cocluster_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listeners and artists per co-cluster label."""
     prepare(spark)
     _, users, artists = _saved_blocks(spark, tables_dir)
     return CC.cocluster_distribution(users, artists)
 
 
 def cocluster_reordered(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A sampled 100 x 100 grid ordered by co-cluster label (heat-map data)."""
     prepare(spark)
     return CC.cocluster_reordered(*_saved_blocks(spark, tables_dir), n=100, seed=SEED)
 
@@ -499,6 +548,7 @@ def _cocluster_evaluation(spark: SparkSession, tables_dir: str) -> dict:
 
 
 def evaluate_coclustering(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Block count, mean density and size, coverage and balance of the co-clusters."""
     prepare(spark)
     return M.scalar_frame(spark, _cocluster_evaluation(spark, tables_dir), COCLUSTER_EVAL_TYPES)
 
@@ -509,12 +559,14 @@ def _both_evaluations(spark: SparkSession, tables_dir: str) -> tuple[dict, dict]
 
 
 def model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A printable two-row comparison of the k-means and co-clustering models."""
     prepare(spark)
     km, bc = _both_evaluations(spark, tables_dir)
     return M.comparison_table(spark, km, bc)
 
 
 def metrics_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every scalar metric of both models and their agreement as (model, metric, value)."""
     prepare(spark)
     km, bc = _both_evaluations(spark, tables_dir)
     table = M.contingency(_assignments(spark, tables_dir), "kmeans_cluster", "bicluster")
@@ -535,11 +587,13 @@ def saved_tracks_commit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def saved_tracks_clear(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts that cleared their list: last clear and tracks accepted since."""
     prepare(spark)
     return SV.clear_summary(T.read_actions(spark, tables_dir))
 
 
 def saved_tracks_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every account's saved-list length and newest save."""
     prepare(spark)
     actions = T.read_actions(spark, tables_dir)
     lists, _ = SV.saved_lists(actions)
@@ -563,16 +617,19 @@ def _lists(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def peer_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each listener and model: itself, then the first seven others with its label."""
     prepare(spark)
     return RC.peer_users(T.read_label_table(spark, tables_dir))
 
 
 def peer_top_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Candidate tracks from each listener's peers' first 400 plays (top 120)."""
     prepare(spark)
     return RC.peer_top_tracks(T.read_plays(spark, tables_dir), T.read_label_table(spark, tables_dir))
 
 
 def exclude_saved(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """k-means peer candidates per account without blank, saved or repeated tracks."""
     prepare(spark)
     lists = _lists(spark, tables_dir)
     peers = RC.peer_top_tracks(T.read_plays(spark, tables_dir), T.read_label_table(spark, tables_dir))
@@ -583,6 +640,7 @@ def exclude_saved(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def recommend_own(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tier 1: the account's source listener's most-played tracks."""
     prepare(spark)
     lists = _lists(spark, tables_dir)
     cands = RC.own_candidates(T.read_accounts(spark, tables_dir), T.read_plays(spark, tables_dir))
@@ -591,6 +649,7 @@ def recommend_own(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def recommend_saved_artists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tier 2: tracks found by searching the log for each saved track's artist."""
     prepare(spark)
     lists = _lists(spark, tables_dir)
     cands = RC.saved_artist_candidates(T.read_plays(spark, tables_dir), lists)
@@ -599,6 +658,7 @@ def recommend_saved_artists(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def recommend_default(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tier 3: the most-played tracks of the log's first 500 rows, for every account."""
     prepare(spark)
     lists = _lists(spark, tables_dir)
     cands = RC.default_candidates(T.read_accounts(spark, tables_dir), T.read_plays(spark, tables_dir))
@@ -611,6 +671,7 @@ def _fallback(spark: SparkSession, tables_dir: str, lists: DataFrame, limit: int
 
 
 def recommend_fallback(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Model-free recommendations: tiers 1, 2 and 3, de-duplicated, 20 per account."""
     prepare(spark)
     return _fallback(spark, tables_dir, _lists(spark, tables_dir), LIMIT).select(
         "account_id", "rank", "artist", "track", F.col("tier").cast("int"))
@@ -628,11 +689,13 @@ def _by_model(spark: SparkSession, tables_dir: str, model: str, lists: DataFrame
 
 
 def recommend_by_cluster(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recommendations from k-means cluster peers, topped up from the fallback."""
     prepare(spark)
     return _by_model(spark, tables_dir, "kmeans")
 
 
 def recommend_by_cocluster(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recommendations from co-cluster peers, topped up from the fallback."""
     prepare(spark)
     return _by_model(spark, tables_dir, "bicluster")
 
@@ -714,6 +777,7 @@ def analysis_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ----------------------------------------------------------------- vector tables
 def embedding_cluster_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality metrics of the vector table's given labels."""
     prepare(spark)
     return EA.cluster_quality(T.read_embeddings(spark, tables_dir))
 
@@ -730,6 +794,7 @@ def embedding_kmeans(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def embedding_pca(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The vector table projected on its first two principal components."""
     prepare(spark)
     return EA.project(T.read_embeddings(spark, tables_dir))
 
