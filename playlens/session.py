@@ -61,11 +61,13 @@ _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Distribute this package to the executors' Python workers once per
-    application (``addPyFile`` of a zip built from the installed sources)."""
+    """Make this package importable by a local session's Python workers once
+    per application (``addPyFile`` of a zip built from the sources).  Cluster
+    deployments install the package on the executors or pass it with
+    ``--py-files`` instead."""
     sc = spark.sparkContext
     app = sc.applicationId
-    if app in _SHIPPED:
+    if app in _SHIPPED or not sc.master.startswith("local"):
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
     folder = tempfile.mkdtemp(prefix="playlens-pkg-")
