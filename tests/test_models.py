@@ -111,3 +111,43 @@ def test_tsv_sources_are_verbatim_and_ordered(spark, tmp_path):
     prof.write_text("#id\tgender\tage\tcountry\nuser_1\tm\t23\tX\nuser_2\t\t\tY\n", encoding="utf-8")
     got = {r["user_id"]: (r["age"], r["gender"]) for r in TF.read_profiles_tsv(spark, str(prof)).collect()}
     assert got == {"user_1": (23.0, "m"), "user_2": (None, None)}
+
+
+def test_result_tables_round_trip(spark, sf0001):
+    prepare(spark)
+    written = {r["table_name"]: r["rows"] for r in jobs.write_result_tables(spark, sf0001).collect()}
+    assert set(written) == {"cluster_sizes", "cocluster_stats", "migration", "assignments", "crosstab", "segments"}
+    assert written["cocluster_stats"] == 4
+    assert written["migration"] == written["assignments"] == jobs.user_assignments(spark, sf0001).count()
+    assert written["crosstab"] == jobs.migration_crosstab(spark, sf0001).count()
+    assert written["segments"] == jobs.segment_export(spark, sf0001).count()
+
+
+def test_metrics_document_round_trip(spark, sf0001):
+    import json
+    from playlens.plans import analysis as AN
+    prepare(spark)
+    doc = jobs.write_metrics_json(spark, sf0001)
+    row = doc.first().asDict(recursive=True)
+    path = os.path.join(tempfile.mkdtemp(prefix="playlens-doc-"), "metrics.json")
+    AN.write_metrics(doc, path)
+    with open(path, encoding="utf-8") as fh:
+        back = json.load(fh)
+    assert back["optimal_k"] == 5 and back["n_biclusters"] == 4
+    assert back["dataset_stats"]["n_plays"] == row["dataset_stats"]["n_plays"]
+    assert back["kmeans_metrics"]["silhouette"] == pytest.approx(row["kmeans_metrics"]["silhouette"])
+    assert back["comparison_metrics"]["adjusted_rand"] == pytest.approx(row["comparison_metrics"]["adjusted_rand"])
+    assert {int(k): v for k, v in back["kmeans_metrics"]["sizes"].items()} == row["kmeans_metrics"]["sizes"]
+
+
+def test_comparison_table_format(spark):
+    from playlens.operators import metrics as M
+    km = {"silhouette": 0.191066, "davies_bouldin": 1.162245, "calinski_harabasz": 10.269786, "n_clusters": 5,
+          "balance": None}
+    bc = {"mean_density": 0.589462, "n_biclusters": 4, "user_coverage": 1.0, "artist_coverage": 0.98765}
+    rows = {r["model"]: r for r in M.comparison_table(spark, km, bc).collect()}
+    k, b = rows["K-Means Clustering"], rows["Bi-Clustering"]
+    assert (k["silhouette"], k["davies_bouldin"], k["calinski_harabasz"], k["n_clusters"], k["cluster_balance"]) == \
+        ("0.1911", "1.1622", "10.3", "5", "-")
+    assert (b["avg_density"], b["n_biclusters"], b["user_coverage"], b["artist_coverage"], b["silhouette"]) == \
+        ("0.5895", "4", "100.00%", "98.77%", "-")
