@@ -151,3 +151,14 @@ def test_comparison_table_format(spark):
         ("0.1911", "1.1622", "10.3", "5", "-")
     assert (b["avg_density"], b["n_biclusters"], b["user_coverage"], b["artist_coverage"], b["silhouette"]) == \
         ("0.5895", "4", "100.00%", "98.77%", "-")
+
+
+def test_published_versions_replace_rows_without_deleting(spark):
+    from playlens.sources import sinks
+    table = os.path.join(tempfile.mkdtemp(prefix="playlens-publish-"), "recommendations")
+    first = sinks.publish_version(spark.createDataFrame([("a", 1)], "account_id string, rank int"), table)
+    assert [r["account_id"] for r in sinks.read_latest(spark, table).collect()] == ["a"]
+    second = sinks.publish_version(spark.createDataFrame([("b", 1)], "account_id string, rank int"), table)
+    assert [r["account_id"] for r in sinks.read_latest(spark, table).collect()] == ["b"]
+    assert first != second and os.path.exists(first)
+    assert sinks.read_latest(spark, os.path.join(table, "absent")) is None
