@@ -219,7 +219,7 @@ def fitted_block_labels(fit: DataFrame) -> tuple[DataFrame, DataFrame]:
     return users, artists
 
 
-# --------------------------------------------------------------- reference SQL (DuckDB), saved labels
+# --------------------------------------------------------------- DuckDB cross-check SQL, saved labels
 
 def _blocks_sql() -> str:
     from .features import FEATURES_CTE

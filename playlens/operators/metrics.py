@@ -474,7 +474,7 @@ def summary_rows(spark: SparkSession, km: dict, bc: dict, agreement: dict) -> Da
     return spark.createDataFrame(rows, "model string, metric string, value double")
 
 
-# --------------------------------------------------------------- reference SQL (DuckDB)
+# --------------------------------------------------------------- DuckDB cross-check SQL
 
 def _scaled_sql() -> str:
     from .features import FEATURES_CTE, MODEL_FEATURES
