@@ -22,6 +22,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -79,6 +80,9 @@ def prepare_points(points: DataFrame, partitions: int | None = None) -> tuple[Da
     n = staged.count()
     target = partitions or max(1, min(sc.defaultParallelism * 4, -(-n // POINTS_PER_PARTITION)))
     pts = materialize(staged.repartition(target)) if staged.rdd.getNumPartitions() != target else staged
+    # Every pass re-reads the points: keep them in memory too; the checkpoint
+    # above still restores them if an executor is lost.
+    pts = pts.persist(StorageLevel.MEMORY_AND_DISK)
     dim = pts.select(F.size("x").alias("d")).first()["d"] if n else 0
     return pts, n, int(dim)
 
