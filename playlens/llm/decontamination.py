@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from playlens.llm.textblocks import BLOCK_BYTES, LOWER, flatten, row_blocks
 
@@ -201,7 +202,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", it
                 found = list(_matches(index, batch.column(1))) if index.ids else []
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array([f[0] for f in found], pa.int64())),
-                     pa.array([index.ids[f[1]] for f in found]), pa.array([f[2] for f in found], pa.int32())],
+                     pa.array([index.ids[f[1]] for f in found], to_arrow_type(item_type)),
+                     pa.array([f[2] for f in found], pa.int32())],
                     names=["id", "item", "edits"])
 
         return texts.mapInArrow(run, schema)
