@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playlens.llm.textblocks import stored
+
 
 def _state(edges: DataFrame) -> tuple:
     row = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
@@ -18,11 +20,11 @@ def components(links: DataFrame) -> DataFrame:
     not its own root.  Every pass hangs each node's larger neighbours, then its
     smaller ones, onto the smallest one it knows, which shortens all paths at once;
     a pass costs one aggregate and one join on the link table.  Links are written
-    to the session's checkpoint folder after each pass.
+    to the session's shared folder after each pass.
     """
     left, right = links.columns
-    edges = (links.select(F.greatest(left, right).alias("u"), F.least(left, right).alias("v"))
-             .where("u > v").distinct().checkpoint())
+    edges = stored(links.select(F.greatest(left, right).alias("u"), F.least(left, right).alias("v"))
+             .where("u > v").distinct())
     before = _state(edges)
     while before[0]:
         both = edges.union(edges.select("v", "u"))
@@ -33,7 +35,7 @@ def components(links: DataFrame) -> DataFrame:
         joined = large.join(least, "u")
         small = (joined.select("v", "m").union(joined.select(F.col("u").alias("v"), "m"))
                  .where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
-        edges = small.checkpoint()
+        edges = stored(small)
         after = _state(edges)
         if after == before:
             break

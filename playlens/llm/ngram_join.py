@@ -23,13 +23,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlens.llm.components import components
-from playlens.llm.textblocks import corpus_table, flatten, mix, row_blocks, shingle_sets
+from playlens.llm.textblocks import corpus_table, flatten, mix, row_blocks, shingle_sets, stored
 
 SLOT_BITS = 19
+_HASH_BITS = 43
 
 
 def _sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -54,7 +55,7 @@ def shingle_frequencies(texts: DataFrame, size: int) -> np.ndarray:
 
 def _prints(texts: DataFrame, size: int, percent: int, id_type: str) -> DataFrame:
     """Per document: the size and two hashes of its shingle set, and the set's prefix."""
-    frequency = shingle_frequencies(texts, size)
+    frequency = np.minimum(shingle_frequencies(texts, size), (1 << 63 - _HASH_BITS) - 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -62,17 +63,18 @@ def _prints(texts: DataFrame, size: int, percent: int, id_type: str) -> DataFram
             for shingles in _sets(batch.column(1), size):
                 n = len(shingles)
                 keep = n - (percent * n + 99) // 100 + 1 if n else 0
-                order = np.lexsort((shingles, frequency[_slots(shingles)]))[:keep]
+                # Rare shingles first; what one key stands for may only grow by a collision.
+                keys = frequency[_slots(shingles)] << _HASH_BITS | (shingles >> np.uint64(64 - _HASH_BITS)).astype(np.int64)
                 sizes.append(n)
                 first.append(int(shingles.sum(dtype=np.uint64).view(np.int64)))
                 second.append(int(mix(shingles).sum(dtype=np.uint64).view(np.int64)))
-                prefixes.append(shingles[order].view(np.int64))
+                prefixes.append(np.sort(np.partition(keys, keep - 1)[:keep]) if keep else keys)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(first, pa.int64()),
                  pa.array(second, pa.int64()), pa.array(prefixes, pa.list_(pa.int64()))],
                 names=["id", "n", "s1", "s2", "prefix"])
 
-    return texts.mapInArrow(run, f"id {id_type}, n long, s1 long, s2 long, prefix array<long>").checkpoint()
+    return stored(texts.mapInArrow(run, f"id {id_type}, n long, s1 long, s2 long, prefix array<long>"))
 
 
 def _rows_of(texts: DataFrame, ids: DataFrame, size: int, id_type: str) -> DataFrame:
@@ -86,17 +88,37 @@ def _rows_of(texts: DataFrame, ids: DataFrame, size: int, id_type: str) -> DataF
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sets, pa.list_(pa.int64()))],
                                                  names=["id", "shingles"])
 
-    return (texts.join(ids, "id", "left_semi").mapInArrow(run, f"id {id_type}, shingles array<long>")
-            .dropDuplicates(["id"]).checkpoint())
+    return texts.join(ids, "id", "left_semi").mapInArrow(run, f"id {id_type}, shingles array<long>")
 
 
-def _links(pairs: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
+def _within_bounds(pairs: DataFrame, prefixes: DataFrame, percent: int) -> DataFrame:
+    """Drop the pairs whose prefixes alone show that too few shingles are shared.
+
+    A shingle of one prefix that the other set would list in its own prefix, and does
+    not, is missing from that set.
+    """
+    a = prefixes.select(F.col("id").alias("a"), F.col("n").alias("na"), F.col("prefix").alias("pa"))
+    b = prefixes.select(F.col("id").alias("b"), F.col("n").alias("nb"), F.col("prefix").alias("pb"))
+
+    def shared_at_most(n: str, own: str, other: str) -> Column:
+        last = F.element_at(other, -1)
+        return F.col(n) - F.size(F.filter(F.array_except(own, other), lambda key: key < last))
+
+    needed = (F.col("na") + F.col("nb")) * percent
+    return (pairs.join(b, "b").join(a, "a")
+            .where((shared_at_most("na", "pa", "pb") * (100 + percent) >= needed)
+                   & (shared_at_most("nb", "pb", "pa") * (100 + percent) >= needed))
+            .select("a", "b", "ra", "rb"))
+
+
+def _links(pairs: DataFrame, texts: DataFrame, size: int, percent: int, id_type: str) -> DataFrame:
     """The pairs (a, b) whose sets reach the threshold, by their exact overlap."""
+    pairs = stored(pairs)
+    rows = stored(_rows_of(texts, pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), size, id_type))
     a = rows.select(F.col("id").alias("a"), F.col("shingles").alias("sa"))
     b = rows.select(F.col("id").alias("b"), F.col("shingles").alias("sb"))
-    both = F.size(F.array_intersect("sa", "sb"))
     return (pairs.join(b, "b").join(a, "a")
-            .withColumn("both", both)
+            .withColumn("both", F.size(F.array_intersect("sa", "sb")))
             .where(F.col("both") * 100 >= (F.size("sa") + F.size("sb") - F.col("both")) * percent))
 
 
@@ -114,12 +136,12 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_col: st
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
     prints = _prints(texts, size, percent, id_type)
-    classes = (prints.where("n > 0 and id is not null").groupBy("s1", "s2", "n")
-               .agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"), F.first("prefix").alias("prefix")))
-    postings = classes.select("id", "n", F.explode("prefix").alias("g"))
+    classes = stored(prints.where("n > 0 and id is not null").groupBy("s1", "s2", "n")
+                     .agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"), F.first("prefix").alias("prefix")))
+    postings = classes.select("id", "n", F.explode(F.array_distinct("prefix")).alias("g"))
     shared = postings.groupBy("g").agg(F.count(F.lit(1)).alias("docs")).where("docs > 1").select("g")
-    columns = postings.join(shared, "g").withColumn("root", F.col("id")).checkpoint()
-    roots = _resolve(texts, columns, size, percent, id_type)
+    columns = stored(postings.join(shared, "g", "left_semi").withColumn("root", F.col("id")))
+    roots = _resolve(texts, columns, classes.select("id", "n", "prefix"), size, percent, id_type)
     marked = (classes.select("s1", "s2", "n", "id", "copies").join(roots, "id", "left")
               .where("copies > 1 or root is not null")
               .select("s1", "s2", "n", F.coalesce("root", "id").alias("root")))
@@ -128,13 +150,13 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_col: st
     return joined.select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), root.alias("component_id"))
 
 
-def _resolve(texts: DataFrame, columns: DataFrame, size: int, percent: int, id_type: str) -> DataFrame:
+def _resolve(texts: DataFrame, columns: DataFrame, prefixes: DataFrame, size: int, percent: int,
+             id_type: str) -> DataFrame:
     """(id, root) of the documents that some link joins to a smaller id.
 
     ``columns`` has the rows (g, id, n, root) of every matrix column with more than
     one document.
     """
-    rows = _rows_of(texts, columns.select("id").distinct(), size, id_type)
     roots = columns.select("id", "root").limit(0)
     near = F.least("n", "m") * 100 >= F.greatest("n", "m") * percent
     turn = 0
@@ -159,14 +181,14 @@ def _resolve(texts: DataFrame, columns: DataFrame, size: int, percent: int, id_t
             pairs = met.where((F.col("root") != F.col("ra")) & near)
             columns = met.where("id != a").select("g", "id", "n", "root")
         pairs = pairs.select("a", F.col("id").alias("b"), "ra", F.col("root").alias("rb")).distinct()
-        links = _links(pairs, rows, percent).select("ra", "rb")
+        links = _links(_within_bounds(pairs, prefixes, percent), texts, size, percent, id_type).select("ra", "rb")
         joined = components(links).select(F.col("node").alias("root"), F.col("root").alias("top"))
         moved = columns.select("id", "root").distinct().join(joined, "root").select("id", F.col("top").alias("root"))
-        roots = _relabel(roots, joined).unionByName(moved).unionByName(
-            joined.select(F.col("root").alias("id"), F.col("top").alias("root"))).distinct().checkpoint()
+        roots = stored(_relabel(roots, joined).unionByName(moved).unionByName(
+            joined.select(F.col("root").alias("id"), F.col("top").alias("root"))).distinct())
         if last:
             return roots
-        columns = _relabel(columns, joined).checkpoint()
+        columns = stored(_relabel(columns, joined))
         turn += 1
 
 

@@ -7,6 +7,7 @@ few NumPy passes, in blocks of bounded size however long a single text is.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -14,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
-from playlens.session import prepare
+from playlens.session import checkpoint_dir, prepare
 
 BLOCK_BYTES = 2 << 20
 BATCH_BYTES = 32 << 20
@@ -40,6 +41,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return text_session(spark).read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` as a table in the session's shared folder and read them back.
+
+    This cuts the lineage as a checkpoint does, in a compressed columnar form.
+    """
+    path = f"{checkpoint_dir(rows.sparkSession).rstrip('/')}/tables/{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def flatten(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """(bytes, bounds): text i is ``bytes[bounds[i]:bounds[i + 1]]``; null is empty."""
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
