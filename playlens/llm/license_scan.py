@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlens.llm.textblocks import corpus_table
+from playlens.llm.textblocks import corpus_table, stored
 
 THRESHOLD = 0.6
 LICENSE_FILES = r"(?i)^(licen[sc]e|copying|notice)(\.[a-z]+)?$"
@@ -122,7 +122,7 @@ def scan_licenses(files: DataFrame, path_col: str = "path", text_col: str = "tex
                 [batch.column(0), pa.array([f[0] for f in found], pa.string()),
                  pa.array([f[1] for f in found], pa.float64())], names=["path", "license", "score"])
 
-    own = texts.mapInArrow(run, "path string, license string, score double").checkpoint()
+    own = stored(texts.mapInArrow(run, "path string, license string, score double"))
     parts = F.split("path", "/")
     folder = F.array_join(F.slice(parts, 1, F.size(parts) - 1), "/")
     given = (own.where(F.col("license").isNotNull() & F.element_at(parts, -1).rlike(LICENSE_FILES))

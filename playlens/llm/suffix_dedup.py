@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlens.llm.textblocks import flatten, mix, row_blocks, span_hashes, window_hashes
+from playlens.llm.textblocks import flatten, mix, row_blocks, span_hashes, stored, window_hashes
 
 LENGTH = 100
 NAME = 32
@@ -111,14 +111,13 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     id_type = texts.schema["id"].dataType.simpleString()
     runs = _sampled_runs(texts, id_type)
     shared = runs.groupBy("sample").agg(F.count(F.lit(1)).alias("runs")).where("runs > 1").select("sample")
-    runs = runs.join(shared, "sample", "left_semi").checkpoint()
+    runs = stored(runs.join(shared, "sample", "left_semi"))
     place = F.struct("id", "first")
-    earliest = (runs.groupBy("sample", "whole").agg(F.min(F.struct("id", "first", "last")).alias("run"))
-                .select("sample", "whole", "run").checkpoint())
+    earliest = stored(runs.groupBy("sample", "whole").agg(F.min(F.struct("id", "first", "last")).alias("run")))
     later = (runs.join(earliest, ["sample", "whole"])
              .where(place != F.struct("run.id", "run.first")).select("id", "first", "last"))
     mixed = earliest.groupBy("sample").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1").select("sample")
-    windows = _windows(texts, earliest.join(mixed, "sample", "left_semi").select("run.*", "sample"), id_type).checkpoint()
+    windows = stored(_windows(texts, earliest.join(mixed, "sample", "left_semi").select("run.*", "sample"), id_type))
     equal = (windows.groupBy("sample", "content").agg(F.min(place).alias("at"), F.count(F.lit(1)).alias("times"))
              .where("times > 1").drop("times"))
     merged = (windows.join(equal, ["sample", "content"]).where(place != F.col("at"))
