@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from playlens.llm.textblocks import stored
 
 
-def _state(edges: DataFrame) -> tuple:
-    row = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-    return tuple(row)
+def _settled(edges: DataFrame) -> bool:
+    """Whether every node hangs on one root that hangs on nothing."""
+    ends = edges.select(F.col("u").alias("id"), F.lit(1).alias("up"), F.lit(0).alias("down")).union(
+        edges.select("v", F.lit(0), F.lit(1)))
+    open_ends = ends.groupBy("id").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return open_ends.where("up > 1 or up = 1 and down = 1").isEmpty()
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -25,19 +28,12 @@ def components(links: DataFrame) -> DataFrame:
     left, right = links.columns
     edges = stored(links.select(F.greatest(left, right).alias("u"), F.least(left, right).alias("v"))
              .where("u > v").distinct())
-    before = _state(edges)
-    while before[0]:
+    while not _settled(edges):
         both = edges.union(edges.select("v", "u"))
         least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        large = (both.where("v > u").join(least, "u").where("v > m")
-                 .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
+        large = both.where("v > u").join(least, "u").where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
         least = large.groupBy("u").agg(F.min("v").alias("m"))
         joined = large.join(least, "u")
-        small = (joined.select("v", "m").union(joined.select(F.col("u").alias("v"), "m"))
-                 .where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
-        edges = stored(small)
-        after = _state(edges)
-        if after == before:
-            break
-        before = after
+        edges = stored(joined.select("v", "m").union(joined.select(F.col("u").alias("v"), "m"))
+                       .where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
     return edges.select(F.col("u").alias("node"), F.col("v").alias("root"))

@@ -30,6 +30,7 @@ from playlens.llm.components import components
 from playlens.llm.textblocks import corpus_table, flatten, mix, row_blocks, shingle_sets, stored
 
 SLOT_BITS = 19
+FLAG_BITS = 22
 _HASH_BITS = 43
 
 
@@ -77,6 +78,25 @@ def _prints(texts: DataFrame, size: int, percent: int, id_type: str) -> DataFram
     return stored(texts.mapInArrow(run, f"id {id_type}, n long, s1 long, s2 long, prefix array<long>"))
 
 
+def _flagged(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """Drop most texts whose id is not among ``ids``, by a table of hashed ids of fixed
+    size, so that they need not be shuffled to find out."""
+    slot = (F.xxhash64("id").bitwiseAND((1 << FLAG_BITS) - 1)).alias("slot")
+
+    def add(batch: pa.RecordBatch, total: np.ndarray) -> None:
+        total[batch.column(0).to_numpy()] = 1
+
+    flags = np.packbits(corpus_table(ids.select(slot), add, 1 << FLAG_BITS, np.uint8, np.bitwise_or))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            slots = batch.column(2).to_numpy()
+            held = flags[slots >> 3] >> (7 - (slots & 7)).astype(np.uint8) & 1
+            yield batch.select([0, 1]).filter(pa.array(held.astype(bool)))
+
+    return texts.select("id", "text", slot).mapInArrow(run, texts.schema)
+
+
 def _rows_of(texts: DataFrame, ids: DataFrame, size: int, id_type: str) -> DataFrame:
     """The whole shingle sets of some documents: their rows of the incidence matrix."""
 
@@ -88,7 +108,7 @@ def _rows_of(texts: DataFrame, ids: DataFrame, size: int, id_type: str) -> DataF
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sets, pa.list_(pa.int64()))],
                                                  names=["id", "shingles"])
 
-    return texts.join(ids, "id", "left_semi").mapInArrow(run, f"id {id_type}, shingles array<long>")
+    return _flagged(texts, ids).join(ids, "id", "left_semi").mapInArrow(run, f"id {id_type}, shingles array<long>")
 
 
 def _within_bounds(pairs: DataFrame, prefixes: DataFrame, percent: int) -> DataFrame:
@@ -114,7 +134,8 @@ def _within_bounds(pairs: DataFrame, prefixes: DataFrame, percent: int) -> DataF
 def _links(pairs: DataFrame, texts: DataFrame, size: int, percent: int, id_type: str) -> DataFrame:
     """The pairs (a, b) whose sets reach the threshold, by their exact overlap."""
     pairs = stored(pairs)
-    rows = stored(_rows_of(texts, pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), size, id_type))
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    rows = stored(_rows_of(texts, ids, size, id_type))
     a = rows.select(F.col("id").alias("a"), F.col("shingles").alias("sa"))
     b = rows.select(F.col("id").alias("b"), F.col("shingles").alias("sb"))
     return (pairs.join(b, "b").join(a, "a")

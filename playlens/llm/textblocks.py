@@ -156,11 +156,12 @@ TABLE_BLOCK = 1 << 12
 
 
 def corpus_table(rows: DataFrame, add: Callable[[pa.RecordBatch, np.ndarray], None], size: int,
-                 kind: type = np.int64) -> np.ndarray:
+                 kind: type = np.int64, join: np.ufunc = np.add) -> np.ndarray:
     """Sum a table of fixed ``size`` over all rows.
 
     ``add`` adds a batch's share to the table of its task.  The tasks' tables are
-    summed block by block in Spark; only the one total comes to the driver.
+    summed (or joined by another operation) block by block in Spark; only the one
+    total comes to the driver.
     """
     schema = "block int, sums binary"
 
@@ -175,7 +176,8 @@ def corpus_table(rows: DataFrame, add: Callable[[pa.RecordBatch, np.ndarray], No
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for block, part in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                sums[block] = sums.get(block, 0) + np.frombuffer(part, kind)
+                own = np.frombuffer(part, kind)
+                sums[block] = join(sums[block], own) if block in sums else own
         yield _sums(sums)
 
     table = np.zeros(size, kind)
