@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MARK = "▁"
-TABLE_WORDS = 1_000_000
+TABLE_WORDS = 400_000
 _WORDS = re.compile(f"{MARK}+[^{MARK}]*")
 
 
@@ -80,7 +80,7 @@ class Codec:
 
 @lru_cache(maxsize=1)
 def worker_codec(model: bytes) -> Codec:
-    """One codec for all tasks that a Python worker runs."""
+    """One loaded model for all tasks that a Python worker runs; its table lasts for one task."""
     return Codec(model)
 
 
@@ -112,6 +112,7 @@ def encode_documents(docs: DataFrame, model: bytes, id_col: str = "doc_id", text
                     columns.append(pa.array(kept, pa.list_(pa.int32())))
                     names.append("token_ids")
                 yield pa.RecordBatch.from_arrays(columns, names=names)
+        codec.table = {}
 
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     schema = (f"id {source.schema['id'].dataType.simpleString()}, n_tokens long, ids_sha256 string, "
