@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playlens.session import checkpoint_dir, prepare
 
 BLOCK_BYTES = 2 << 20
-BATCH_BYTES = 32 << 20
+BATCH_BYTES = 8 << 20
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
