@@ -33,23 +33,17 @@ def _cells_with_times(clean: DataFrame) -> DataFrame:
                       F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")))
 
 
-def interaction_matrix(cells: DataFrame, max_cells: int = 2_000_000_000) -> DataFrame:
+def interaction_matrix(cells: DataFrame) -> DataFrame:
     """The zero-filled matrix in long form: every (listener, artist) pair.
 
     Artists get dense indices; each listener's non-zero cells become one map
     keyed by artist index, and the listener's row is expanded over
     ``sequence(0, n_artists - 1)`` and joined back to the artist names by
-    index (an equi-join on the bounded artist catalogue).  The output has
-    n_users * n_artists rows by definition; ``max_cells`` guards against
-    materialising a dense matrix at a scale where only the sparse form makes
-    sense.
+    index.  The output has n_users * n_artists rows by definition; where only the
+    played cells matter, :func:`interaction_counts` is the sparse form.
     """
     artists = dense_index(cells, "artist", "a_idx")
     n_artists = artists.count()
-    n_users = cells.select("user_id").distinct().count()
-    if n_users * n_artists > max_cells:
-        raise ValueError(f"dense matrix of {n_users} x {n_artists} cells exceeds max_cells={max_cells}; "
-                         "use interaction_counts (the sparse form)")
     if n_artists == 0:
         return cells.select("user_id", "artist", "play_count").limit(0)
     rows = (cells.join(artists, "artist")
@@ -62,7 +56,7 @@ def interaction_matrix(cells: DataFrame, max_cells: int = 2_000_000_000) -> Data
                                                  F.coalesce(F.col("m")[i], F.lit(0).cast("long"))
                                                  .alias("play_count")))).alias("c"))
     return (dense.select("user_id", "c.a_idx", "c.play_count")
-                 .join(F.broadcast(artists), "a_idx")
+                 .join(artists, "a_idx")
                  .select("user_id", "artist", "play_count"))
 
 

@@ -269,7 +269,8 @@ def fit_many(points: DataFrame, ks: list[int], n_starts: int = 10, max_iter: int
     """Best-of-``n_starts`` k-means for every k in ``ks``, all in shared passes.
 
     Returns, per k, the start with the lowest inertia (centres in the original
-    numbering; use :func:`labels_of` for renumbered labels).
+    numbering; use :func:`labels_of` for renumbered labels).  A k above the number
+    of distinct points has no fit and is absent from the result.
     """
     pts, n, dim = prepared or prepare_points(points)
     ks = [k for k in ks if 1 <= k <= n]
@@ -277,6 +278,8 @@ def fit_many(points: DataFrame, ks: list[int], n_starts: int = 10, max_iter: int
     if not models:
         return {}
     kmeans_pp(pts, models, seed, dim)
+    models = [m for m in models if m.centres is not None and len(m.centres) == m.k]
+    ks = [k for k in ks if any(m.k == k for m in models)]
     lloyd(pts, models, dim, max_iter)
     out: dict[int, FitResult] = {}
     for k in ks:

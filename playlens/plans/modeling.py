@@ -60,7 +60,10 @@ class KMeansModel:
 def fit_kmeans(points: DataFrame, columns: list[str], k: int = 5, n_starts: int = 10,
                max_iter: int = 300, seed: int = 42) -> KMeansModel:
     prepared = KM.prepare_points(points)
-    fit = KM.fit_many(points, [k], n_starts, max_iter, seed, prepared)[k]
+    fit = KM.fit_many(points, [k], n_starts, max_iter, seed, prepared).get(k)
+    if fit is None:
+        prepared[0].unpersist()
+        raise ValueError(f"{k} clusters need at least {k} distinct points")
     labels, centres = KM.labels_of(prepared[0], fit)
     return KMeansModel(labels=labels, centres=centres, inertia=fit.inertia, columns=columns)
 
@@ -86,6 +89,7 @@ def sweep(points: DataFrame, ks: list[int], n_starts: int = 10, max_iter: int =
                      "silhouette": m["silhouette"] if m else None,
                      "davies_bouldin": m["davies_bouldin"] if m else None,
                      "calinski_harabasz": m["calinski_harabasz"] if m else None})
+    pts.unpersist()
     return rows
 
 

@@ -162,3 +162,14 @@ def test_published_versions_replace_rows_without_deleting(spark):
     assert [r["account_id"] for r in sinks.read_latest(spark, table).collect()] == ["b"]
     assert first != second and os.path.exists(first)
     assert sinks.read_latest(spark, os.path.join(table, "absent")) is None
+
+
+def test_sweep_gives_nulls_for_more_clusters_than_distinct_points(spark):
+    from playlens.plans.modeling import fit_kmeans, sweep
+    rows = [(f"u{i}", [float(i % 3), 0.0]) for i in range(9)]
+    points = spark.createDataFrame(rows, "id string, x array<double>")
+    found = {row["k"]: row for row in sweep(points, [2, 3, 5, 20], n_starts=2)}
+    assert found[2]["silhouette"] is not None and found[3]["inertia"] == 0.0
+    assert all(found[k][name] is None for k in (5, 20) for name in ("inertia", "silhouette", "davies_bouldin"))
+    with pytest.raises(ValueError, match="distinct points"):
+        fit_kmeans(points, ["a", "b"], k=5, n_starts=1)
