@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from ..session import path_exists
 from .tables import SAVED_LABELS
 
+_MALFORMED = ("UNABLE_TO_INFER_SCHEMA", "CANNOT_READ_FILE_FOOTER", "not a Parquet file")
+
 
 def read_results(spark: SparkSession, path: str) -> DataFrame:
     """``(user_id, kmeans_cluster, bicluster)`` from ``path``, or an empty typed table."""
@@ -21,8 +23,11 @@ def read_results(spark: SparkSession, path: str) -> DataFrame:
         return empty
     try:
         df = spark.read.parquet(path)
-    except Exception:  # an unreadable or non-Parquet file counts as malformed
-        return empty
+    except Exception as error:
+        # Only a file of another format counts as malformed; a failed read is the caller's to see.
+        if any(sign in str(error) for sign in _MALFORMED):
+            return empty
+        raise
     names = set(df.columns)
     if not {f.name for f in SAVED_LABELS.fields} <= names:
         return empty

@@ -9,12 +9,11 @@ version of a table that is replaced run after run.
 from __future__ import annotations
 
 import json
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..session import is_local_path, local_path, path_exists
+from ..session import file_system
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
@@ -38,29 +37,20 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    if is_local_path(path):
-        p = local_path(path)
-        os.makedirs(os.path.dirname(p), exist_ok=True)
-        tmp = f"{p}.{uuid.uuid4().hex}.tmp"
-        with open(tmp, "w", encoding="utf-8") as fh:
-            fh.write(text)
-        os.replace(tmp, p)
-        return
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = fs.create(hpath, True)
+    fs, target = file_system(spark, path)
+    out = fs.create(target, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
 
 
 def _read_text(spark: SparkSession, path: str) -> str | None:
-    if not path_exists(spark, path):
+    fs, target = file_system(spark, path)
+    if not fs.exists(target):
         return None
-    if is_local_path(path):
-        with open(local_path(path), encoding="utf-8") as fh:
-            return fh.read()
-    return "\n".join(r.value for r in spark.read.text(path).collect())
+    stream = fs.open(target)
+    text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    stream.close()
+    return text
 
 
 def publish_version(df: DataFrame, table_dir: str) -> str:
