@@ -16,10 +16,13 @@ from .operators import clean as C
 from .operators import cocluster as CC
 from .operators import cluster_analysis as CA
 from .operators import features as FE
+from .operators import listening as LI
 from .operators import metrics as M
 from .operators import pca as PCA
 from .operators import recommend as RC
 from .operators import saved as SV
+from .operators.recommendation_hits import recommendation_hits as count_hits
+from .operators.saved_periods import saved_track_periods as periods_of
 from .operators import search as SR
 from .operators import segments as SG
 from .plans import analysis as AN
@@ -30,9 +33,10 @@ from .sources import results as RS
 from .streaming import ingest as ING
 from .streaming import kmeans_stream as KS
 from .streaming import saved_tracks as SST
-from .session import new_run_dir, output_root as sinks_root, prepare
+from .session import new_run_dir, output_root as sinks_root, prepare, source_dir
 from .sources import sinks
 from .sources import tables as T
+from .sources.log_lines import split_lines
 
 
 # ----------------------------------------------------------------- sources
@@ -70,6 +74,32 @@ def parse_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parsed
 
 
+def import_raw_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the raw log's lines into the plays table; damaged lines are written aside with the reason."""
+    prepare(spark)
+    plays, damaged = split_lines(T.read_log_lines(spark, tables_dir))
+    run = new_run_dir(spark, "import_raw_log")
+    sinks.write_table(damaged, f"{run}/quarantine")
+    return sinks.write_and_read(plays, f"{run}/plays")
+
+
+# ----------------------------------------------------------------- listening over time
+def _all_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return T.read_plays(spark, tables_dir).unionByName(T.read_recent_plays(spark, tables_dir))
+
+
+def listening_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every listener's sittings: plays with no pause of more than half an hour between them."""
+    prepare(spark)
+    return LI.listening_sessions(_all_plays(spark, tables_dir))
+
+
+def weekly_artist_chart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The top 100 artists of every week, with last week's position, weeks on the chart and peak."""
+    prepare(spark)
+    return LI.weekly_artist_chart(_all_plays(spark, tables_dir))
+
+
 # ----------------------------------------------------------------- cleaning
 def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.clean_plays(T.read_plays(spark, tables_dir))
@@ -717,6 +747,18 @@ def recommendations_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(version)
 
 
+def recommendation_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both models' recommendations judged by what the listeners played afterwards."""
+    return count_hits(recommendations_table(spark, tables_dir), T.read_accounts(spark, tables_dir),
+                      T.read_plays(spark, tables_dir), T.read_recent_plays(spark, tables_dir))
+
+
+def saved_track_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each track of the large libraries entered its list, and when and why it left."""
+    prepare(spark)
+    return periods_of(T.read_library_actions(spark, tables_dir))
+
+
 # ----------------------------------------------------------------- results and models
 def scan_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Saved labels with a fixed schema; an empty typed table when absent or malformed."""
@@ -768,6 +810,34 @@ def model_save_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return MS.score(spark, model_dir, feats)
 
 
+def save_segments(spark: SparkSession, tables_dir: str) -> str:
+    """Save the scaling and the centres of the saved segments as tables; returns their folder."""
+    prepare(spark)
+    mi = _model_input(spark, tables_dir)
+    labels = T.read_label_table(spark, tables_dir).select("user_id", F.col("kmeans_cluster").alias("cluster"))
+    centres = MD.centres_from_labels(MD.labelled_points(mi.points, labels, "cluster"))
+    rows = [(int(label), feature, float(value)) for label, centre in centres.items()
+            for feature, value in zip(mi.columns, centre)]
+    model_dir = new_run_dir(spark, "segment_model")
+    MS.save_model(spark, model_dir, mi.stats, mi.columns,
+                  spark.createDataFrame(rows, "cluster int, feature string, value double"), labels)
+    return model_dir
+
+
+def score_new_plays(spark: SparkSession, tables_dir: str, model_dir: str) -> DataFrame:
+    """Score all listeners, new plays included, with the segments saved in ``model_dir``."""
+    prepare(spark)
+    feats = FE.user_features(C.clean_plays(_all_plays(spark, tables_dir)), T.read_profile_table(spark, tables_dir))
+    saved = spark.read.parquet(f"{model_dir}/kmeans_labels").withColumnRenamed("cluster", "saved_cluster")
+    return (MS.score_complete(spark, model_dir, feats).join(saved, "user_id", "left")
+            .select("user_id", "saved_cluster", "cluster", "distance"))
+
+
+def rescore_listeners(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which segment every listener belongs to once the new plays count, without refitting."""
+    return score_new_plays(spark, tables_dir, save_segments(spark, tables_dir))
+
+
 def analysis_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole batch run on fitted models; lists the result tables written."""
     prepare(spark)
@@ -807,18 +877,18 @@ def _single_table_source(tables_dir: str, name: str) -> tuple[str, str]:
 
 
 def ingest_play_log_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Append the play log to the plays table through an exactly-once file-sink stream."""
+    """Append the play log's new files to the plays table through an exactly-once file-sink stream."""
     prepare(spark)
     source, base = _single_table_source(tables_dir, "play_log")
-    run = new_run_dir(spark, "ingest")
+    run = source_dir(spark, "ingest", source)
     return ING.ingest(spark, source, f"{run}/plays", f"{run}/checkpoint", base_path=base)
 
 
 def saved_tracks_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Keep saved lists current from the action stream; returns the upserted table."""
+    """Keep saved lists current from the action stream's new files; returns the upserted table."""
     prepare(spark)
     source, base = _single_table_source(tables_dir, "saved_actions")
-    run = new_run_dir(spark, "saved_tracks_stream")
+    run = source_dir(spark, "saved_tracks_stream", source)
     return SST.run(spark, source, f"{run}/table", f"{run}/checkpoint", base_path=base)
 
 

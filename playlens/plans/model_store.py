@@ -33,6 +33,16 @@ def save_model(spark: SparkSession, model_dir: str, stats: dict, columns: list[s
 
 def score(spark: SparkSession, model_dir: str, features: DataFrame) -> DataFrame:
     """``(user_id, cluster)`` for every row of ``features`` from the saved model."""
+    return _nearest(spark, model_dir, features).select("user_id", "cluster")
+
+
+def score_complete(spark: SparkSession, model_dir: str, features: DataFrame) -> DataFrame:
+    """``(user_id, cluster, distance)`` for the rows that lack none of the model's features."""
+    used = [row["feature"] for row in spark.read.parquet(f"{model_dir}/scaler").select("feature").collect()]
+    return _nearest(spark, model_dir, features.dropna(subset=used))
+
+
+def _nearest(spark: SparkSession, model_dir: str, features: DataFrame) -> DataFrame:
     scaler = {r["feature"]: (r["mean"], r["sd"]) for r in spark.read.parquet(f"{model_dir}/scaler").collect()}
     centres: dict[int, dict[str, float]] = {}
     for r in spark.read.parquet(f"{model_dir}/centres").collect():
@@ -51,4 +61,4 @@ def score(spark: SparkSession, model_dir: str, features: DataFrame) -> DataFrame
             sq = term if sq is None else sq + term
         dists.append(F.struct(sq.alias("d"), F.lit(k).alias("cluster")))
     best = F.array_min(F.array(*dists))
-    return features.select("user_id", best["cluster"].cast("int").alias("cluster"))
+    return features.select("user_id", best["cluster"].cast("int").alias("cluster"), F.sqrt(best["d"]).alias("distance"))

@@ -9,6 +9,7 @@ session without one gets a private temporary folder.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -121,6 +122,11 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{output_root(spark)}/{name}/run-{uuid.uuid4().hex[:12]}"
 
 
+def source_dir(spark: SparkSession, name: str, source: str) -> str:
+    """The lasting folder of a job that continues where its last run on ``source`` ended."""
+    return f"{output_root(spark)}/{name}/source-{hashlib.sha256(source.encode()).hexdigest()[:12]}"
+
+
 def file_system(spark: SparkSession, path: str) -> tuple:
     """The Hadoop file system that holds ``path``, and the path in it.  A path
     without a scheme lies in the session's default file system."""

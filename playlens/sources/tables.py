@@ -61,6 +61,11 @@ EMBEDDINGS = T.StructType([
     T.StructField("label", T.IntegerType()),
 ])
 
+LOG_LINES = T.StructType([
+    T.StructField("line_no", T.LongType()),
+    T.StructField("line", T.StringType()),
+])
+
 PLAY_COLUMNS = ["seq", "user_id", "ts", "artist", "track"]
 
 
@@ -149,6 +154,21 @@ def read_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return check_schema(spark.read.parquet(table_path(tables_dir, "saved_actions")), SAVED_ACTIONS)
 
 
+def read_recent_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The plays that follow the log."""
+    return read_play_log(spark, table_path(tables_dir, "recent_plays"))
+
+
+def read_library_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Saved-track actions of accounts that save whole libraries."""
+    return check_schema(spark.read.parquet(table_path(tables_dir, "library_actions")), SAVED_ACTIONS)
+
+
+def read_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of the raw log that are not loaded yet: line_no, line."""
+    return check_schema(spark.read.parquet(table_path(tables_dir, "raw_log_lines")), LOG_LINES)
+
+
 def read_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return check_schema(spark.read.parquet(table_path(tables_dir, "search_requests")), SEARCH_REQUESTS)
 

@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 
 TABLES = ["play_log", "listener_profiles", "saved_assignments", "accounts", "saved_actions",
-          "search_requests", "embeddings"]
+          "search_requests", "embeddings", "recent_plays", "raw_log_lines"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
@@ -44,6 +44,8 @@ def _normalise(df: pd.DataFrame, digits: int) -> pd.DataFrame:
     out = df.copy()
     for c in out.columns:
         s = out[c]
+        if pd.api.types.infer_dtype(s, skipna=True) == "date":
+            s = pd.to_datetime(s)
         if pd.api.types.is_datetime64_any_dtype(s):
             if getattr(s.dt, "tz", None) is not None:
                 s = s.dt.tz_convert("UTC").dt.tz_localize(None)
