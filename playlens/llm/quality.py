@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlens.llm.textblocks import corpus_table, flatten, mix, row_blocks, span_hashes
+from playlens.llm.textblocks import BLOCK_BYTES, corpus_table, flatten, mix, row_blocks, span_hashes
 
 ROW_BITS = 14
 DIMENSIONS = 48
@@ -31,6 +31,7 @@ WINDOW = 2
 SAMPLE = 20_000
 HIDDEN = 32
 FEATURES = 2 * DIMENSIONS + 3
+POOL_BYTES = BLOCK_BYTES // 8  # every token takes a whole vector while its text is pooled
 
 _KIND = np.full(256, 2, np.uint8)  # 0 white space, 1 letters, digits and all non-ASCII, 2 punctuation
 _KIND[[0x20, *range(0x09, 0x0E)]] = 0
@@ -59,9 +60,9 @@ def _tokens(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return (hashes >> np.uint64(64 - ROW_BITS)).astype(np.int64), np.searchsorted(starts, bounds)
 
 
-def _blocks(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     data, bounds = flatten(texts)
-    for low, high in row_blocks(bounds):
+    for low, high in row_blocks(bounds, size):
         yield _tokens(data[bounds[low]:bounds[high]], bounds[low:high + 1] - bounds[low])
 
 
@@ -89,7 +90,7 @@ def pooled(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
     """One row per text: mean and spread of its word vectors, the shares of tokens that
     repeat the last one or the one before it, and the length on a log scale."""
     parts = []
-    for rows, first in _blocks(texts):
+    for rows, first in _blocks(texts, POOL_BYTES):
         out = np.zeros((len(first) - 1, FEATURES), np.float32)
         counts = np.diff(first)
         full = np.flatnonzero(counts)
