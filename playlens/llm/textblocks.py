@@ -181,7 +181,7 @@ def corpus_table(rows: DataFrame, add: Callable[[pa.RecordBatch, np.ndarray], No
         yield _sums(sums)
 
     table = np.zeros(size, kind)
-    for row in rows.mapInArrow(own, schema).repartition("block").mapInArrow(merge, schema).toLocalIterator():
+    for row in rows.mapInArrow(own, schema).repartition("block").mapInArrow(merge, schema).collect():
         low = row["block"] * TABLE_BLOCK
         table[low:low + TABLE_BLOCK] = np.frombuffer(row["sums"], kind)
     return table
