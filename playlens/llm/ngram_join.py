@@ -6,12 +6,14 @@ its own transpose, taken only where the result can matter:
 - *Size-derived bounds.*  Two sets that reach the threshold share a shingle among
   the few that come first in any fixed order, and their sizes lie close together.
   Only those prefixes form columns.  Shingles are ordered by their corpus
-  frequency, so that passages shared by many documents hardly ever enter one.
+  frequency, so that passages shared by many documents hardly ever enter one, and
+  the place of a shared shingle in that order bounds the overlap.
 - *Blocks.*  A block multiplies one pivot document's row with the rows that share
   a prefix column with it, which costs one pair per row instead of all pairs of a
   column.  What a block links is one component and needs no further comparison
-  within itself.  Further pivots follow until the rows left to compare are few
-  enough to finish completely, so no link between components is missed.
+  within itself.  Further pivots follow until the pairs left to compare are at most
+  four times the rows that the matrix began with.  These are compared one by one, so
+  no link between components is missed.
 
 Equal shingle sets are one class with one row in the matrix, however many copies
 there are.
@@ -159,9 +161,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_col: st
     prints = _prints(texts, size, percent, id_type)
     classes = stored(prints.where("n > 0 and id is not null").groupBy("s1", "s2", "n")
                      .agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"), F.first("prefix").alias("prefix")))
-    postings = classes.select("id", "n", F.explode(F.array_distinct("prefix")).alias("g"))
-    shared = postings.groupBy("g").agg(F.count(F.lit(1)).alias("docs")).where("docs > 1").select("g")
-    columns = stored(postings.join(shared, "g", "left_semi").withColumn("root", F.col("id")))
+    columns = stored(_columns(classes, percent).withColumn("root", F.col("id")))
     roots = _resolve(texts, columns, classes.select("id", "n", "prefix"), size, percent, id_type)
     marked = (classes.select("s1", "s2", "n", "id", "copies").join(roots, "id", "left")
               .where("copies > 1 or root is not null")
@@ -171,16 +171,34 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_col: st
     return joined.select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), root.alias("component_id"))
 
 
+def _columns(classes: DataFrame, percent: int) -> DataFrame:
+    """The matrix columns (g, id, n, reach) in which some two rows may reach the threshold.
+
+    ``reach`` is the largest set that a row can be linked with if g is the first shingle
+    they share, because all that they share then comes from g on.  Of two linked rows the
+    smaller one reaches its own size at least.  Different sets that are too small to reach
+    the threshold have no rows.
+    """
+    postings = (classes.where(F.col("n") * (100 - percent) >= percent)
+                .select("id", "n", F.posexplode(F.array_distinct("prefix")).alias("before", "g"))
+                .select("g", "id", "n", F.expr(f"(n - before) * {100 + percent} div {percent} - n").alias("reach"))
+                .where(F.col("reach") * 100 >= F.col("n") * percent))
+    shared = (postings.groupBy("g").agg(F.count(F.lit(1)).alias("docs"),
+                                        F.min(F.when(F.col("reach") >= F.col("n"), F.col("n"))).alias("least"))
+              .where("docs > 1 and least is not null").select("g", "least"))
+    return postings.join(shared, "g").where("reach >= least").drop("least")
+
+
 def _resolve(texts: DataFrame, columns: DataFrame, prefixes: DataFrame, size: int, percent: int,
              id_type: str) -> DataFrame:
     """(id, root) of the documents that some link joins to a smaller id.
 
-    ``columns`` has the rows (g, id, n, root) of every matrix column with more than
-    one document.
+    ``columns`` has the rows (g, id, n, reach, root) of the matrix columns to compare.
     """
     roots = columns.select("id", "root").limit(0)
-    near = F.least("n", "m") * 100 >= F.greatest("n", "m") * percent
-    turn = 0
+    near = ((F.least("n", "m") * 100 >= F.greatest("n", "m") * percent)
+            & (F.col("n") <= F.col("m_reach")) & (F.col("m") <= F.col("reach")))
+    rows = None
     while True:
         # Rows of a column that one component holds whole need no comparison.
         parts = columns.groupBy("g", "root").agg(F.count(F.lit(1)).alias("k"))
@@ -190,17 +208,21 @@ def _resolve(texts: DataFrame, columns: DataFrame, prefixes: DataFrame, size: in
         if not sums[0]:
             return roots
         columns = columns.join(left.select("g"), "g", "left_semi")
-        last = sums[1] <= 4 * sums[0]
+        rows = rows or sums[0]
+        last = sums[1] <= 4 * rows
         if last:
-            other = columns.select("g", F.col("id").alias("a"), F.col("n").alias("m"), F.col("root").alias("ra"))
+            other = columns.select("g", F.col("id").alias("a"), F.col("n").alias("m"),
+                                   F.col("reach").alias("m_reach"), F.col("root").alias("ra"))
             pairs = columns.join(other, "g").where((F.col("root") < F.col("ra")) & near)
         else:
-            first = F.min(F.struct(F.xxhash64("id", F.lit(turn)).alias("h"), F.col("id").alias("a"),
-                                   F.col("n").alias("m"), F.col("root").alias("ra"))).alias("pivot")
-            pivots = columns.groupBy("g").agg(first).select("g", "pivot.a", "pivot.m", "pivot.ra")
+            # The row with the fewest rarer shingles is the least edited copy, which links most others.
+            first = F.min(F.struct((F.col("n") - F.col("reach")).alias("c"), F.xxhash64("id").alias("h"),
+                                   F.col("id").alias("a"), F.col("n").alias("m"), F.col("reach").alias("m_reach"),
+                                   F.col("root").alias("ra"))).alias("pivot")
+            pivots = columns.groupBy("g").agg(first).select("g", "pivot.a", "pivot.m", "pivot.m_reach", "pivot.ra")
             met = columns.join(pivots, "g")
             pairs = met.where((F.col("root") != F.col("ra")) & near)
-            columns = met.where("id != a").select("g", "id", "n", "root")
+            columns = met.where("id != a").select("g", "id", "n", "reach", "root")
         pairs = pairs.select("a", F.col("id").alias("b"), "ra", F.col("root").alias("rb")).distinct()
         links = _links(_within_bounds(pairs, prefixes, percent), texts, size, percent, id_type).select("ra", "rb")
         joined = components(links).select(F.col("node").alias("root"), F.col("root").alias("top"))
@@ -210,7 +232,6 @@ def _resolve(texts: DataFrame, columns: DataFrame, prefixes: DataFrame, size: in
         if last:
             return roots
         columns = stored(_relabel(columns, joined))
-        turn += 1
 
 
 def _relabel(rows: DataFrame, joined: DataFrame) -> DataFrame:

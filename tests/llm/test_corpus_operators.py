@@ -133,16 +133,41 @@ def test_components_of_chains_and_clusters(spark):
     assert {n: r[0] for n, r in found.items()} == {n: r for n, r in want.items() if n != r}
 
 
-@pytest.mark.parametrize(("size", "percent"), [(3, 90), (5, 80), (2, 20)])
-def test_similar_groups_equal_all_pairs(docs, size, percent):
+def all_pairs_groups(given, size, percent):
+    """(set size, smallest linked id) of every text, from all pairs."""
     sets = {}
-    for i, text in enumerate(texts()):
+    for i, text in enumerate(given):
         words = (text or "").encode().lower().split()
         sets[i] = {tuple(words[k:k + size]) for k in range(max(1, len(words) - size + 1))} if words else set()
     links = [(a, b) for a in sets for b in sets
              if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
     roots = group_roots(links, sets)
-    assert by_id(similar_groups(docs, size, percent)) == {i: (len(sets[i]), roots[i]) for i in sets}
+    return {i: (len(sets[i]), roots[i]) for i in sets}
+
+
+@pytest.mark.parametrize(("size", "percent"), [(3, 90), (5, 80), (2, 20)])
+def test_similar_groups_equal_all_pairs(docs, size, percent):
+    assert by_id(similar_groups(docs, size, percent)) == all_pairs_groups(texts(), size, percent)
+
+
+def edited(rng, words):
+    """A copy with up to six words changed, left out or added."""
+    words = list(words)
+    for _ in range(rng.randint(0, 6)):
+        at = rng.randrange(len(words))
+        words[at:at + rng.randint(0, 1)] = rng.choice([[], [f"new{rng.randrange(50)}"]])
+    return " ".join(words)
+
+
+def test_many_copies_around_the_threshold(spark):
+    rng = random.Random(9)
+    text_session(spark)
+    base = [prose(rng, 120).split() for _ in range(2)]
+    given = [edited(rng, base[i % 8 == 0]) for i in range(240)]
+    want = all_pairs_groups(given, 3, 90)
+    assert len({root for _, root in want.values()}) > 20
+    found = similar_groups(spark.createDataFrame(list(enumerate(given)), "doc_id long, text string"), 3, 90)
+    assert by_id(found) == want
 
 
 def test_similar_documents_leave_one(docs, nothing):
