@@ -1,7 +1,7 @@
 """Licence of every file of a tree: its own notice, else that of the nearest directory.
 
 Every line and every paragraph of a file is compared with the licence templates by
-the cosine of their TF-IDF vectors; word frequencies cover all files.  A file whose
+the cosine of their TF-IDF vectors; word frequencies cover all words of all files.  A file whose
 text carries no notice inherits from the licence file in the nearest directory above
 it, found by joining the file's directories with those that hold a licence file.
 """
@@ -11,16 +11,20 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlens.llm.textblocks import corpus_table, stored
+from playlens.llm.textblocks import stored
 
 THRESHOLD = 0.6
+#: Words in at least one of so many files are weighed in the tasks; their number does not grow with the corpus.
+COMMON = 100
+#: A task passes its word counts on when it holds this many.
+HELD_WORDS = 400_000
 LICENSE_FILES = r"(?i)^(licen[sc]e|copying|notice)(\.[a-z]+)?$"
 
 #: Standard notices and opening clauses, by SPDX identifier.
@@ -42,64 +46,122 @@ TEMPLATES = {
 _WORD = re.compile(r"[^\W_]+")
 _PARAGRAPH = re.compile(r"\n\s*\n")
 
+Part = tuple[str, float, float, list[tuple[str, int]]]  # licence, product, square of the known weights, other words
+
 
 def _words(text: str) -> list[str]:
     return _WORD.findall(text.lower())
 
 
 class Matcher:
-    """TF-IDF vectors of the templates, given in how many of ``files`` each of their words occurs."""
+    """TF-IDF vectors of the templates, given in how many of ``files`` words occur.
+
+    ``seen`` holds all words of the templates and all that occur in at least one of
+    ``COMMON`` files.  The weight of any other word is left open; it is at least ``least``.
+    """
 
     def __init__(self, templates: dict[str, list[str]], files: int, seen: dict[str, int]):
-        self.rare = math.log(files + 1) + 1
-        self.idf = {word: math.log((files + 1) / (n + 1)) + 1 for word, n in seen.items()}
-        self.vectors = []
-        self.core: set[str] = set()
-        for name in sorted(templates):
-            for text in templates[name]:
-                weights = self.weigh(Counter(_words(text)))
-                norm = math.sqrt(sum(w * w for w in weights.values()))
-                self.vectors.append((name, {word: w / norm for word, w in weights.items()}))
-                # A text that shares only the lightest words cannot reach the threshold.
-                light = 0.0
-                for word, w in sorted(self.vectors[-1][1].items(), key=lambda item: (item[1], item[0])):
-                    light += w * w
-                    if light >= THRESHOLD ** 2:
-                        self.core.add(word)
-
-    def weigh(self, counts: Counter) -> dict[str, float]:
-        return {word: n * self.idf.get(word, self.rare) for word, n in counts.items()}
-
-    def best(self, text: str) -> tuple[str | None, float]:
-        """The licence nearest to any line or paragraph, from the threshold on; ties go to the first by name."""
+        self.idf = {word: _idf(files, n) for word, n in seen.items()}
+        self.least = _idf(files, files / COMMON)
+        texts = [(name, Counter(_words(text))) for name in sorted(templates) for text in templates[name]]
+        self.names = [name for name, _ in texts]
+        self.places = {word: i for i, word in enumerate(sorted({word for _, counts in texts for word in counts}))}
+        self.weights = np.zeros((len(self.places), len(texts)))
+        for k, (_, counts) in enumerate(texts):
+            for word, n in counts.items():
+                self.weights[self.places[word], k] = n * self.idf[word]
+        self.weights /= np.sqrt((self.weights ** 2).sum(axis=0))
+        self.squares = self.weights ** 2
+
+    def reaches(self, words: Iterable[str]) -> bool:
+        """Whether a text of these distinct words can reach the threshold at all: its cosine
+        is at most the length of the template's vector over the shared words."""
+        shared = [self.places[word] for word in words if word in self.places]
+        return bool(shared) and self.squares[shared].sum(axis=0).max() >= THRESHOLD ** 2 - 1e-9
+
+    def compare(self, counts: Counter) -> tuple[float, Part] | None:
+        """The nearest template with the highest cosine possible, or None below the threshold."""
+        shared = [word for word in counts if word in self.places]
+        dots = np.array([counts[word] * self.idf[word] for word in shared]) @ self.weights[[self.places[w] for w in shared]]
+        best = int(np.argmax(dots >= dots.max() - 1e-9))
+        square = sum((n * self.idf[word]) ** 2 for word, n in counts.items() if word in self.idf)
+        rest = [(word, n) for word, n in counts.items() if word not in self.idf]
+        highest = dots[best] / math.sqrt(square + sum((n * self.least) ** 2 for _, n in rest))
+        return (highest, (self.names[best], float(dots[best]), square, rest)) if highest >= THRESHOLD - 1e-9 else None
+
+    def parts(self, text: str) -> list[Part]:
+        """The lines and paragraphs that may be the nearest to a template."""
         lowered = text.lower()
-        found: tuple[str | None, float] = (None, 0.0)
-        if not any(word in lowered for word in self.core):
-            return found
-        lines = lowered.split("\n")
-        for part in lines + [p for p in _PARAGRAPH.split(lowered) if "\n" in p]:
-            if any(word in part for word in self.core):
-                weights = self.weigh(Counter(_words(part)))
-                norm = math.sqrt(sum(w * w for w in weights.values())) or 1.0
-                for name, vector in self.vectors:
-                    score = sum(w * weights.get(word, 0.0) for word, w in vector.items()) / norm
-                    if score >= THRESHOLD and score > found[1] + 1e-9:
-                        found = name, score
-        return found
-
-
-def _matcher(texts: DataFrame, templates: dict[str, list[str]]) -> Matcher:
-    vocabulary = sorted({word for texts_ in templates.values() for text in texts_ for word in _words(text)})
-    places = {word: i for i, word in enumerate(vocabulary)}
-
-    def add(batch: pa.RecordBatch, total: np.ndarray) -> None:
-        for text in batch.column(1):
-            total[-1] += 1
-            for word in places.keys() & set(_words(text.as_py() or "")):
-                total[places[word]] += 1
-
-    seen = corpus_table(texts, add, len(vocabulary) + 1)
-    return Matcher(templates, int(seen[-1]), dict(zip(vocabulary, seen.tolist())))
+        if not self.reaches(set(_WORD.findall(lowered))):
+            return []
+        found = []
+        for part in {*lowered.split("\n"), *_PARAGRAPH.split(lowered)}:
+            counts = Counter(_WORD.findall(part))
+            if self.reaches(counts):
+                found.append(self.compare(counts))
+        found = [pair for pair in found if pair]
+        sure = max((highest for highest, part in found if not part[3]), default=0.0)
+        return [part for highest, part in found if highest >= sure - 1e-9]
+
+
+def _idf(files: float, n: float) -> float:
+    return math.log((files + 1) / (n + 1)) + 1
+
+
+def _frequencies(texts: DataFrame) -> DataFrame:
+    """(word, n): in how many texts each word occurs; the empty word counts the texts."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: Counter = Counter()
+        for batch in batches:
+            for text in batch.column(1):
+                seen.update({"", *_words(text.as_py() or "")})
+                if len(seen) > HELD_WORDS:
+                    yield _counted(seen)
+                    seen.clear()
+        yield _counted(seen)
+
+    return stored(texts.mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")))
+
+
+def _counted(seen: Counter) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(list(seen), pa.string()), pa.array(list(seen.values()), pa.int64())],
+                                      names=["word", "n"])
+
+
+def _own_licenses(texts: DataFrame, templates: dict[str, list[str]]) -> DataFrame:
+    """(path, license, score) of every text by its own notice.
+
+    Each task compares its texts as far as the templates' words and the common ones
+    tell.  The rare words of the parts that remain get their weights by a join.
+    """
+    frequencies = _frequencies(texts)
+    files = sum(row["n"] for row in frequencies.where("word = ''").collect())
+    vocabulary = sorted({word for given in templates.values() for text in given for word in _words(text)})
+    wanted = texts.sparkSession.createDataFrame([(word,) for word in vocabulary], "word string")
+    known = frequencies.where(F.col("n") * COMMON >= files).union(frequencies.join(F.broadcast(wanted), "word"))
+    seen = dict.fromkeys(vocabulary, 0) | {row["word"]: row["n"] for row in known.collect()}
+    matcher = Matcher(templates, files, seen)
+    kind = pa.list_(pa.struct([("license", pa.string()), ("dot", pa.float64()), ("square", pa.float64()),
+                               ("rest", pa.list_(pa.struct([("word", pa.string()), ("times", pa.int64())])))]))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = pa.array([matcher.parts(text.as_py() or "") for text in batch.column(1)], kind)
+            yield pa.RecordBatch.from_arrays([batch.column(0), parts, batch.column(2)], names=["path", "parts", "row"])
+
+    rows = stored(texts.withColumn("row", F.monotonically_increasing_id()).mapInArrow(
+        run, "path string, parts array<struct<license string, dot double, square double, "
+             "rest array<struct<word string, times long>>>>, row long"))
+    parts = rows.select("row", F.posexplode("parts").alias("part", "found")).select("row", "part", "found.*")
+    weight = F.col("times") * (F.log((F.lit(files) + 1) / (F.col("n") + 1)) + 1)
+    weighed = (parts.select("row", "part", "license", "dot", "square", F.inline("rest")).join(frequencies, "word")
+               .groupBy("row", "part", "license", "dot", "square").agg(F.sum(weight * weight).alias("more")))
+    scored = (parts.where(F.size("rest") == 0).select("row", "license", (F.col("dot") / F.sqrt("square")).alias("score"))
+              .union(weighed.select("row", "license", F.col("dot") / F.sqrt(F.col("square") + F.col("more")))))
+    best = (scored.where(F.col("score") >= THRESHOLD).groupBy("row")
+            .agg(F.min(F.struct((-F.round("score", 9)).alias("order"), "license", "score")).alias("best")))
+    return stored(rows.join(best, "row", "left").select("path", "best.license", "best.score"))
 
 
 def scan_licenses(files: DataFrame, path_col: str = "path", text_col: str = "text",
@@ -113,16 +175,7 @@ def scan_licenses(files: DataFrame, path_col: str = "path", text_col: str = "tex
     path inherits nothing.  Other columns of ``files`` are ignored, whatever their names.
     """
     texts = files.select(F.col(path_col).cast("string").alias("path"), F.col(text_col).cast("string").alias("text"))
-    matcher = _matcher(texts, templates or TEMPLATES)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [matcher.best(text.as_py() or "") for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([f[0] for f in found], pa.string()),
-                 pa.array([f[1] for f in found], pa.float64())], names=["path", "license", "score"])
-
-    own = stored(texts.mapInArrow(run, "path string, license string, score double"))
+    own = _own_licenses(texts, templates or TEMPLATES)
     parts = F.split("path", "/")
     folder = F.array_join(F.slice(parts, 1, F.size(parts) - 1), "/")
     given = (own.where(F.col("license").isNotNull() & F.element_at(parts, -1).rlike(LICENSE_FILES))

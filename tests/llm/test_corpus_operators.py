@@ -3,8 +3,10 @@
 import base64
 import gzip
 import hashlib
+import math
 import os
 import random
+import re
 from urllib.parse import quote
 
 import pytest
@@ -203,6 +205,25 @@ def test_licences_are_inherited_from_the_nearest_folder(spark):
                           ("z/four.txt", None, None, None), ("", None, None, None)], key=str)
 
 
+def test_notices_among_other_words_get_the_exact_cosine(spark):
+    notice = "Released under the MIT License"
+    filler = [f"some common words here w{i}" for i in range(400)]
+    given = [*filler, notice + " some common", notice + " w7 here", "x\n" + notice + " w8 w9 unheard words\ny"]
+    sets = [set(re.findall(r"\w+", text.lower())) for text in given]
+
+    def weigh(text):
+        return {w: math.log((len(given) + 1) / (sum(w in s for s in sets) + 1)) + 1 for w in text.lower().split()}
+
+    def cosine(a, b):
+        return sum(a[w] * b.get(w, 0) for w in a) / math.hypot(*a.values()) / math.hypot(*b.values())
+
+    table = spark.createDataFrame([(str(i), text) for i, text in enumerate(given)], "path string, text string")
+    found = by_id(scan_licenses(table, templates={"MIT": [notice]}))
+    want = {str(i): cosine(weigh(notice), weigh(given[i].split("\n")[i == 402])) for i in (400, 401, 402)}
+    assert want["400"] > 0.9 and {i for i, row in found.items() if row[0]} == {i for i, score in want.items() if score >= 0.6}
+    assert all(found[i][1] == pytest.approx(score) for i, score in want.items() if score >= 0.6)
+
+
 def test_repeats_equal_a_set_of_all_windows(docs, nothing):
     seen, want = set(), {}
     for i, text in enumerate(texts()):
