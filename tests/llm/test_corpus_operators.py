@@ -16,7 +16,7 @@ from playlens.llm.components import components
 from playlens.llm.decontamination import drop_leaks, find_leaks
 from playlens.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from playlens.llm.language_id import identify_languages, language_profiles
-from playlens.llm.license_scan import scan_licenses
+from playlens.llm.license_scan import full_texts, scan_licenses
 from playlens.llm.ngram_join import drop_similar, similar_groups
 from playlens.llm.quality import fit_quality, keep_good, score_quality
 from playlens.llm.secret_scan import find_secrets
@@ -224,6 +224,22 @@ def test_notices_among_other_words_get_the_exact_cosine(spark):
     assert all(found[i][1] == pytest.approx(score) for i, score in want.items() if score >= 0.6)
 
 
+def test_neighbouring_licences_are_told_apart(spark):
+    whole = full_texts()
+    header = ("# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General "
+              "Public License as published by\n# the Free Software Foundation, either version {} of the License, or\n"
+              "# (at your option) any later version.\n#\nimport os\n")
+    code = "\n".join(f"value{i} = call{i}(other{i})" for i in range(300))
+    given = [(name, f"Copyright 2020 Some One\n\n{text}") for name, text in whole.items()]
+    given += [("GPL-2.0", "GNU General Public License, version 2"), ("GPL-1.0-or-later", "GNU GENERAL PUBLIC LICENSE"),
+              ("ISC", "Released under the ISC License"), ("GPL-3.0", header.format(3) + code), ("GPL-2.0", header.format(2) + code),
+              ("BSD-2-Clause", "/* " + whole["BSD-2-Clause"] + " */\n" + code), ("BSD-3-Clause", whole["BSD-3-Clause"] + code),
+              (None, code), (None, "The work of the house is in the hands of the people and the law of the land.")]
+    table = spark.createDataFrame([(str(i), text) for i, (_, text) in enumerate(given)], "path string, text string")
+    found = by_id(scan_licenses(table))
+    assert [found[str(i)][0] for i in range(len(given))] == [name for name, _ in given]
+
+
 def test_repeats_equal_a_set_of_all_windows(docs, nothing):
     seen, want = set(), {}
     for i, text in enumerate(texts()):
