@@ -11,12 +11,12 @@ original text that it came from, and findings are reported there.
 from __future__ import annotations
 
 import base64
-import binascii
 import bz2
 import hashlib
 import lzma
 import re
 import zlib
+from bisect import bisect_right
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -28,12 +28,19 @@ KINDS = ("assign", "access", "hex")
 _ASSIGN = re.compile(r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
-#: A compressed layer that unpacks to more than this is counted as unread instead of filling the memory.
+#: A compressed layer that unpacks to more than this is scanned up to there and counted as unread.
 UNPACKED_BYTES = 64 << 20
 
 _PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _ESCAPES = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+|(?:\\x[0-9A-Fa-f]{2})+")
-_BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+#: A line break within wrapped base64, also written as an escape.
+_BREAK = re.compile(r"(?:\r?\n|(?:\\r)?\\n)[ \t]*")
+_BASE64 = re.compile(rf"[A-Za-z0-9+/_-]{{16,}}(?:{_BREAK.pattern}[A-Za-z0-9+/_-]+)*={{0,2}}")
+#: Base64 is judged in blocks of so many characters.
+BLOCK = 256
+
+#: Bytes that continue a UTF-8 character.
+_INNER = bytes(range(0x80, 0xC0))
 
 Span = tuple[int, int, int]  # start, number of the kind, end
 
@@ -97,50 +104,110 @@ def _escapes(run: str) -> tuple[str, np.ndarray, np.ndarray]:
     return text, np.minimum(places[:-1] * 3, len(run) - 6), np.maximum(places[1:] * 3, 6)
 
 
-def _unpack(data: bytes) -> bytes | None:
-    """Decompressed data, the data itself if it is not compressed, or None if it is broken."""
-    try:
-        if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and len(data) > 1 and (data[0] << 8 | data[1]) % 31 == 0:
-            tool = zlib.decompressobj(47)
-        elif data[:3] == b"BZh":
-            tool = bz2.BZ2Decompressor()
-        elif data[:6] == b"\xfd7zXZ\x00":
-            tool = lzma.LZMADecompressor(memlimit=UNPACKED_BYTES * 2)
+def _tool(data: bytes) -> zlib._Decompress | bz2.BZ2Decompressor | lzma.LZMADecompressor | None:
+    """What unpacks data that starts like this, if it is compressed."""
+    if data[:3] == b"\x1f\x8b\x08" or data[:1] == b"\x78" and len(data) > 1 and (data[0] << 8 | data[1]) % 31 == 0:
+        return zlib.decompressobj(47)
+    if data[:3] == b"BZh" and data[4:10] in (b"1AY&SY", b"\x17rE8P\x90"):
+        return bz2.BZ2Decompressor()
+    if data[:6] == b"\xfd7zXZ\x00":
+        return lzma.LZMADecompressor(memlimit=UNPACKED_BYTES * 2)
+    return None
+
+
+def _unpack(data: bytes) -> tuple[bytes, int, bool]:
+    """What all members of a compressed stream hold, the bytes they take, and whether they were read to the end."""
+    out, size, done = [], 0, 0
+    while (tool := _tool(data[done:done + 16])) is not None and (done == 0 or data[done:done + 1] != b"\x78"):
+        at = done
+        while not tool.eof:
+            held = getattr(tool, "unconsumed_tail", b"")
+            more = held or (data[at:at + 4096] if getattr(tool, "needs_input", True) else b"")
+            at += 0 if held else len(more)
+            try:
+                new = tool.decompress(more, UNPACKED_BYTES - size)
+            except (zlib.error, OSError, EOFError, lzma.LZMAError):
+                return b"".join(out), len(data), False
+            out.append(new)
+            size += len(new)
+            if size >= UNPACKED_BYTES or not (new or more or tool.eof):
+                return b"".join(out), len(data), False
+        done = at - len(tool.unused_data)
+    return b"".join(out), done, True
+
+
+def _decoded(body: str) -> bytes:
+    body = body[:-1] if len(body) % 4 == 1 else body
+    return base64.b64decode(body + "=" * (-len(body) % 4))
+
+
+def _readable(data: bytes) -> bool:
+    return bool(data) and all(c.isprintable() or c in "\t\r\n" for c in data.decode("utf-8", "replace").replace("\ufffd", "\0"))
+
+
+def _text_end(body: str, start: int, cuts: list[int]) -> int:
+    """How far base64 from ``start`` on holds text; other characters may follow after a cut."""
+    end = start
+    while end < len(body):
+        stop = min(end + BLOCK, len(body))
+        # A character may be split between blocks.
+        if not _readable(_decoded(body[end:stop]).lstrip(_INNER)[:-3 if stop < len(body) else None]):
+            inner = cuts[bisect_right(cuts, end):bisect_right(cuts, stop)]
+            return next((cut for cut in reversed(inner) if _readable(_decoded(body[end:cut]).lstrip(_INNER))), end)
+        end = stop
+    return end
+
+
+def _base64(run: str, unread: set[bytes]) -> tuple[str, np.ndarray, np.ndarray] | None:
+    """Decode base64, joined across line breaks; it may start anew after a slash or a line break."""
+    lines, done = [], 0
+    for gap in _BREAK.finditer(run):
+        lines.append((done, gap.start()))
+        done = gap.end()
+    lines.append((done, len(run.rstrip("="))))
+    given = "".join(run[a:b] for a, b in lines)
+    places = np.concatenate([np.arange(a, b) for a, b in lines])
+    body = given.replace("-", "+").replace("_", "/")
+    cuts = sorted({0, len(body), *np.cumsum([b - a for a, b in lines]).tolist(),
+                   *(k for m in re.finditer("/", given) for k in m.span())})
+    pieces, lows, highs, done, taken = [], [], [], 0, 0
+    for start in cuts:
+        if start < taken or len(body) - start < 16:
+            continue
+        text, end = None, start
+        if _tool(_decoded(body[start:start + 24])) is not None:
+            data = _decoded(body[start:])
+            out, size, whole = _unpack(data)
+            if not whole and (out or data[:1] != b"\x78"):
+                unread.add(hashlib.sha256(data).digest())
+            if out:
+                text, end = out.decode("utf-8", "replace"), min(len(body), -(-size * 4 // 3))
+        if text is None:
+            end = _text_end(body, start, cuts)
+            if end - start < 16:
+                continue
+        low = int(places[start])
+        high = len(run) if end == len(body) else int(places[end - 1]) + 1
+        if text is None:
+            text, at = _placed(_decoded(body[start:end]), "utf-8")
+            first = places[np.minimum(start + at[:-1] * 4 // 3, end - 1)]
+            last = places[np.minimum(start - (-at[1:] * 4 // 3), end) - 1] + 1
         else:
-            return data
-        out = tool.decompress(data, UNPACKED_BYTES)
-    except (zlib.error, OSError, EOFError, lzma.LZMAError):
-        return None if data[:1] != b"\x78" else data
-    if len(out) >= UNPACKED_BYTES:
-        raise OverflowError
-    return out
-
-
-def _base64(run: str, unread: list[int]) -> tuple[str, np.ndarray, np.ndarray] | None:
-    body = run.rstrip("=")
-    if len(body) % 4 == 1:
-        return None
-    try:
-        data = base64.b64decode(body.replace("-", "+").replace("_", "/") + "=" * (-len(body) % 4), validate=True)
-        out = _unpack(data)
-        text = out.decode("utf-8") if out else ""
-    except (binascii.Error, UnicodeDecodeError):
-        return None
-    except OverflowError:
-        unread.append(len(run))
-        return None
-    if not text or not all(c.isprintable() or c in "\t\r\n" for c in text):
+            first, last = np.full(len(text), low), np.full(len(text), high)
+        pieces += [run[done:low], text]
+        lows += [np.arange(done, low), first]
+        highs += [np.arange(done, low) + 1, last]
+        done, taken = high, end
+    if not pieces:
         return None
-    if out is not data:
-        return text, np.zeros(len(text), np.int64), np.full(len(text), len(run))
-    _, places = _placed(data, "utf-8")
-    return text, places[:-1] * 4 // 3, np.minimum(-(-places[1:] * 4 // 3), len(run))
+    rest = np.arange(done, len(run))
+    return "".join([*pieces, run[done:]]), np.concatenate([*lows, rest]), np.concatenate([*highs, rest + 1])
 
 
 def scan_layers(text: str) -> tuple[list[Span], int]:
     """Credentials found under encodings, at their place in ``text``, and the number of
-    compressed parts left unread."""
-    unread: list[int] = []
+    compressed parts not read to their end."""
+    unread: set[bytes] = set()
     steps = ((_PERCENT, _percent), (_ESCAPES, _escapes), (_BASE64, lambda run: _base64(run, unread)))
     if "%" not in text and "\\" not in text and not _BASE64.search(text):
         return [], 0
@@ -173,7 +240,8 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     The counts and ``base_spans`` cover credentials in the text as it stands; ``spans``
     adds those found under encodings.  A span is ``kind:start:end`` in code points, end
     exclusive; spans are ordered by start, then kind, and joined by commas.
-    ``n_unread`` counts compressed parts too large to unpack.  Null and empty texts
+    ``n_unread`` counts compressed parts that are broken, cut off or too large to unpack
+    to their end; what was unpacked of them is scanned.  Null and empty texts
     have no spans.  Other columns of ``docs`` are ignored, whatever their names.
     """
 

@@ -85,6 +85,24 @@ def test_secrets_under_nested_encodings(spark, nothing):
     assert find_secrets(nothing).count() == 0
 
 
+def test_secrets_in_wrapped_cut_and_joined_base64(spark):
+    secret = "password = made-up-value-1"  # made up for the test, as are the texts around it
+    noise = random.Random(3).randbytes(1500).hex(" ")
+    packed = gzip.compress(f"{noise} {secret}".encode())
+    wrapped = base64.encodebytes(packed).decode().strip()
+    plain = base64.b64encode(f"{secret} and more text".encode()).decode()
+    members = base64.b64encode(gzip.compress(b"first member") + gzip.compress(secret.encode())).decode()
+    cut = base64.b64encode(gzip.compress(f"{secret} {noise}".encode())[:-400]).decode()
+    lines = base64.encodebytes(f"{'some words ' * 20}{secret}; {'more words ' * 9}".encode()).decode()
+    rows = [wrapped, wrapped.replace("\n", "\\n"), f"http://a.example/some/path/{plain}/next/page", members, cut, lines,
+            f"{plain}\nHello world"]
+    found = by_id(find_secrets(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")))
+    assert {i for i, row in found.items() if "assign" in row[4]} == set(range(len(rows)))
+    assert [found[i][5] for i in range(len(rows))] == [0, 0, 0, 0, 1, 0, 0]
+    assert found[0][4] == f"assign:0:{len(wrapped)}"
+    assert found[2][4] == f"assign:27:{27 + -(-len(secret) * 4 // 3)}"
+
+
 def test_leaks_with_edits(spark, docs, nothing):
     item = texts()[9][:240]
     edited = item[:50] + "zz" + item[52:120] + item[123:]
