@@ -28,7 +28,7 @@ KINDS = ("assign", "access", "hex")
 _ASSIGN = re.compile(r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
-#: A compressed layer that unpacks to more than this is scanned up to there and counted as unread.
+#: A compressed layer that unpacks to more than this is counted as unread instead of filling the memory.
 UNPACKED_BYTES = 64 << 20
 
 _PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
@@ -39,8 +39,8 @@ _BASE64 = re.compile(rf"[A-Za-z0-9+/_-]{{16,}}(?:{_BREAK.pattern}[A-Za-z0-9+/_-]
 #: Base64 is judged in blocks of so many characters.
 BLOCK = 256
 
-#: Bytes that continue a UTF-8 character.
-_INNER = bytes(range(0x80, 0xC0))
+#: Bytes that are no UTF-8, as Python keeps them.
+_INVALID = re.compile(r"[\udc80-\udcff]")
 
 Span = tuple[int, int, int]  # start, number of the kind, end
 
@@ -84,10 +84,15 @@ class Layer:
 
 def _placed(data: bytes, encoding: str) -> tuple[str, np.ndarray]:
     """Decoded text and the number of bytes before each of its characters, and at its end."""
-    text = data.decode(encoding, "replace")
-    if len(text) == len(data):
+    if encoding == "utf-8":  # every invalid byte gives one character
+        text = data.decode(encoding, "surrogateescape")
+        sizes = [len(c.encode(encoding, "surrogateescape")) for c in text] if len(text) < len(data) else None
+        text = _INVALID.sub("�", text)
+    else:
+        text = data.decode(encoding, "replace")
+        sizes = [len(c.encode(encoding, "replace")) if c != "�" else 1 for c in text]
+    if sizes is None:
         return text, np.arange(len(data) + 1)
-    sizes = [len(c.encode(encoding, "replace")) if c != "�" else 1 for c in text]
     return text, np.minimum(np.concatenate([[0], np.cumsum(sizes)]), len(data)).astype(np.int64)
 
 
@@ -116,7 +121,10 @@ def _tool(data: bytes) -> zlib._Decompress | bz2.BZ2Decompressor | lzma.LZMADeco
 
 
 def _unpack(data: bytes) -> tuple[bytes, int, bool]:
-    """What all members of a compressed stream hold, the bytes they take, and whether they were read to the end."""
+    """What all members of a compressed stream hold, the bytes they take, and whether they were read to the end.
+
+    Of a broken stream this is what precedes the break, of one too large it is nothing.
+    """
     out, size, done = [], 0, 0
     while (tool := _tool(data[done:done + 16])) is not None and (done == 0 or data[done:done + 1] != b"\x78"):
         at = done
@@ -127,11 +135,13 @@ def _unpack(data: bytes) -> tuple[bytes, int, bool]:
             try:
                 new = tool.decompress(more, UNPACKED_BYTES - size)
             except (zlib.error, OSError, EOFError, lzma.LZMAError):
-                return b"".join(out), len(data), False
+                return b"".join(out), len(data) if size else 0, False
             out.append(new)
             size += len(new)
-            if size >= UNPACKED_BYTES or not (new or more or tool.eof):
-                return b"".join(out), len(data), False
+            if size >= UNPACKED_BYTES:
+                return b"", len(data), False
+            if not (new or more or tool.eof):
+                return b"".join(out), len(data) if size else 0, False
         done = at - len(tool.unused_data)
     return b"".join(out), done, True
 
@@ -141,21 +151,47 @@ def _decoded(body: str) -> bytes:
     return base64.b64decode(body + "=" * (-len(body) % 4))
 
 
-def _readable(data: bytes) -> bool:
-    return bool(data) and all(c.isprintable() or c in "\t\r\n" for c in data.decode("utf-8", "replace").replace("\ufffd", "\0"))
-
-
-def _text_end(body: str, start: int, cuts: list[int]) -> int:
-    """How far base64 from ``start`` on holds text; other characters may follow after a cut."""
-    end = start
-    while end < len(body):
-        stop = min(end + BLOCK, len(body))
-        # A character may be split between blocks.
-        if not _readable(_decoded(body[end:stop]).lstrip(_INNER)[:-3 if stop < len(body) else None]):
-            inner = cuts[bisect_right(cuts, end):bisect_right(cuts, stop)]
-            return next((cut for cut in reversed(inner) if _readable(_decoded(body[end:cut]).lstrip(_INNER))), end)
-        end = stop
-    return end
+class _Judge:
+    """Tells text from other data in base64 that may start at any character."""
+
+    def __init__(self, body: str, cuts: list[int]):
+        self.body, self.cuts = body, cuts
+        self.sums: dict[int, np.ndarray] = {}
+
+    def share(self, start: int, low: int, high: int) -> tuple[int, int]:
+        """Of the characters ``low`` to ``high``, decoded from ``start`` on, the number of
+        control characters and invalid bytes, and that of all bytes."""
+        phase = start % 4
+        if phase not in self.sums:
+            text = _decoded(self.body[phase:]).decode("utf-8", "surrogateescape")
+            codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+            invalid = (codes >= 0xDC80) & (codes <= 0xDCFF)
+            strange = invalid | (codes < 0x20) & ((codes < 9) | (codes > 13)) | (codes >= 0x7F) & (codes < 0xA0)
+            sizes = np.where(invalid, 1, 1 + (codes >= 0x80) + (codes >= 0x800) + (codes >= 0x10000))
+            self.sums[phase] = np.concatenate([[0], np.cumsum(np.repeat(strange, sizes))])
+        sums = self.sums[phase]
+        a, b = (min((k - phase) * 3 // 4, len(sums) - 1) for k in (low, high))
+        return int(sums[b] - sums[a]), b - a
+
+    def readable(self, start: int, low: int, high: int) -> bool:
+        """Whether this is text, perhaps with a few strange characters; half of any other data is strange."""
+        strange, size = self.share(start, low, high)
+        return size > 0 and strange <= max(1, size // 8)
+
+    def text_end(self, start: int) -> int:
+        """How far there is text from ``start`` on; other characters may follow after a cut."""
+        end = start
+        while end < len(self.body):
+            stop = min(end + BLOCK, len(self.body))
+            if self.share(start, end, stop)[0]:
+                inner = self.cuts[bisect_right(self.cuts, end):bisect_right(self.cuts, stop)][::-1]
+                for cut in inner:
+                    if not self.share(start, end, cut)[0] and not self.readable(start, cut, stop):
+                        return cut
+                if not self.readable(start, end, stop):
+                    return next((cut for cut in inner if self.readable(start, end, cut)), end)
+            end = stop
+        return end
 
 
 def _base64(run: str, unread: set[bytes]) -> tuple[str, np.ndarray, np.ndarray] | None:
@@ -170,22 +206,30 @@ def _base64(run: str, unread: set[bytes]) -> tuple[str, np.ndarray, np.ndarray]
     body = given.replace("-", "+").replace("_", "/")
     cuts = sorted({0, len(body), *np.cumsum([b - a for a, b in lines]).tolist(),
                    *(k for m in re.finditer("/", given) for k in m.span())})
+    judge = _Judge(body, cuts)
     pieces, lows, highs, done, taken = [], [], [], 0, 0
-    for start in cuts:
+    ahead, coming = len(body), iter([*cuts, len(body)])
+    cut = next(coming)
+    while min(cut, ahead) < len(body):
+        start = min(cut, ahead)
+        # After a stretch that is no text, the same base64 may go on with text.
+        ahead = start + BLOCK if start == ahead else ahead
+        cut = next(coming) if start == cut else cut
         if start < taken or len(body) - start < 16:
             continue
         text, end = None, start
         if _tool(_decoded(body[start:start + 24])) is not None:
             data = _decoded(body[start:])
             out, size, whole = _unpack(data)
-            if not whole and (out or data[:1] != b"\x78"):
+            if not whole and (size or data[:1] != b"\x78"):
                 unread.add(hashlib.sha256(data).digest())
             if out:
                 text, end = out.decode("utf-8", "replace"), min(len(body), -(-size * 4 // 3))
         if text is None:
-            end = _text_end(body, start, cuts)
+            end = judge.text_end(start)
             if end - start < 16:
                 continue
+            ahead = end + BLOCK - (end - start) % 4
         low = int(places[start])
         high = len(run) if end == len(body) else int(places[end - 1]) + 1
         if text is None:
@@ -240,8 +284,8 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     The counts and ``base_spans`` cover credentials in the text as it stands; ``spans``
     adds those found under encodings.  A span is ``kind:start:end`` in code points, end
     exclusive; spans are ordered by start, then kind, and joined by commas.
-    ``n_unread`` counts compressed parts that are broken, cut off or too large to unpack
-    to their end; what was unpacked of them is scanned.  Null and empty texts
+    ``n_unread`` counts compressed parts that are too large to unpack, broken or cut off;
+    the last two are scanned up to the break.  Null and empty texts
     have no spans.  Other columns of ``docs`` are ignored, whatever their names.
     """
 

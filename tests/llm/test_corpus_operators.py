@@ -103,6 +103,18 @@ def test_secrets_in_wrapped_cut_and_joined_base64(spark):
     assert found[2][4] == f"assign:27:{27 + -(-len(secret) * 4 // 3)}"
 
 
+def test_secrets_beside_unusual_characters(spark):
+    secret = b"password = made-up-value-1"  # made up for the test, as are the damaged texts around it
+    odd = ["a\u00a0b\u3000c ".encode(), "\ufeff".encode(), "\U0001f469\u200d\U0001f4bb ".encode(), b"page\f", b"caf\xe9 au lait ",
+           b"some text " * 40 + bytes(range(128, 256)) * 8 + b" more text " * 60]
+    rows = [base64.b64encode(text + secret).decode() for text in odd]
+    rows += [base64.b64encode(gzip.compress(text + secret)).decode() for text in odd]
+    found = by_id(find_secrets(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")))
+    for i, text in enumerate(odd):
+        assert found[i][4] == f"assign:{len(text) * 4 // 3}:{-(-(len(text) + len(secret)) * 4 // 3)}"
+        assert found[i + len(odd)][4] == f"assign:0:{len(rows[i + len(odd)])}"
+
+
 def test_leaks_with_edits(spark, docs, nothing):
     item = texts()[9][:240]
     edited = item[:50] + "zz" + item[52:120] + item[123:]
