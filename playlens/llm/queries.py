@@ -14,8 +14,10 @@ from playlens.llm.ngram_join import similar_groups
 from playlens.llm.quality import fit_quality, score_quality
 from playlens.llm.secret_scan import find_secrets
 from playlens.llm.sentencepiece_codec import encode_documents, read_model
+from playlens.llm.sharding import assign_shards
 from playlens.llm.suffix_dedup import remove_repeats
 from playlens.llm.textblocks import read_table
+from playlens.llm.token_alignment import align_tokens
 from playlens.llm.url_filter import judge_urls
 
 #: The site list: kind, rule, action.
@@ -35,6 +37,11 @@ def tokenizer_model() -> bytes:
     return read_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
 
 
+def byte_level_tokenizer() -> bytes:
+    """The byte-level tokenizer in the folder that ``TOKENIZER_DIR`` names."""
+    return read_model(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
 def held_out(id_col: str = "doc_id") -> Column:
     """Whether a document belongs to the third that no model learns from."""
     return F.coalesce(F.crc32(F.col(id_col).cast("string")) % 3 == 1, F.lit(False))
@@ -90,3 +97,15 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def identical_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which document of each group of identical texts stays."""
     return exact_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def token_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the byte-level tokens of every document line up with its SentencePiece tokens."""
+    return align_tokens(read_table(spark, tables_dir, "documents"), byte_level_tokenizer(), tokenizer_model())
+
+
+def even_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forty shards of all documents that hold nearly the same number of bytes."""
+    found = assign_shards(read_table(spark, tables_dir, "documents"), shards=40)
+    return found.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                        F.lit(None).cast("int").alias("grown_shard"))
