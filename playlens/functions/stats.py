@@ -1,19 +1,34 @@
-"""Exact order statistics without gathering a column into one task.
+"""Exact order statistics by distributed radix selection.
 
-Spark's exact ``percentile`` keeps a map of every distinct value in one
-aggregation buffer, which does not scale for a global quantile of a
-high-cardinality column.  Here the values are range-partitioned and sorted
-across the cluster, ranked with a distributed index, and only the few order
-statistics a quantile needs are brought back to the driver.
+Spark's exact ``percentile`` keeps a map of every distinct value in one aggregation
+buffer, and a global sort moves every value to find a few of them.  Here values are
+only counted: first by the leading bits of their binary form, then, within the few
+buckets that hold a wanted rank, by the next bits, until each bucket holds a single
+value.  A pass moves at most ``2 ** BITS`` counts per wanted rank, and six passes
+settle every double.
 """
 
 from __future__ import annotations
 
 import math
+import struct
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+BITS = 12
+_LOW_BITS = (1 << 63) - 1
+
+
+def ordered_bits(value: Column) -> Column:
+    """A double's bits as a long that sorts as the doubles do; both zeros are equal."""
+    bits = F.java_method(F.lit("java.lang.Double"), F.lit("doubleToLongBits"), value + F.lit(0.0)).cast("long")
+    return F.when(value.isNotNull(), F.when(bits < 0, bits.bitwiseXOR(F.lit(_LOW_BITS))).otherwise(bits))
+
+
+def _double(key: int) -> float:
+    return struct.unpack("<d", struct.pack("<q", key if key >= 0 else key ^ _LOW_BITS))[0]
+
 
 def _positions(n: int, q: float) -> tuple[int, int, float]:
     pos = q * (n - 1)
@@ -21,39 +36,55 @@ def _positions(n: int, q: float) -> tuple[int, int, float]:
     return lo, min(lo + 1, n - 1), pos - lo
 
 
+def _select(keys: DataFrame, wanted: dict[str, list[float]]) -> tuple[dict[str, int], dict[tuple[str, int], int]]:
+    """The row count of each column ``f`` in ``keys`` (f, k), and the keys at the ranks its quantiles need."""
+    spark = keys.sparkSession
+    counts: dict[str, int] = {}
+    found: dict[tuple[str, int], int] = {}
+    open_ranks: dict[tuple[str, int], tuple[int, int]] = {}  # (column, rank) -> bucket, rank within the bucket
+    shift = 64
+    while shift == 64 or open_ranks:
+        rows, last = keys, shift
+        shift = max(0, shift - BITS)
+        if open_ranks:
+            buckets = spark.createDataFrame(sorted({(f, bucket) for (f, _), (bucket, _) in open_ranks.items()}),
+                                            "f string, bucket long")
+            rows = keys.withColumn("bucket", F.shiftright("k", last)).join(F.broadcast(buckets), ["f", "bucket"])
+        held: dict[tuple[str, int | None], list] = {}
+        digit = F.shiftright("k", shift)
+        for row in rows.groupBy("f", digit.alias("digit")).agg(
+                F.count("k").alias("n"), F.min("k").alias("low"), F.max("k").alias("high")).collect():
+            held.setdefault((row["f"], row["digit"] >> (last - shift) if last < 64 else None), []).append(row)
+        if last == 64:
+            counts = {f: sum(row["n"] for row in own) for (f, _), own in held.items()}
+            open_ranks = {(f, rank): (None, rank) for f, n in counts.items() for q in wanted[f]
+                          for rank in _positions(n, q)[:2]}
+        for (f, rank), (bucket, place) in list(open_ranks.items()):
+            for row in sorted(held[f, bucket], key=lambda row: row["digit"]):
+                if place < row["n"]:
+                    break
+                place -= row["n"]
+            if row["low"] == row["high"] or place in (0, row["n"] - 1):
+                found[f, rank] = row["high"] if place else row["low"]
+                del open_ranks[f, rank]
+            else:
+                open_ranks[f, rank] = (row["digit"], place)
+    return counts, found
+
+
 def exact_quantiles(df: DataFrame, columns: list[str], qs: list[float]) -> dict[str, dict[float, float | None]]:
     """Linearly interpolated quantiles (position q * (n - 1) of the ascending
-    non-null values) of each column; ``None`` for a column without values."""
-    pairs = F.explode(F.array(*[
-        F.struct(F.lit(c).alias("f"), F.col(c).cast("double").alias("v")) for c in columns]))
-    long = df.select(pairs.alias("p")).select("p.f", "p.v").where(F.col("v").isNotNull())
-    counts = {r["f"]: r["n"] for r in long.groupBy("f").agg(F.count(F.lit(1)).alias("n")).collect()}
-
-    offsets, running = {}, 0
-    for c in sorted(counts):
-        offsets[c] = running
-        running += counts[c]
-    wanted = set()
+    non-null values) of each column; ``None`` for a column without values.
+
+    ``df`` is read up to six times, mostly two or three: pass a stored table.
+    """
+    pairs = F.array(*(F.struct(F.lit(c).alias("f"), F.col(c).cast("double").alias("v")) for c in columns))
+    keys = df.select(F.inline(pairs)).where("v IS NOT NULL").select("f", ordered_bits(F.col("v")).alias("k"))
+    counts, found = _select(keys, {c: qs for c in columns})
+    out: dict[str, dict[float, float | None]] = {c: dict.fromkeys(qs) for c in columns}
     for c, n in counts.items():
         for q in qs:
-            lo, hi, _ = _positions(n, q)
-            wanted.update({offsets[c] + lo, offsets[c] + hi})
-
-    values: dict[int, float] = {}
-    if wanted:
-        ranked = long.orderBy("f", "v").rdd.zipWithIndex()
-        picked = ranked.filter(lambda rv: rv[1] in wanted).map(lambda rv: (rv[1], rv[0][1])).collect()
-        values = dict(picked)
-
-    out: dict[str, dict[float, float | None]] = {}
-    for c in columns:
-        n = counts.get(c, 0)
-        out[c] = {}
-        for q in qs:
-            if n == 0:
-                out[c][q] = None
-                continue
-            lo, hi, frac = _positions(n, q)
-            a, b = values[offsets[c] + lo], values[offsets[c] + hi]
-            out[c][q] = a + (b - a) * frac
+            lo, hi, part = _positions(n, q)
+            a, b = _double(found[c, lo]), _double(found[c, hi])
+            out[c][q] = a + (b - a) * part if b != a else a
     return out

@@ -33,7 +33,7 @@ from .sources import results as RS
 from .streaming import ingest as ING
 from .streaming import kmeans_stream as KS
 from .streaming import saved_tracks as SST
-from .session import new_run_dir, output_root as sinks_root, prepare, source_dir
+from .session import new_run_dir, output_root as sinks_root, path_exists, prepare, source_dir
 from .sources import sinks
 from .sources import tables as T
 from .sources.log_lines import split_lines
@@ -885,18 +885,26 @@ def ingest_play_log_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def saved_tracks_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Keep saved lists current from the action stream's new files; returns the upserted table."""
+    """Keep saved lists current from the action stream's new files; returns all lists."""
     prepare(spark)
     source, base = _single_table_source(tables_dir, "saved_actions")
     run = source_dir(spark, "saved_tracks_stream", source)
-    return SST.run(spark, source, f"{run}/table", f"{run}/checkpoint", base_path=base)
+    return SST.run(spark, source, f"{run}/checkpoint", base_path=base)
 
 
 def kmeans_stream(spark: SparkSession, tables_dir: str, parts: int = 8) -> DataFrame:
-    """Mini-batch k-means over the model input arriving as ``parts`` files."""
-    prepare(spark)
-    run = new_run_dir(spark, "kmeans_stream")
-    mi = _model_input(spark, tables_dir)
-    (mi.points.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(parts)))
-       .repartition(parts, "part").write.partitionBy("part").parquet(f"{run}/source"))
-    return KS.run(spark, f"{run}/source/*", f"{run}/state", f"{run}/checkpoint", K_DEFAULT, SEED)
+    """Mini-batch k-means over feature rows as they arrive; returns its history.
+
+    Listeners who are new, or whose features changed, since the last call are
+    delivered in ``parts`` files and learnt from; without any the model stays.
+    """
+    prepare(spark)
+    run = source_dir(spark, "kmeans_stream", tables_dir)
+    points = _model_input(spark, tables_dir).points
+    delivered = f"{run}/source"
+    if path_exists(spark, delivered):
+        points = points.join(spark.read.parquet(delivered).select("id", "x"), ["id", "x"], "left_anti")
+    points = sinks.materialize(points)
+    if not points.isEmpty():
+        points.repartition(parts, F.xxhash64("id")).write.mode("append").parquet(delivered)
+    return KS.run(spark, delivered, f"{run}/history", f"{run}/checkpoint", K_DEFAULT, SEED)

@@ -108,13 +108,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def output_root(spark: SparkSession) -> str:
     """Where jobs write result tables when no folder is passed.
 
-    ``spark.playlens.output.dir`` if set, else a ``playlens-results`` folder beside
-    the session's checkpoint data.
+    ``spark.playlens.output.dir`` if set, else a ``playlens-results`` folder in the
+    folder that ``spark.checkpoint.dir`` names, where later sessions find it again.
+    (Spark keeps a session's own checkpoints in a subfolder with a new name each time.)
     """
     configured = spark.conf.get("spark.playlens.output.dir", None)
     if configured:
         return configured.rstrip("/")
-    return checkpoint_dir(spark).rstrip("/") + "/playlens-results"
+    shared = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
+    return shared.rstrip("/") + "/playlens-results"
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:

@@ -1,39 +1,44 @@
 """Mini-batch k-means kept up to date as feature rows arrive.
 
-Each micro-batch (``foreachBatch``) reads the newest saved state (centres and
-their running counts, k x d numbers), assigns the batch's points to the
-nearest centre and moves every centre that received m points to
-(w * c + sum) / (w + m).  The new state and a history row are written under
-the batch id; a replayed batch finds its state already written and changes
-nothing, and a restarted query continues from the newest state.  The first
-batch seeds the centres with k-means++.
+The history table is the model: one row per micro-batch with the centres and their
+running counts after it (k x d numbers).  A batch assigns its points to the nearest
+centre of the row before it and moves every centre that received m points to
+(w * c + sum) / (w + m).  A replayed batch computes the same row again, and readers
+take each batch once, so a restart changes nothing and goes on where it stopped.
+The first points seed the centres with k-means++.
 """
 
 from __future__ import annotations
 
-import json
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.query import StreamingQuery
 
 from ..functions.vectors import collect_partials, matrix, sq_distances
 from ..operators import kmeans as KM
-from . import upsert_log
+from ..session import path_exists
+
+HISTORY = ("batch_id bigint, n_points bigint, batch_inertia double, center_shift double, "
+           "centres array<array<double>>, counts array<double>")
+
 
-HISTORY = "batch_id bigint, n_points bigint, batch_inertia double, center_shift double, centres string, counts string"
+def _history(spark: SparkSession, table: str) -> DataFrame:
+    rows = spark.read.schema(HISTORY).parquet(table) if path_exists(spark, table) else spark.createDataFrame([], HISTORY)
+    return rows.dropDuplicates(["batch_id"])
 
 
-def _latest_state(spark: SparkSession, state_dir: str):
-    batches = upsert_log.complete_batches(spark, state_dir)
-    if not batches:
-        return None, None
-    row = spark.read.parquet(batches[max(batches)]).first()
-    return np.asarray(json.loads(row["centres"])), np.asarray(json.loads(row["counts"]))
+def state_before(spark: SparkSession, table: str, batch_id: int | None = None) -> tuple[np.ndarray, np.ndarray] | None:
+    """The centres and their counts after the last batch (before ``batch_id``, if given)."""
+    rows = _history(spark, table)
+    if batch_id is not None:
+        rows = rows.where(F.col("batch_id") < batch_id)
+    last = rows.orderBy(F.desc("batch_id")).limit(1).collect()
+    return (np.array(last[0]["centres"]), np.array(last[0]["counts"])) if last else None
 
 
-def update(points: DataFrame, centres: np.ndarray, counts: np.ndarray):
+def update(points: DataFrame, centres: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, int, float, float]:
     """One mini-batch step over a (distributed) batch of points."""
     cents = centres.copy()
     k, dim = cents.shape
@@ -46,9 +51,7 @@ def update(points: DataFrame, centres: np.ndarray, counts: np.ndarray):
         np.add.at(sums, lab, x)
         return {"s": np.concatenate([np.bincount(lab, minlength=k), sums.reshape(-1),
                                      [d2[np.arange(len(x)), lab].sum()]])}
-    parts = collect_partials(points, fn).get("s")
-    if parts is None:
-        return centres, counts, 0, 0.0, 0.0
+    parts = collect_partials(points, fn)["s"]
     m = parts[:k]
     sums = parts[k:k + k * dim].reshape(k, dim)
     new = centres.copy()
@@ -58,51 +61,47 @@ def update(points: DataFrame, centres: np.ndarray, counts: np.ndarray):
     return new, counts + m, int(m.sum()), float(parts[-1]), shift
 
 
-def _process(state_dir: str, k: int, seed: int):
+def seeded(points: DataFrame, known: np.ndarray | None, k: int, seed: int) -> np.ndarray:
+    """``known`` centres, made up to ``k`` by k-means++ draws as far as the points are distinct."""
+    model = KM.Model(key="stream", k=k, centres=known)
+    KM.kmeans_pp(points.select("id", F.xxhash64("id").alias("h"), "x"), [model], seed, len(points.first()["x"]))
+    return model.centres
+
+
+def _process(table: str, k: int, seed: int):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if batch_id in upsert_log.complete_batches(spark, state_dir):
+        points = batch.select("id", "x").checkpoint(eager=True)
+        if points.isEmpty():
             return
-        pts = batch.select("id", "x").checkpoint(eager=True)
-        centres, counts = _latest_state(spark, state_dir)
-        shift_first = centres is None
-        if centres is None:
-            if pts.isEmpty():
-                return
-            dim = len(pts.first()["x"])
-            model = KM.Model(key="stream", k=k)
-            KM.kmeans_pp(pts.select("id", F.xxhash64("id").alias("h"), "x"), [model], seed, dim)
-            centres, counts = model.centres, np.zeros(len(model.centres))
-        new, new_counts, n, inertia, shift = update(pts, centres, counts)
-        row = (int(batch_id), n, inertia, 0.0 if shift_first else shift,
-               json.dumps(new.tolist()), json.dumps(new_counts.tolist()))
-        upsert_log.write_batch(spark.createDataFrame([row], HISTORY), state_dir, batch_id)
+        state = state_before(spark, table, batch_id)
+        centres, counts = state or (None, np.zeros(0))
+        if len(counts) < k:
+            centres = seeded(points, centres, k, seed)
+            counts = np.append(counts, np.zeros(len(centres) - len(counts)))
+        new, new_counts, n, inertia, shift = update(points, centres, counts)
+        row = (int(batch_id), n, inertia, shift if state else 0.0, new.tolist(), new_counts.tolist())
+        spark.createDataFrame([row], HISTORY).coalesce(1).write.mode("append").parquet(table)
     return handle
 
 
-def start(spark: SparkSession, source: str, state_dir: str, checkpoint: str, k: int = 5, seed: int = 42,
-          max_files_per_trigger: int | None = 1):
+def start(spark: SparkSession, source: str, table: str, checkpoint: str, k: int = 5, seed: int = 42,
+          max_files_per_trigger: int | None = 1) -> StreamingQuery:
+    """Learn from all feature rows that arrived since the last run, then stop."""
     reader = spark.readStream.schema("id string, x array<double>")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return (reader.parquet(source).writeStream.foreachBatch(_process(state_dir, k, seed))
+    return (reader.parquet(source).writeStream.foreachBatch(_process(table, k, seed))
                   .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
-def history(spark: SparkSession, state_dir: str) -> DataFrame:
+def history(spark: SparkSession, table: str) -> DataFrame:
     """One row per processed batch: points, batch inertia and centre shift."""
-    batches = upsert_log.complete_batches(spark, state_dir)
-    if not batches:
-        return spark.createDataFrame([], HISTORY).drop("centres", "counts")
-    parts = [spark.read.parquet(p) for _, p in sorted(batches.items())]
-    df = parts[0]
-    for p in parts[1:]:
-        df = df.unionByName(p)
-    return df.select("batch_id", "n_points", "batch_inertia", "center_shift")
+    return _history(spark, table).select("batch_id", "n_points", "batch_inertia", "center_shift")
 
 
-def run(spark: SparkSession, source: str, state_dir: str, checkpoint: str, k: int = 5, seed: int = 42,
+def run(spark: SparkSession, source: str, table: str, checkpoint: str, k: int = 5, seed: int = 42,
         max_files_per_trigger: int | None = 1) -> DataFrame:
-    query = start(spark, source, state_dir, checkpoint, k, seed, max_files_per_trigger)
-    query.awaitTermination()
-    return history(spark, state_dir)
+    """Learn from what is new and return the history."""
+    start(spark, source, table, checkpoint, k, seed, max_files_per_trigger).awaitTermination()
+    return history(spark, table)

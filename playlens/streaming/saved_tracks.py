@@ -1,99 +1,121 @@
 """Saved-track lists kept current as actions stream in.
 
-Names are trimmed and match keys lower-cased by Spark expressions before the
-stateful step, exactly as in the batch reduction.  ``applyInPandasWithState``
-keeps per account the current list (at most ``cap`` entries, newest last),
-applies the micro-batch's actions in ``seq`` order and emits the account's
-whole new list; an emptied list emits one marker row (position 0).  The
-upsert log stores each batch's changed lists, and the final table equals the
-batch reduction whatever the batch boundaries or restart points.
+Spark's state store is the table of record: it maps every account's match keys to
+the tracks now in its list.  A micro-batch changes only the entries that its actions
+add or push out, the store commits them together with the batch's number, and the
+lists are read straight from the newest committed state.  A batch replayed after a
+failure starts from the state before it, so it changes nothing twice, and a new
+session goes on where the last one stopped.
 """
 
 from __future__ import annotations
 
+from collections import OrderedDict
+from collections.abc import Iterator
+
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.streaming.query import StreamingQuery
 
 from ..functions.text import strip_or_empty
-from ..operators.saved import CAP, replay
+from ..operators.saved import CAP
+from ..session import path_exists
 from ..sources.tables import SAVED_ACTIONS
-from . import upsert_log
 
-OUTPUT = "account_id string, position int, artist string, track string, committed_at string, seq bigint"
-STATE = ("artists array<string>, tracks array<string>, committed array<string>, seqs array<bigint>, "
-         "k_artists array<string>, k_tracks array<string>")
+STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+LISTS = "account_id string, position int, artist string, track string, committed_at string, seq bigint"
+#: Files of about this size together make one micro-batch (a larger file is one of its own).
+BATCH_BYTES = 64 << 20
 
 
 def prepared_actions(actions: DataFrame) -> DataFrame:
+    """Actions with trimmed names and lower-cased match keys, as in the batch reduction."""
     artist, track = strip_or_empty(F.col("artist")), strip_or_empty(F.col("track"))
     return actions.select("seq", "account_id", "action", "committed_at", artist.alias("artist"),
                           track.alias("track"), F.lower(artist).alias("k_artist"), F.lower(track).alias("k_track"))
 
 
-def _apply(cap: int):
-    def step(key, batches, state):
-        rows = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
-        if state.exists:
-            a, t, c, s, ka, kt = state.get
-            current = [{"artist": a[i], "track": t[i], "committed_at": c[i], "seq": int(s[i]),
-                        "k_artist": ka[i], "k_track": kt[i]} for i in range(len(a))]
-        else:
-            current = []
-        start = 0
-        for i, action in enumerate(rows["action"].tolist() + ["end"]):
-            if action in ("clear", "end"):
-                commits = rows.iloc[start:i]
-                commits = commits[commits["action"] == "commit"]
-                current, _ = replay(commits, cap, current)
-                if action == "clear":
-                    current = []
-                start = i + 1
-        state.update(([e["artist"] for e in current], [e["track"] for e in current],
-                      [e["committed_at"] for e in current], [e["seq"] for e in current],
-                      [e["k_artist"] for e in current], [e["k_track"] for e in current]))
-        account = key[0]
-        if not current:
-            yield pd.DataFrame({"account_id": [account], "position": [0], "artist": [None], "track": [None],
-                                "committed_at": [None], "seq": [None]})
-            return
-        newest_first = list(reversed(current))
-        yield pd.DataFrame({
-            "account_id": [account] * len(newest_first),
-            "position": list(range(1, len(newest_first) + 1)),
-            "artist": [e["artist"] for e in newest_first], "track": [e["track"] for e in newest_first],
-            "committed_at": [e["committed_at"] for e in newest_first],
-            "seq": [e["seq"] for e in newest_first]})
-    return step
-
-
-def start(spark: SparkSession, source: str, table_dir: str, checkpoint: str, cap: int = CAP,
-          base_path: str | None = None, max_files_per_trigger: int | None = None):
+class SavedTracks(StatefulProcessor):
+    """Applies an account's actions of one micro-batch, in ``seq`` order, to its list.
+
+    Reports per changed account how many commits were accepted and rejected and how
+    long the list is now.
+    """
+
+    REPORT = "account_id string, accepted bigint, rejected bigint, n_saved bigint"
+
+    def __init__(self, cap: int):
+        self.cap = cap
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.tracks = handle.getMapState("tracks", "k_artist string, k_track string",
+                                         "artist string, track string, committed_at string, seq bigint")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        before = {tuple(name): tuple(track) for name, track in self.tracks.iterator()}
+        held = OrderedDict(sorted(before.items(), key=lambda entry: entry[1][3]))
+        accepted = rejected = 0
+        actions = pd.concat(list(rows), ignore_index=True).sort_values("seq", kind="stable")
+        for row in actions.itertuples(index=False):
+            if row.action == "clear":
+                held.clear()
+            elif row.action == "commit":
+                name = (row.k_artist, row.k_track)
+                if not row.artist or not row.track or name in held:
+                    rejected += 1
+                    continue
+                accepted += 1
+                held[name] = (row.artist, row.track, row.committed_at, int(row.seq))
+                if len(held) > self.cap:
+                    held.popitem(last=False)
+        if held:
+            for name in before.keys() - held.keys():
+                self.tracks.removeKey(name)
+        elif before:
+            self.tracks.clear()
+        for name, track in held.items():
+            if before.get(name) != track:
+                self.tracks.updateValue(name, track)
+        yield pd.DataFrame({"account_id": [key[0]], "accepted": [accepted], "rejected": [rejected], "n_saved": [len(held)]})
+
+    def close(self) -> None:
+        pass
+
+
+def start(spark: SparkSession, source: str, checkpoint: str, cap: int = CAP, base_path: str | None = None,
+          max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Apply all actions that arrived since the last run, then stop.
+
+    The number of shuffle partitions of the first run stays that of the state.
+    """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STORE)
     reader = spark.readStream.schema(SAVED_ACTIONS)
     if base_path:
         reader = reader.option("basePath", base_path)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    actions = prepared_actions(reader.parquet(source))
-    lists = actions.groupBy("account_id").applyInPandasWithState(
-        _apply(cap), OUTPUT, STATE, "update", GroupStateTimeout.NoTimeout)
-    return (lists.writeStream.outputMode("update")
-                 .foreachBatch(lambda df, batch_id: upsert_log.write_batch(df, table_dir, batch_id))
-                 .option("checkpointLocation", checkpoint)
-                 .trigger(availableNow=True)
-                 .start())
-
-
-def current_lists(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The saved-tracks table: every account's current list (position 1 = newest)."""
-    rows = upsert_log.read_current(spark, table_dir, "account_id", OUTPUT)
-    return rows.where(F.col("position") > 0).select("account_id", "position", "artist", "track", "committed_at",
-                                                    "seq")
-
-
-def run(spark: SparkSession, source: str, table_dir: str, checkpoint: str, cap: int = CAP,
-        base_path: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    query = start(spark, source, table_dir, checkpoint, cap, base_path, max_files_per_trigger)
-    query.awaitTermination()
-    return current_lists(spark, table_dir)
+    else:
+        reader = reader.option("maxBytesPerTrigger", str(BATCH_BYTES))
+    changes = prepared_actions(reader.parquet(source)).groupBy("account_id").transformWithStateInPandas(
+        SavedTracks(cap), SavedTracks.REPORT, "Update", "None")
+    return (changes.writeStream.outputMode("update").format("noop")
+                   .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+
+
+def current_lists(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Every account's current list (position 1 = newest), read from the state."""
+    if not path_exists(spark, f"{checkpoint}/state"):
+        return spark.createDataFrame([], LISTS)
+    state = spark.read.format("statestore").option("stateVarName", "tracks").load(checkpoint)
+    tracks = state.select("key.account_id", "user_map_value.*")
+    newest = F.row_number().over(Window.partitionBy("account_id").orderBy(F.desc("seq")))
+    return tracks.select("account_id", newest.alias("position"), "artist", "track", "committed_at", "seq")
+
+
+def run(spark: SparkSession, source: str, checkpoint: str, cap: int = CAP, base_path: str | None = None,
+        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Apply what is new and return the lists."""
+    start(spark, source, checkpoint, cap, base_path, max_files_per_trigger).awaitTermination()
+    return current_lists(spark, checkpoint)

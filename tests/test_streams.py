@@ -1,6 +1,12 @@
 """Streams equal their batch counterparts across batch boundaries and restarts."""
 
+import glob
+import json
 import os
+import random
+import shutil
+import subprocess
+import sys
 import tempfile
 
 import pytest
@@ -52,12 +58,12 @@ def test_saved_tracks_stream_equals_batch_across_restart(spark, sf001, scratch):
     files = sorted(f for f in os.listdir(staged) if f.endswith(".parquet"))
     for f in files[:2]:
         os.link(os.path.join(staged, f), os.path.join(source, f))
-    table, ckpt = os.path.join(scratch, "saved"), os.path.join(scratch, "saved_ckpt")
-    SST.run(spark, source, table, ckpt, max_files_per_trigger=1)
+    ckpt = os.path.join(scratch, "saved_ckpt")
+    SST.run(spark, source, ckpt, max_files_per_trigger=1)
     for f in files[2:]:
         os.link(os.path.join(staged, f), os.path.join(source, f))
-    streamed = SST.run(spark, source, table, ckpt, max_files_per_trigger=1)
-    again = SST.run(spark, source, table, ckpt, max_files_per_trigger=1)
+    streamed = SST.run(spark, source, ckpt, max_files_per_trigger=1)
+    again = SST.run(spark, source, ckpt, max_files_per_trigger=1)
     batch, _ = SV.saved_lists(actions)
     cols = ["account_id", "position", "artist", "track", "committed_at", "seq"]
     assert rows(streamed, cols) == rows(batch, cols) == rows(again, cols)
@@ -97,3 +103,70 @@ def test_kmeans_stream_keeps_history_per_batch(spark, scratch):
     assert [r["batch_id"] for r in h] == [0, 1, 2]
     assert sum(r["n_points"] for r in h) == 60 and h[0]["center_shift"] == 0.0
     assert again.count() == 3
+
+
+def test_saved_tracks_state_follows_the_rules_in_any_batches(spark, scratch):
+    """Few names, a short list and many clears, so that tracks are pushed out and saved again."""
+    rng = random.Random(3)
+    actions = [(k, f"account {rng.randint(0, 4)}", rng.choices(["commit", "clear", "other"], [30, 1, 1])[0],
+                rng.choice([" A", "a", "B", None]), rng.choice(["x", "X ", "y", "z", "v", " "]), f"time {k}")
+               for k in range(900)]
+    expected = {}
+    for seq, account, action, artist, track, time in actions:
+        held = expected.setdefault(account, [])
+        artist, track = (artist or "").strip(), track.strip()
+        if action == "clear":
+            held.clear()
+        elif action == "commit" and artist and track and \
+                (artist.lower(), track.lower()) not in [(a.lower(), t.lower()) for a, t, _, _ in held]:
+            held.insert(0, (artist, track, time, seq))
+            del held[3:]
+    frame = spark.createDataFrame(actions, "seq long, account_id string, action string, artist string, track string, "
+                                           "committed_at string")
+    source = os.path.join(scratch, "short_lists")
+    split_into_files(frame, source, 7, "seq")
+    found = SST.run(spark, source, os.path.join(scratch, "short_ckpt"), cap=3, max_files_per_trigger=2)
+    assert rows(found, ["account_id", "position", "artist", "track", "committed_at", "seq"]) == sorted(
+        (account, place + 1, *track) for account, held in expected.items() for place, track in enumerate(held))
+
+
+def test_kmeans_stream_makes_up_missing_centres(spark, scratch):
+    first = spark.createDataFrame([(f"a{i}", [0.0, 0.0]) for i in range(5)], "id string, x array<double>")
+    later = spark.createDataFrame([(f"b{i}", [float(i % 2) * 9, 5.0]) for i in range(20)], "id string, x array<double>")
+    source, table = os.path.join(scratch, "late_points"), os.path.join(scratch, "late_history")
+    for points in (first, later):
+        points.coalesce(1).write.mode("append").parquet(source)
+        KS.run(spark, source, table, os.path.join(scratch, "late_ckpt"), k=3)
+    centres, counts = KS.state_before(spark, table)
+    assert sorted(centres.tolist()) == [[0.0, 0.0], [0.0, 5.0], [9.0, 5.0]]
+    assert sorted(counts.tolist()) == [5.0, 10.0, 10.0]
+
+
+SESSION = """
+import json, sys
+from playlens import jobs
+from playlens.session import build_session
+tables, shared = sys.argv[1:]
+spark = build_session("local[4]", "restart", 4, {"spark.checkpoint.dir": shared})
+found = {job.__name__: sorted(map(str, job(spark, tables).collect()))
+         for job in (jobs.ingest_play_log_stream, jobs.saved_tracks_stream, jobs.kmeans_stream)}
+print(json.dumps(found))
+"""
+
+
+def test_second_session_reads_only_new_files(sf0001, scratch):
+    """Two sessions that share nothing but ``spark.checkpoint.dir``."""
+    tables, shared = os.path.join(scratch, "tables"), os.path.join(scratch, "shared")
+    shutil.copytree(sf0001, tables)
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+
+    def session():
+        done = subprocess.run([sys.executable, "-c", SESSION, tables, shared], capture_output=True, text=True, cwd=root,
+                              check=True)
+        batches = {path: len([name for name in os.listdir(path) if name.isdigit()])
+                   for path in glob.glob(f"{shared}/playlens-results/*/source-*/checkpoint/commits")}
+        return json.loads(done.stdout.splitlines()[-1]), batches
+
+    found, batches = session()
+    assert len(batches) == 3 and all(found.values())
+    assert session() == (found, batches)
