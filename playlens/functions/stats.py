@@ -4,8 +4,7 @@ Spark's exact ``percentile`` keeps a map of every distinct value in one aggregat
 buffer, and a global sort moves every value to find a few of them.  Here values are
 only counted: first by the leading bits of their binary form, then, within the few
 buckets that hold a wanted rank, by the next bits, until each bucket holds a single
-value.  A pass moves at most ``2 ** BITS`` counts per wanted rank, and six passes
-settle every double.
+value.  A pass moves a bounded number of counts, and six passes settle every double.
 """
 
 from __future__ import annotations
@@ -17,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BITS = 12
+#: Buckets with this many rows in all are settled in one more pass.
+FEW = 1 << 16
 _LOW_BITS = (1 << 63) - 1
 
 
@@ -42,10 +43,10 @@ def _select(keys: DataFrame, wanted: dict[str, list[float]]) -> tuple[dict[str,
     counts: dict[str, int] = {}
     found: dict[tuple[str, int], int] = {}
     open_ranks: dict[tuple[str, int], tuple[int, int]] = {}  # (column, rank) -> bucket, rank within the bucket
-    shift = 64
+    shift, left = 64, math.inf
     while shift == 64 or open_ranks:
         rows, last = keys, shift
-        shift = max(0, shift - BITS)
+        shift = max(0, shift - BITS) if left > FEW else 0
         if open_ranks:
             buckets = spark.createDataFrame(sorted({(f, bucket) for (f, _), (bucket, _) in open_ranks.items()}),
                                             "f string, bucket long")
@@ -59,6 +60,7 @@ def _select(keys: DataFrame, wanted: dict[str, list[float]]) -> tuple[dict[str,
             counts = {f: sum(row["n"] for row in own) for (f, _), own in held.items()}
             open_ranks = {(f, rank): (None, rank) for f, n in counts.items() for q in wanted[f]
                           for rank in _positions(n, q)[:2]}
+        sizes = {}
         for (f, rank), (bucket, place) in list(open_ranks.items()):
             for row in sorted(held[f, bucket], key=lambda row: row["digit"]):
                 if place < row["n"]:
@@ -69,6 +71,8 @@ def _select(keys: DataFrame, wanted: dict[str, list[float]]) -> tuple[dict[str,
                 del open_ranks[f, rank]
             else:
                 open_ranks[f, rank] = (row["digit"], place)
+                sizes[f, row["digit"]] = row["n"]
+        left = sum(sizes.values())
     return counts, found
 
 
