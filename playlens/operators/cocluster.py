@@ -1,13 +1,10 @@
 """Spectral co-clustering of listeners and artists, and block statistics.
 
 Fitting (Dhillon's bipartite spectral partitioning): the cells are scaled by
-the inverse square roots of their row and column sums with two joins, the
-scaled matrix becomes an ``IndexedRowMatrix`` (one sparse row per listener;
-the artist axis is the bounded catalogue), and MLlib's distributed truncated
-SVD gives the listener vectors U.  Artist vectors are derived from U by one
-more join and aggregate (V = An^T U / sigma), so neither side's vectors are
-ever gathered.  Listeners and artists are then stacked into one point set and
-labelled by one k-means (best of several starts).
+the inverse square roots of their row and column sums with two joins, and
+:mod:`.spectral` finds the leading singular vectors by joins and aggregates, so
+neither side's vectors are ever gathered.  Listeners and artists are then
+stacked into one point set and labelled by one k-means (best of several starts).
 
 Block statistics take labels as input, so they work for fitted and saved
 labels alike.
@@ -21,9 +18,10 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.indexing import dense_index
+from ..sources.sinks import materialize
 from . import kmeans as KM
 from .metrics import size_balance
+from .spectral import multiply, singular_vectors
 
 
 # --------------------------------------------------------------- block labels
@@ -147,53 +145,35 @@ def evaluate_coclustering(stats: DataFrame, users: DataFrame, artists: DataFrame
 
 
 def spectral_points(cells: DataFrame, k: int) -> DataFrame:
-    """Stacked listener and artist embeddings ``(id, side, name, x)``."""
-    from pyspark.mllib.linalg import Vectors
-    from pyspark.mllib.linalg.distributed import IndexedRow, IndexedRowMatrix
-
-    p = 1 + math.ceil(math.log2(k)) if k > 1 else 2
-    d1 = cells.groupBy("user_id").agg(F.sum("play_count").cast("double").alias("d1"))
-    d2 = cells.groupBy("artist").agg(F.sum("play_count").cast("double").alias("d2"))
-    uix = dense_index(cells, "user_id", "u")
-    aix = dense_index(cells, "artist", "a")
-    n_artists = aix.count()
-    scaled = (cells.join(d1, "user_id").join(d2, "artist").join(uix, "user_id").join(aix, "artist")
-                   .select("u", "a", "user_id", "artist",
-                           (F.col("play_count") / F.sqrt(F.col("d1") * F.col("d2"))).alias("an")))
-    scaled = scaled.checkpoint(eager=True)
-    rows = (scaled.groupBy("u").agg(F.sort_array(F.collect_list(F.struct("a", "an"))).alias("e")).rdd
-                  .map(lambda r: IndexedRow(r["u"], Vectors.sparse(n_artists, [int(t["a"]) for t in r["e"]],
-                                                                  [float(t["an"]) for t in r["e"]]))))
-    n_users = uix.count()
-    mat = IndexedRowMatrix(rows, numRows=n_users, numCols=n_artists)
-    # The solver multiplies by the matrix once per iteration: keep its rows
-    # cached on the JVM side so no iteration goes back through Python.
-    jrows = mat._java_matrix_wrapper._java_model.rows()
-    jrows.cache()
-    p = min(p, n_artists, n_users)
-    svd = mat.computeSVD(p, computeU=True)
-    sigma = np.asarray(svd.s.toArray(), dtype=np.float64)
-    spark = cells.sparkSession
-    keep = list(range(1, len(sigma)))
-    u_rows = svd.U.rows.map(lambda r: (int(r.index), [float(r.vector[j]) for j in keep]))
-    u_df = spark.createDataFrame(u_rows, "u long, uv array<double>")
-    # V = An^T U / sigma, one join and aggregate on the artist side.
-    inv_sigma = F.array(*[F.lit(1.0 / sigma[j] if sigma[j] > 0 else 0.0) for j in keep])
-    v_df = (scaled.join(u_df, "u")
-                  .select("artist", F.posexplode("uv").alias("j", "uj"), "an")
-                  .groupBy("artist", "j").agg(F.sum(F.col("an") * F.col("uj")).alias("v"))
-                  .groupBy("artist").agg(F.sort_array(F.collect_list(F.struct("j", "v"))).alias("jv"))
-                  .select("artist", F.col("jv.v").alias("av")))
-    user_pts = (u_df.join(uix, "u").join(d1, "user_id")
-                    .select(F.lit("user").alias("side"), F.col("user_id").alias("name"),
-                            F.transform("uv", lambda x: x / F.sqrt(F.col("d1"))).alias("x")))
-    artist_pts = (v_df.join(d2, "artist")
-                      .select(F.lit("artist").alias("side"), F.col("artist").alias("name"),
-                              F.transform(F.zip_with("av", inv_sigma, lambda a, b: a * b),
-                                          lambda x: x / F.sqrt(F.col("d2"))).alias("x")))
-    both = user_pts.unionByName(artist_pts).checkpoint(eager=True)
-    jrows.unpersist(False)
-    return both.select(F.concat(F.substring("side", 1, 1), F.lit(":"), "name").alias("id"), "side", "name", "x")
+    """Stacked listener and artist embeddings ``(id, side, name, x)``.
+
+    The first singular pair needs no search: its vectors are the roots of the row
+    and column sums.  The embedding takes the pairs after it.
+    """
+    count = math.ceil(math.log2(k)) if k > 1 else 1
+    number = F.monotonically_increasing_id()
+    plays = F.sum("play_count").cast("double")
+    users = materialize(cells.groupBy("user_id").agg(plays.alias("d1")).withColumn("u", number))
+    artists = materialize(cells.groupBy("artist").agg(plays.alias("d2")).withColumn("a", number))
+    total = users.agg(F.sum("d1")).first()[0] or 1.0
+    scaled = materialize(cells.join(users, "user_id").join(artists, "artist").select(
+        "u", "a", (F.col("play_count") / F.sqrt(F.col("d1") * F.col("d2"))).alias("an")))
+    vectors, values = singular_vectors(
+        scaled, artists.select("a", F.sqrt(F.col("d2") / total).alias("first"), F.col("artist").alias("name")), count)
+    width = len(values)
+    shares = F.array(*(F.lit(1 / float(value)) for value in values)).cast("array<double>")
+    user_vectors = multiply(scaled, vectors, width, "a", "u").select(
+        "u", F.zip_with("w", shares, lambda x, share: x * share).alias("v")) if width else users.select(
+        "u", F.array().cast("array<double>").alias("v"))
+
+    def points(side: str, rows: DataFrame, name: str, weight: str) -> DataFrame:
+        # One more coordinate, the same for all, keeps points of an empty embedding valid.
+        x = F.concat(F.array(F.lit(0.0)), F.transform("v", lambda value: value / F.sqrt(F.col(weight))))
+        return rows.select(F.concat(F.lit(side[0] + ":"), name).alias("id"), F.lit(side).alias("side"),
+                           F.col(name).alias("name"), x.alias("x"))
+
+    return materialize(points("user", user_vectors.join(users, "u"), "user_id", "d1")
+                       .unionByName(points("artist", vectors.join(artists, "a"), "artist", "d2")))
 
 
 def cocluster_fit(cells: DataFrame, k: int = 4, n_starts: int = 10, seed: int = 42,

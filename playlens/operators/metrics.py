@@ -2,11 +2,7 @@
 
 Points are ``(id, label, x array<double>)``.  Centres, within-cluster scatter
 and inertia come from per-partition partial sums (two passes over the points,
-k x d numbers back).  Exact silhouette is quadratic by nature; it is computed
-over tiles: each point is copied to one row of tile pairs, every task holds
-two tiles (bounded by ``tile_size``) and returns per-point, per-label sums of
-distances, so no pair is ever materialised as a row.  The sampled silhouette
-scores a repeatable random sample against all points the same way.
+k x d numbers back).  Silhouettes are in :mod:`.silhouette`.
 """
 
 from __future__ import annotations
@@ -19,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.vectors import collect_partials, matrix, sq_distances
+from ..functions.vectors import collect_partials, matrix
+from .silhouette import mean_silhouettes, sampled_silhouette
 
 # --------------------------------------------------------------- centres
 
@@ -133,72 +130,6 @@ def size_balance(sizes) -> float | None:
 # --------------------------------------------------------------- silhouette
 
 
-def _tile_fn_factory(dim: int, id_type: str):
-    chunk = 128
-
-    def tile(pdf: pd.DataFrame) -> pd.DataFrame:
-        q = pdf[pdf["role"] == "q"]
-        r = pdf[pdf["role"] == "r"]
-        empty = pd.DataFrame({"id": pd.Series([], dtype=object), "label": pd.Series([], dtype="int32"),
-                              "other": pd.Series([], dtype="int32"), "dsum": pd.Series([], dtype="float64"),
-                              "cnt": pd.Series([], dtype="int64")})
-        if len(q) == 0 or len(r) == 0:
-            return empty
-        xq, xr = matrix(q["x"], dim), matrix(r["x"], dim)
-        r_labels = r["label"].values.astype(np.int64)
-        uniq, inv = np.unique(r_labels, return_inverse=True)
-        onehot = np.zeros((len(r_labels), len(uniq)))
-        onehot[np.arange(len(r_labels)), inv] = 1.0
-        counts = onehot.sum(axis=0)
-        sums = np.empty((len(xq), len(uniq)))
-        for s in range(0, len(xq), chunk):
-            d = np.sqrt(sq_distances(xq[s:s + chunk], xr))
-            sums[s:s + chunk] = d @ onehot
-        nq, nl = sums.shape
-        return pd.DataFrame({
-            "id": np.repeat(q["id"].values, nl),
-            "label": np.repeat(q["label"].values.astype(np.int32), nl),
-            "other": np.tile(uniq.astype(np.int32), nq),
-            "dsum": sums.reshape(-1),
-            "cnt": np.tile(counts.astype(np.int64), nq),
-        })
-    return tile
-
-
-def silhouette_scores(points: DataFrame, queries: DataFrame | None = None, tile_size: int = 1024) -> DataFrame:
-    """Per query point: its silhouette s against all points (Euclidean).
-
-    ``queries`` (a DataFrame of ``id``) restricts which points are scored;
-    every point still counts as a neighbour.
-    """
-    id_type = points.schema["id"].dataType.simpleString()
-    dim = point_dim(points)
-    q = points if queries is None else points.join(queries.select("id"), "id", "left_semi")
-    n_ref, n_q = points.count(), q.count()
-    tr, tq = max(1, math.ceil(n_ref / tile_size)), max(1, math.ceil(n_q / tile_size))
-    q_rows = q.select(F.lit("q").alias("role"), "id", "label", "x",
-                      F.pmod(F.xxhash64("id"), F.lit(tq)).alias("qt"),
-                      F.explode(F.sequence(F.lit(0), F.lit(tr - 1))).alias("rt"))
-    r_rows = points.select(F.lit("r").alias("role"), "id", "label", "x",
-                           F.explode(F.sequence(F.lit(0), F.lit(tq - 1))).alias("qt"),
-                           F.pmod(F.xxhash64("id"), F.lit(tr)).alias("rt"))
-    schema = f"id {id_type}, label int, other int, dsum double, cnt bigint"
-    sums = (q_rows.unionByName(r_rows).groupBy("qt", "rt")
-                  .applyInPandas(_tile_fn_factory(dim, id_type), schema)
-                  .groupBy("id", "label", "other").agg(F.sum("dsum").alias("dsum"), F.sum("cnt").alias("cnt")))
-    own = F.col("other") == F.col("label")
-    per = sums.groupBy("id", "label").agg(
-        F.sum(F.when(own, F.col("dsum"))).alias("own_sum"),
-        F.sum(F.when(own, F.col("cnt"))).alias("own_cnt"),
-        F.min(F.when(~own, F.col("dsum") / F.col("cnt"))).alias("b"))
-    a = F.col("own_sum") / (F.col("own_cnt") - 1)
-    top = F.greatest(a, F.col("b"))
-    s = (F.when(F.col("own_cnt") <= 1, F.lit(0.0))
-          .when(top == 0, F.lit(0.0))
-          .otherwise((F.col("b") - a) / top))
-    return per.select("id", "label", s.alias("s"))
-
-
 def sample_ids(points: DataFrame, m: int, seed: int) -> DataFrame:
     """Up to ``m`` ids chosen uniformly without replacement, repeatably (md5 order)."""
     key = F.md5(F.concat(F.lit(f"{seed}:"), F.col("id").cast("string")))
@@ -212,9 +143,13 @@ def mean_silhouette(points: DataFrame, summary: ClusterSummary | None = None,
     summary = summary or ClusterSummary(points)
     if summary.degenerate():
         return None, int(min(sample or summary.n, summary.n))
-    queries = None if sample is None or sample >= summary.n else sample_ids(points, sample, seed)
-    row = silhouette_scores(points, queries).agg(F.avg("s").alias("s"), F.count(F.lit(1)).alias("n")).first()
-    return (float(row["s"]) if row["s"] is not None else None), int(row["n"])
+    sizes = dict(zip(map(int, summary.labels), map(int, summary.sizes)))
+    dim = len(summary.centres[0])
+    if sample is None or sample >= summary.n:
+        labelled = points.select("id", F.array("label").alias("labels"), "x")
+        return mean_silhouettes(labelled, [sizes], dim)[0], int(summary.n)
+    chosen = points.join(sample_ids(points, sample, seed), "id", "left_semi").select("label", "x").toPandas()
+    return sampled_silhouette(points, chosen, sizes, dim), len(chosen)
 
 
 # --------------------------------------------------------------- one-row frames
@@ -333,13 +268,12 @@ def migration_crosstab(assignments: DataFrame) -> DataFrame:
                 .select("row_label", "col_label", F.coalesce("count", F.lit(0).cast("long")).alias("count")))
 
 
-def evaluate_many(points: DataFrame, n_labellings: int, tile_size: int = 1024) -> list[dict]:
+def evaluate_many(points: DataFrame, n_labellings: int) -> list[dict]:
     """Inertia, silhouette, Davies-Bouldin and Calinski-Harabasz of several
     labellings of the same points at once.
 
     ``points``: ``(id, labels array<int>, x)``, one label per labelling.  Two
-    partial-sum passes serve all labellings, and one tiled pass computes every
-    distance block once for all of them.
+    partial-sum passes and one of distances serve all labellings.
     """
     dim = point_dim(points)
 
@@ -378,55 +312,9 @@ def evaluate_many(points: DataFrame, n_labellings: int, tile_size: int = 1024) -
     silhouettes: dict[int, float | None] = {j: None for j in range(n_labellings)}
     live = [j for j, sm in enumerate(summaries) if not sm.degenerate()]
     if live:
-        id_type = points.schema["id"].dataType.simpleString()
-        n = int(summaries[0].n)
-        t = max(1, math.ceil(n / tile_size))
-        q_rows = points.select(F.lit("q").alias("role"), "id", "labels", "x",
-                               F.pmod(F.xxhash64("id"), F.lit(t)).alias("qt"),
-                               F.explode(F.sequence(F.lit(0), F.lit(t - 1))).alias("rt"))
-        r_rows = points.select(F.lit("r").alias("role"), "id", "labels", "x",
-                               F.explode(F.sequence(F.lit(0), F.lit(t - 1))).alias("qt"),
-                               F.pmod(F.xxhash64("id"), F.lit(t)).alias("rt"))
-        chunk = 128
-
-        def tile(pdf: pd.DataFrame) -> pd.DataFrame:
-            q, r = pdf[pdf["role"] == "q"], pdf[pdf["role"] == "r"]
-            cols = {"id": [], "j": [], "label": [], "other": [], "dsum": [], "cnt": []}
-            if len(q) and len(r):
-                xq, xr = matrix(q["x"], dim), matrix(r["x"], dim)
-                lq, lr = np.vstack(q["labels"].values), np.vstack(r["labels"].values)
-                d = np.vstack([np.sqrt(sq_distances(xq[s:s + chunk], xr)) for s in range(0, len(xq), chunk)])
-                for j in live:
-                    uniq, inv = np.unique(lr[:, j], return_inverse=True)
-                    onehot = np.zeros((len(xr), len(uniq)))
-                    onehot[np.arange(len(xr)), inv] = 1.0
-                    sums_j = d @ onehot
-                    nq, nl = sums_j.shape
-                    cols["id"].append(np.repeat(q["id"].values, nl))
-                    cols["j"].append(np.full(nq * nl, j, dtype=np.int32))
-                    cols["label"].append(np.repeat(lq[:, j].astype(np.int32), nl))
-                    cols["other"].append(np.tile(uniq.astype(np.int32), nq))
-                    cols["dsum"].append(sums_j.reshape(-1))
-                    cols["cnt"].append(np.tile(onehot.sum(axis=0).astype(np.int64), nq))
-            if not cols["id"]:
-                return pd.DataFrame({"id": pd.Series([], dtype=object), "j": pd.Series([], dtype="int32"),
-                                     "label": pd.Series([], dtype="int32"), "other": pd.Series([], dtype="int32"),
-                                     "dsum": pd.Series([], dtype="float64"), "cnt": pd.Series([], dtype="int64")})
-            return pd.DataFrame({k: np.concatenate(v) for k, v in cols.items()})
-
-        schema = f"id {id_type}, j int, label int, other int, dsum double, cnt bigint"
-        sums_df = (q_rows.unionByName(r_rows).groupBy("qt", "rt").applyInPandas(tile, schema)
-                         .groupBy("id", "j", "label", "other")
-                         .agg(F.sum("dsum").alias("dsum"), F.sum("cnt").alias("cnt")))
-        own = F.col("other") == F.col("label")
-        per = sums_df.groupBy("id", "j", "label").agg(
-            F.sum(F.when(own, F.col("dsum"))).alias("own_sum"), F.sum(F.when(own, F.col("cnt"))).alias("own_cnt"),
-            F.min(F.when(~own, F.col("dsum") / F.col("cnt"))).alias("b"))
-        a = F.col("own_sum") / (F.col("own_cnt") - 1)
-        top = F.greatest(a, F.col("b"))
-        sv = F.when(F.col("own_cnt") <= 1, F.lit(0.0)).when(top == 0, F.lit(0.0)).otherwise((F.col("b") - a) / top)
-        for row in per.groupBy("j").agg(F.avg(sv).alias("s")).collect():
-            silhouettes[int(row["j"])] = float(row["s"])
+        chosen = points.select("id", F.array(*(F.col("labels")[j] for j in live)).alias("labels"), "x")
+        sizes = [dict(zip(map(int, summaries[j].labels), map(int, summaries[j].sizes))) for j in live]
+        silhouettes.update(zip(live, mean_silhouettes(chosen, sizes, dim)))
     return [{"inertia": sm.inertia(), "silhouette": silhouettes[j], "davies_bouldin": sm.davies_bouldin(),
              "calinski_harabasz": sm.calinski_harabasz()} for j, sm in enumerate(summaries)]
 
