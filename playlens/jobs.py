@@ -9,6 +9,8 @@ root (see :mod:`playlens.session`).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +38,7 @@ from .streaming import saved_tracks as SST
 from .session import new_run_dir, output_root as sinks_root, path_exists, prepare, source_dir
 from .sources import sinks
 from .sources import tables as T
+from .sources.manifest import keep, kept_paths, read_kept
 from .sources.log_lines import split_lines
 
 
@@ -221,7 +224,10 @@ def gender_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
 def user_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build and write the feature table; return it as written."""
     prepare(spark)
-    return sinks.write_and_read(_features(spark, tables_dir), new_run_dir(spark, "user_features"))
+    path = new_run_dir(spark, "user_features")
+    features = sinks.write_and_read(_features(spark, tables_dir), path)
+    keep(spark, tables_dir, {"user_features": path})
+    return features
 
 
 def scale_standard(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -312,14 +318,14 @@ def _saved_points(spark: SparkSession, tables_dir: str, label_col: str = "kmeans
 
 
 def kmeans_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Best of 10 k-means starts (k = 5); writes centres and quality metrics."""
+    """Best of 10 k-means starts (k = 5); keeps the model for scoring, and its quality metrics."""
     prepare(spark)
     mi = _model_input(spark, tables_dir)
     model = MD.fit_kmeans(mi.points, mi.columns, K_DEFAULT, 10, 300, SEED)
     labels = model.labels.select(F.col("id").alias("user_id"), "cluster")
     run = new_run_dir(spark, "kmeans_fit")
-    written = sinks.write_and_read(labels, f"{run}/labels")
-    sinks.write_table(model.centres_frame(spark), f"{run}/centres")
+    saved = MS.save_model(spark, run, mi.stats, mi.columns, model.centres_frame(spark), labels)
+    written = spark.read.parquet(saved["kmeans_labels"])
     lp = written.select(F.col("user_id").alias("id"), F.col("cluster").alias("label")).join(
         mi.points, "id")
     ev = M.evaluation_row(lp, "K-Means Clustering")
@@ -328,7 +334,8 @@ def kmeans_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
                                      "calinski_harabasz": ev["calinski_harabasz"]},
                              {"inertia": "double", "silhouette": "double", "davies_bouldin": "double",
                               "calinski_harabasz": "double"})
-    sinks.write_table(metrics, f"{run}/metrics")
+    saved["kmeans_metrics"] = sinks.write_table(metrics, f"{run}/metrics")
+    keep(spark, tables_dir, saved | {"model": run})
     return written
 
 
@@ -353,10 +360,17 @@ def kmeans_best_k(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def kmeans_centers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Centres of the k-means fit, coordinate by coordinate, in standardised space."""
+    """Centres of the kept k-means fit, coordinate by coordinate, in standardised space."""
+    return _kept_or_made(spark, tables_dir, "centres", kmeans_fit)
+
+
+def _kept_or_made(spark: SparkSession, tables_dir: str, name: str,
+                  job: Callable[[SparkSession, str], DataFrame]) -> DataFrame:
+    """A table that an earlier job kept; ``job`` makes it if there is none yet."""
     prepare(spark)
-    mi = _model_input(spark, tables_dir)
-    return MD.fit_kmeans(mi.points, mi.columns, K_DEFAULT, 10, 300, SEED).centres_frame(spark)
+    if name not in kept_paths(spark, tables_dir):
+        job(spark, tables_dir)
+    return read_kept(spark, tables_dir, name)
 
 
 def kmeans_minibatch(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -497,37 +511,29 @@ def migration_crosstab(spark: SparkSession, tables_dir: str) -> DataFrame:
 N_BLOCKS = 4
 
 
-def _fit_cocluster(spark: SparkSession, tables_dir: str) -> DataFrame:
-    cells = sinks.materialize(_cells(spark, tables_dir))
-    return CC.cocluster_fit(cells, N_BLOCKS, n_starts=10, seed=SEED)
-
-
 def cocluster_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fit the co-clustering; write both label tables and its evaluation."""
+    """Fit the co-clustering; keep both label tables and its evaluation."""
     prepare(spark)
     cells = sinks.materialize(_cells(spark, tables_dir))
     run = new_run_dir(spark, "cocluster_fit")
     fit = sinks.write_and_read(CC.cocluster_fit(cells, N_BLOCKS, n_starts=10, seed=SEED), f"{run}/labels")
     users, artists = CC.fitted_block_labels(fit)
-    sinks.write_table(users, f"{run}/user_labels")
-    sinks.write_table(artists, f"{run}/artist_labels")
     ev = CC.evaluate_coclustering(CC.cocluster_stats(cells, users, artists, N_BLOCKS), users, artists)
-    sinks.write_table(M.scalar_frame(spark, ev, COCLUSTER_EVAL_TYPES), f"{run}/evaluation")
+    keep(spark, tables_dir, {
+        "cocluster_users": sinks.write_table(users, f"{run}/user_labels"),
+        "cocluster_artists": sinks.write_table(artists, f"{run}/artist_labels"),
+        "cocluster_evaluation": sinks.write_table(M.scalar_frame(spark, ev, COCLUSTER_EVAL_TYPES), f"{run}/evaluation")})
     return fit
 
 
 def cocluster_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Listener to co-cluster membership from the co-clustering fit."""
-    prepare(spark)
-    users, _ = CC.fitted_block_labels(_fit_cocluster(spark, tables_dir))
-    return users
+    """Listener to co-cluster membership from the kept co-clustering fit."""
+    return _kept_or_made(spark, tables_dir, "cocluster_users", cocluster_fit)
 
 
 def cocluster_artists(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Artist to co-cluster membership from the co-clustering fit."""
-    prepare(spark)
-    _, artists = CC.fitted_block_labels(_fit_cocluster(spark, tables_dir))
-    return artists
+    """Artist to co-cluster membership from the kept co-clustering fit."""
+    return _kept_or_made(spark, tables_dir, "cocluster_artists", cocluster_fit)
 
 
 def _saved_blocks(spark: SparkSession, tables_dir: str):
@@ -742,14 +748,15 @@ def recommendations_table(spark: SparkSession, tables_dir: str) -> DataFrame:
             .unionByName(_by_model(spark, tables_dir, "bicluster", lists, peers, top_up)
                          .withColumn("model", F.lit("biclustering")))
             .select("model", "account_id", "rank", "artist", "track", "tier"))
-    table_dir = f"{sinks_root(spark)}/recommendations"
-    version = sinks.publish_version(both, table_dir)
+    version = sinks.publish_version(both, f"{sinks_root(spark)}/recommendations")
+    keep(spark, tables_dir, {"recommendations": version})
     return spark.read.parquet(version)
 
 
 def recommendation_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Both models' recommendations judged by what the listeners played afterwards."""
-    return count_hits(recommendations_table(spark, tables_dir), T.read_accounts(spark, tables_dir),
+    """Both models' published recommendations judged by what the listeners played afterwards."""
+    published = _kept_or_made(spark, tables_dir, "recommendations", recommendations_table)
+    return count_hits(published, T.read_accounts(spark, tables_dir),
                       T.read_plays(spark, tables_dir), T.read_recent_plays(spark, tables_dir))
 
 
@@ -767,7 +774,10 @@ def scan_results(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_result_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the run's six result tables (on saved labels); report their row counts."""
+    """Write the run's six result tables (on saved labels); report their row counts.
+
+    Later jobs find them by name (``results/<table>``); a rerun replaces all six at once.
+    """
     prepare(spark)
     feats = sinks.materialize(_features(spark, tables_dir))
     labels = T.read_label_table(spark, tables_dir)
@@ -781,7 +791,10 @@ def write_result_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
         "crosstab": M.migration_crosstab(assignments),
         "segments": SG.segment_export(feats, labels, SG.behavior_groups(feats)),
     }
-    return AN.write_results(tables, new_run_dir(spark, "results"))
+    run = new_run_dir(spark, "results")
+    written = AN.write_results(tables, run)
+    keep(spark, tables_dir, {f"results/{name}": f"{run}/{name}" for name in tables})
+    return written
 
 
 def write_metrics_json(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -798,16 +811,20 @@ def write_metrics_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def model_save_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fit and save the model tables, then score listeners from the saved tables alone."""
+    """Fit and keep both models and the feature table, then score listeners from what was kept."""
+    for job in (user_features, kmeans_fit, cocluster_fit):
+        job(spark, tables_dir)
+    return score_kept_features(spark, tables_dir)
+
+
+def score_kept_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score the kept feature table with the kept model; reads none of the service's tables."""
     prepare(spark)
-    feats = sinks.materialize(_features(spark, tables_dir))
-    mi = MD.model_input(feats)
-    km = MD.fit_kmeans(mi.points, mi.columns, K_DEFAULT, 10, 300, SEED)
-    fit = CC.cocluster_fit(sinks.materialize(_cells(spark, tables_dir)), N_BLOCKS, 10, SEED)
-    model_dir = new_run_dir(spark, "model")
-    MS.save_model(spark, model_dir, mi.stats, mi.columns, km.centres_frame(spark),
-                  km.labels.select(F.col("id").alias("user_id"), "cluster"), fit)
-    return MS.score(spark, model_dir, feats)
+    kept = kept_paths(spark, tables_dir)
+    missing = {"user_features", "model"} - kept.keys()
+    if missing:
+        raise ValueError(f"nothing to score with: no job has kept {sorted(missing)} for {tables_dir}")
+    return MS.score(spark, kept["model"], spark.read.parquet(kept["user_features"]))
 
 
 def save_segments(spark: SparkSession, tables_dir: str) -> str:
