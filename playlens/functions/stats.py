@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import struct
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,8 +38,8 @@ def _positions(n: int, q: float) -> tuple[int, int, float]:
     return lo, min(lo + 1, n - 1), pos - lo
 
 
-def _select(keys: DataFrame, wanted: dict[str, list[float]]) -> tuple[dict[str, int], dict[tuple[str, int], int]]:
-    """The row count of each column ``f`` in ``keys`` (f, k), and the keys at the ranks its quantiles need."""
+def _select(keys: DataFrame, ranks: Callable[[int], set[int]]) -> tuple[dict[str, int], dict[tuple[str, int], int]]:
+    """The row count n of each column ``f`` in ``keys`` (f, k), and its keys at the ranks wanted for n."""
     spark = keys.sparkSession
     counts: dict[str, int] = {}
     found: dict[tuple[str, int], int] = {}
@@ -58,8 +59,7 @@ def _select(keys: DataFrame, wanted: dict[str, list[float]]) -> tuple[dict[str,
             held.setdefault((row["f"], row["digit"] >> (last - shift) if last < 64 else None), []).append(row)
         if last == 64:
             counts = {f: sum(row["n"] for row in own) for (f, _), own in held.items()}
-            open_ranks = {(f, rank): (None, rank) for f, n in counts.items() for q in wanted[f]
-                          for rank in _positions(n, q)[:2]}
+            open_ranks = {(f, rank): (None, rank) for f, n in counts.items() for rank in ranks(n)}
         sizes = {}
         for (f, rank), (bucket, place) in list(open_ranks.items()):
             for row in sorted(held[f, bucket], key=lambda row: row["digit"]):
@@ -84,7 +84,7 @@ def exact_quantiles(df: DataFrame, columns: list[str], qs: list[float]) -> dict[
     """
     pairs = F.array(*(F.struct(F.lit(c).alias("f"), F.col(c).cast("double").alias("v")) for c in columns))
     keys = df.select(F.inline(pairs)).where("v IS NOT NULL").select("f", ordered_bits(F.col("v")).alias("k"))
-    counts, found = _select(keys, {c: qs for c in columns})
+    counts, found = _select(keys, lambda n: {rank for q in qs for rank in _positions(n, q)[:2]})
     out: dict[str, dict[float, float | None]] = {c: dict.fromkeys(qs) for c in columns}
     for c, n in counts.items():
         for q in qs:
@@ -92,3 +92,10 @@ def exact_quantiles(df: DataFrame, columns: list[str], qs: list[float]) -> dict[
             a, b = _double(found[c, lo]), _double(found[c, hi])
             out[c][q] = a + (b - a) * part if b != a else a
     return out
+
+
+def nth_smallest(df: DataFrame, column: str, n: int) -> int | None:
+    """The ``n``-th smallest whole number of a column (from 1), or None if it has fewer."""
+    keys = df.select(F.lit(column).alias("f"), F.col(column).cast("long").alias("k")).where("k IS NOT NULL")
+    _, found = _select(keys, lambda count: {n - 1} if 0 < n <= count else set())
+    return found.get((column, n - 1))

@@ -859,7 +859,7 @@ def analysis_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole batch run on fitted models; lists the result tables written."""
     prepare(spark)
     return AN.run_analysis(spark, T.read_plays(spark, tables_dir), T.read_profile_table(spark, tables_dir),
-                           new_run_dir(spark, "analysis"), K_DEFAULT, N_BLOCKS, SEED)
+                           new_run_dir(spark, "analysis"), AN.Options(k=K_DEFAULT, n_blocks=N_BLOCKS, seed=SEED))
 
 
 # ----------------------------------------------------------------- vector tables

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.stats import nth_smallest
 from ..sources.tables import PLAY_COLUMNS
 
 DEFAULT_MIN_ARTIST_PLAYS = 5
@@ -52,8 +53,16 @@ def dataset_stats(clean: DataFrame) -> DataFrame:
 
 
 def scan_prefix(plays: DataFrame, n: int = 1_000_000) -> DataFrame:
-    """The first ``n`` rows of the log by ``seq`` (a distributed top-n)."""
-    return plays.select(*PLAY_COLUMNS).orderBy("seq").limit(n)
+    """The first ``n`` rows of the log by ``seq`` (unique).
+
+    The place of the n-th row is found by counting, so taking the rows is a filter
+    that the scan can use, and nothing is sorted or moved.
+    """
+    last = nth_smallest(plays, "seq", n)
+    rows = plays.select(*PLAY_COLUMNS)
+    if last is not None:
+        return rows.where(F.col("seq") <= last)
+    return rows if n > 0 else rows.limit(0)
 
 
 def user_sample_key(seed: int):

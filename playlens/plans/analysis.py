@@ -8,6 +8,9 @@ never recomputes an earlier one.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,10 +20,11 @@ from ..operators import cluster_analysis as CA
 from ..operators import cocluster as CC
 from ..operators import features as FE
 from ..operators import metrics as M
+from ..operators import pca as PCA
 from ..operators import segments as SG
 from ..sources import sinks
 from . import model_store
-from .modeling import fit_kmeans, model_input
+from .modeling import fit_kmeans, model_input, sweep
 
 DATASET_STATS = T.StructType([
     T.StructField("n_plays", T.LongType()), T.StructField("n_users", T.LongType()),
@@ -35,6 +39,8 @@ COCLUSTER_METRICS = T.StructType([
 COMPARISON = T.StructType([
     T.StructField("adjusted_rand", T.DoubleType()), T.StructField("normalized_mutual_info", T.DoubleType()),
 ])
+SWEEP = T.StructType([T.StructField("k", T.IntegerType())] + [
+    T.StructField(name, T.DoubleType()) for name in ("inertia", "silhouette", "davies_bouldin", "calinski_harabasz")])
 METRICS_DOCUMENT = T.StructType([
     T.StructField("dataset_stats", DATASET_STATS),
     T.StructField("kmeans_metrics", M.EVALUATION_SCHEMA),
@@ -75,10 +81,32 @@ def write_results(tables: dict[str, DataFrame], run_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, rows bigint")
 
 
+@dataclass
+class Options:
+    """What a batch run reads and fits.  ``rows`` and ``listeners`` limit the input for
+    a trial run; by default everything is read."""
+
+    rows: int | None = None
+    listeners: int | None = None
+    min_artist_plays: int = C.DEFAULT_MIN_ARTIST_PLAYS
+    min_user_plays: int = C.DEFAULT_MIN_USER_PLAYS
+    k: int = 5
+    n_blocks: int = 4
+    seed: int = 42
+    #: Numbers of clusters to compare; none skips the comparison.
+    sweep: Sequence[int] = ()
+
+
 def run_analysis(spark: SparkSession, plays: DataFrame, profiles: DataFrame, run_dir: str,
-                 k: int = 5, n_blocks: int = 4, seed: int = 42) -> DataFrame:
+                 options: Options = Options()) -> DataFrame:
     """The whole run on fitted models; returns ``(table_name, rows)`` per written table."""
-    clean = sinks.write_and_read(C.clean_plays(plays), f"{run_dir}/clean_plays")
+    k, n_blocks, seed = options.k, options.n_blocks, options.seed
+    if options.rows is not None:
+        plays = C.scan_prefix(plays, options.rows)
+    if options.listeners is not None:
+        plays = C.sample_users(plays, options.listeners, seed)
+    clean = sinks.write_and_read(C.clean_plays(plays, options.min_artist_plays, options.min_user_plays),
+                                 f"{run_dir}/clean_plays")
     stats_row = C.dataset_stats(clean).first()
     cells = sinks.write_and_read(FE.interaction_counts(clean), f"{run_dir}/interactions")
     features = sinks.write_and_read(FE.user_features(clean, profiles), f"{run_dir}/user_features")
@@ -109,6 +137,14 @@ def run_analysis(spark: SparkSession, plays: DataFrame, profiles: DataFrame, run
         "crosstab": M.migration_crosstab(labels),
         "segments": SG.segment_export(features, labels, groups),
     }
+    results["cluster_profile"] = CA.cluster_profile(features, labels)
+    results["discriminative_features"] = CA.discriminative_features(results["cluster_profile"])
+    mean, components, ratios = PCA.principal_components(mi.points, len(mi.columns))
+    results["projection"] = PCA.project(mi.points, mean, components, ratios).withColumnRenamed("id", "user_id").join(
+        km_labels, "user_id")
+    if options.sweep:
+        rows = sweep(mi.points, list(options.sweep), 10, 300, seed)
+        results["k_sweep"] = spark.createDataFrame([tuple(row[name] for name in SWEEP.fieldNames()) for row in rows], SWEEP)
     written = write_results(results, f"{run_dir}/results")
     doc = metrics_document(spark, stats_row, km_eval, bc_eval, agreement, k, n_blocks)
     write_metrics(doc, f"{run_dir}/analysis_results.json")

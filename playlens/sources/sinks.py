@@ -36,14 +36,14 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
+def write_text(spark: SparkSession, path: str, text: str) -> None:
     fs, target = file_system(spark, path)
     out = fs.create(target, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
 
 
-def _read_text(spark: SparkSession, path: str) -> str | None:
+def read_text(spark: SparkSession, path: str) -> str | None:
     fs, target = file_system(spark, path)
     if not fs.exists(target):
         return None
@@ -60,13 +60,13 @@ def publish_version(df: DataFrame, table_dir: str) -> str:
     """
     version = f"{table_dir.rstrip('/')}/v-{uuid.uuid4().hex[:12]}"
     write_table(df, version)
-    _write_text(df.sparkSession, f"{table_dir.rstrip('/')}/_LATEST", json.dumps({"path": version}))
+    write_text(df.sparkSession, f"{table_dir.rstrip('/')}/_LATEST", json.dumps({"path": version}))
     return version
 
 
 def read_latest(spark: SparkSession, table_dir: str) -> DataFrame | None:
     """The newest published version of a table, or None if none exists."""
-    text = _read_text(spark, f"{table_dir.rstrip('/')}/_LATEST")
+    text = read_text(spark, f"{table_dir.rstrip('/')}/_LATEST")
     if not text:
         return None
     return spark.read.parquet(json.loads(text)["path"])
@@ -74,5 +74,5 @@ def read_latest(spark: SparkSession, table_dir: str) -> DataFrame | None:
 
 def write_json_document(spark: SparkSession, path: str, document: dict) -> str:
     """Write one JSON document (a single file) to ``path``."""
-    _write_text(spark, path, json.dumps(document, indent=2, default=str))
+    write_text(spark, path, json.dumps(document, indent=2, default=str))
     return path

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import path_exists
+
 PLAY_LOG = T.StructType([
     T.StructField("seq", T.LongType()),
     T.StructField("user_id", T.StringType()),
@@ -143,7 +145,11 @@ def read_saved_labels(spark: SparkSession, path: str, strict: bool = True) -> Da
 
 
 def read_label_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_saved_labels(spark, table_path(tables_dir, "saved_assignments"), strict=False)
+    """The saved labels; without a table there are none, as before the first model run."""
+    path = table_path(tables_dir, "saved_assignments")
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], SAVED_LABELS)
+    return read_saved_labels(spark, path, strict=False)
 
 
 def read_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
