@@ -10,10 +10,12 @@ session goes on where the last one stopped.
 
 from __future__ import annotations
 
+import sys
 from collections import OrderedDict
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
@@ -24,6 +26,9 @@ from ..operators.saved import CAP
 from ..session import path_exists
 from ..sources.tables import SAVED_ACTIONS
 
+# Spark also loads the processor in a helper process that does not have this package on its path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 LISTS = "account_id string, position int, artist string, track string, committed_at string, seq bigint"
 #: Files of about this size together make one micro-batch (a larger file is one of its own).

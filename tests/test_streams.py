@@ -161,7 +161,9 @@ def test_second_session_reads_only_new_files(sf0001, scratch):
     root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 
     def session():
-        done = subprocess.run([sys.executable, "-c", SESSION, tables, shared], capture_output=True, text=True, cwd=root,
+        # Started elsewhere, as on a cluster: Python finds the package only in the main process.
+        code = f"import sys; sys.path.insert(0, {root!r})\n{SESSION}"
+        done = subprocess.run([sys.executable, "-c", code, tables, shared], capture_output=True, text=True, cwd=scratch,
                               check=True)
         batches = {path: len([name for name in os.listdir(path) if name.isdigit()])
                    for path in glob.glob(f"{shared}/playlens-results/*/source-*/checkpoint/commits")}
