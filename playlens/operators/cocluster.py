@@ -181,10 +181,7 @@ def cocluster_fit(cells: DataFrame, k: int = 4, n_starts: int = 10, seed: int =
     """``(side, id, bicluster)`` for every listener and artist of the cells,
     labels numbered by the smallest id (listener id or artist name) of each
     group."""
-    pts = spectral_points(cells, k)
-    prepared = KM.prepare_points(pts.select("id", "x"))
-    fit = KM.fit_many(pts, [k], n_starts, max_iter, seed, prepared)[k]
-    labels = KM.assign(prepared[0], fit.centres).select("id", "cluster")
+    labels, _ = KM.fit_one(spectral_points(cells, k).select("id", "x"), k, n_starts, max_iter, seed)
     side = F.when(F.col("id").startswith("u:"), F.lit("user")).otherwise(F.lit("artist"))
     named = labels.select(side.alias("side"), F.expr("substring(id, 3)").alias("name"), "cluster")
     firsts = named.groupBy("cluster").agg(F.min("name").alias("first")).collect()

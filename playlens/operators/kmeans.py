@@ -290,9 +290,21 @@ def fit_many(points: DataFrame, ks: list[int], n_starts: int = 10, max_iter: int
     return out
 
 
-def labels_of(points: DataFrame, fit: FitResult) -> tuple[DataFrame, np.ndarray]:
+def fit_one(points: DataFrame, k: int, n_starts: int = 10, max_iter: int = 300,
+            seed: int = 42) -> tuple[DataFrame, FitResult]:
+    """The best fit for one ``k`` and every point's stored label ``(id, cluster)``."""
+    prepared = prepare_points(points)
+    try:
+        fit = fit_many(points, [k], n_starts, max_iter, seed, prepared).get(k)
+        if fit is None:
+            raise ValueError(f"{k} clusters need at least {k} distinct points")
+        return materialize(assign(prepared[0], fit.centres).select("id", "cluster")), fit
+    finally:
+        prepared[0].unpersist()
+
+
+def labels_of(labelled: DataFrame, fit: FitResult) -> tuple[DataFrame, np.ndarray]:
     """Renumbered labels ``(id, cluster)`` and the centres in that numbering."""
-    labelled = assign(points, fit.centres).select("id", "cluster")
     renum, mapping = renumber(labelled)
     centres = np.zeros_like(fit.centres)
     for old, new in mapping.items():

@@ -43,10 +43,8 @@ def kmeans_labels(embeddings: DataFrame, k: int = 10, n_starts: int = 10, seed:
     """``(vec_id, cluster)`` numbered by smallest vec_id, and the fit's record:
     inertia plus agreement with the given labels (rows with a label)."""
     pts = valid_vectors(embeddings, dim).checkpoint(eager=True)
-    prepared = KM.prepare_points(pts.select("id", "x"))
-    fit = KM.fit_many(pts, [k], n_starts, 300, seed, prepared)[k]
-    labels, _ = KM.labels_of(prepared[0], fit)
-    labels = labels.checkpoint(eager=True)
+    labelled, fit = KM.fit_one(pts.select("id", "x"), k, n_starts, 300, seed)
+    labels, _ = KM.labels_of(labelled, fit)
     pairs = labels.join(pts.select("id", "label"), "id").where(F.col("label").isNotNull())
     table = M.contingency(pairs, "cluster", "label")
     record = {"inertia": fit.inertia, "adjusted_rand": M.adjusted_rand_from(table),

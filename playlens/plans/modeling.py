@@ -59,12 +59,8 @@ class KMeansModel:
 
 def fit_kmeans(points: DataFrame, columns: list[str], k: int = 5, n_starts: int = 10,
                max_iter: int = 300, seed: int = 42) -> KMeansModel:
-    prepared = KM.prepare_points(points)
-    fit = KM.fit_many(points, [k], n_starts, max_iter, seed, prepared).get(k)
-    if fit is None:
-        prepared[0].unpersist()
-        raise ValueError(f"{k} clusters need at least {k} distinct points")
-    labels, centres = KM.labels_of(prepared[0], fit)
+    labelled, fit = KM.fit_one(points, k, n_starts, max_iter, seed)
+    labels, centres = KM.labels_of(labelled, fit)
     return KMeansModel(labels=labels, centres=centres, inertia=fit.inertia, columns=columns)
 
 

@@ -40,6 +40,12 @@ def test_separate_parts_are_told_apart(spark):
     assert fit.count() == 28
 
 
+def test_more_groups_than_points_is_an_error(spark):
+    cells = spark.createDataFrame([("u1", "a", 1)], "user_id string, artist string, play_count long")
+    with pytest.raises(ValueError, match="distinct points"):
+        CC.cocluster_fit(cells, k=4)
+
+
 def test_too_few_artists_for_the_embedding(spark):
     rows = [("u1", "a", 1), ("u2", "a", 2), ("u3", "b", 1)]
     fit = CC.cocluster_fit(spark.createDataFrame(rows, "user_id string, artist string, play_count long"), k=2)
