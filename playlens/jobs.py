@@ -27,6 +27,7 @@ from .operators.recommendation_hits import recommendation_hits as count_hits
 from .operators.saved_periods import saved_track_periods as periods_of
 from .operators import search as SR
 from .operators import segments as SG
+from .operators.similar_artists import similar_artists as artists_alike
 from .plans import analysis as AN
 from .plans import embedding_analysis as EA
 from .plans import model_store as MS
@@ -185,6 +186,12 @@ def normalize_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FE.normalize_rows(_cells(spark, tables_dir))
 
 
+def similar_artists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten artists most like each artist by who listens to them and how much."""
+    prepare(spark)
+    return artists_alike(FE.normalize_rows(_cells(spark, tables_dir)))
+
+
 def matrix_sparsity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shape and emptiness of the listener-by-artist matrix and the fill of its corner."""
     prepare(spark)
