@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .operators import clean as C
+from .operators import artist_taste as TA
 from .operators import cocluster as CC
 from .operators import cluster_analysis as CA
 from .operators import features as FE
@@ -192,6 +193,28 @@ def similar_artists(spark: SparkSession, tables_dir: str) -> DataFrame:
     return artists_alike(FE.normalize_rows(_cells(spark, tables_dir)))
 
 
+def artist_recommender(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Twenty artists for every listener to discover, from tastes learned from all play counts.
+
+    The learned factors are kept as ``listener_tastes`` and ``artist_tastes``.  How many
+    picks listeners went on to play, beside those of a plain popularity list, is kept as
+    ``taste_hits``.
+    """
+    prepare(spark)
+    cells = _cells(spark, tables_dir).checkpoint()
+    folder = new_run_dir(spark, "artist_tastes")
+    tastes = [sinks.write_and_read(table, f"{folder}/{name}")
+              for table, name in zip(TA.learn_tastes(cells), ("listeners", "artists"))]
+    picks = sinks.write_and_read(TA.unplayed_artists(*tastes, cells), f"{folder}/picks")
+    popular = TA.unplayed_artists(*TA.popularity(cells), cells)
+    both = (picks.withColumn("model", F.lit("tastes"))
+            .unionByName(popular.withColumn("model", F.lit("popularity"))))
+    sinks.write_table(TA.count_hits(both, T.read_recent_plays(spark, tables_dir)), f"{folder}/hits")
+    keep(spark, tables_dir, {"listener_tastes": f"{folder}/listeners", "artist_tastes": f"{folder}/artists",
+                             "taste_hits": f"{folder}/hits"})
+    return picks
+
+
 def matrix_sparsity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shape and emptiness of the listener-by-artist matrix and the fill of its corner."""
     prepare(spark)
