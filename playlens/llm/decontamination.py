@@ -9,6 +9,10 @@ them holds any such passage whole.
 *Verification.*  Only bands that reach the bound are aligned, by an edit distance
 restricted to the band.
 
+Runs of one repeated byte are first shortened to what the longest item could reach
+into, which changes no distance, and shared q-grams are counted in portions, so that
+common q-grams cannot fill the memory.
+
 Letters A-Z match in either case and any white space matches a space.  Edits are
 counted in bytes of UTF-8.
 """
@@ -30,6 +34,8 @@ Q = 8
 EDIT_RATE = 0.1
 INDEX_BYTES = 4 << 20
 ALIGNED = 512
+#: Shared q-grams counted at once.
+PORTION = 1 << 21
 _FOLD = LOWER.copy()
 _FOLD[0x09:0x0E] = 0x20
 _FILTER_BITS = 22
@@ -118,54 +124,105 @@ def banded_distances(items: list[bytes], windows: list[tuple[bytes, int]], width
     return distances
 
 
+def _shortened(data: np.ndarray, bounds: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """The texts with every run of one byte cut to ``limit`` bytes.
+
+    A part of a text that an item can match is shorter than ``limit``, so it never
+    spans a run that was cut, and what it holds of one end of the run is still there.
+    """
+    change = data[1:] != data[:-1]
+    inner = bounds[(bounds > 0) & (bounds < len(data))]
+    change[inner - 1] = True
+    starts = np.r_[0, np.flatnonzero(change) + 1]
+    lengths = np.diff(np.r_[starts, len(data)])
+    if not len(data) or lengths.max() <= limit:
+        return data, bounds
+    long = np.flatnonzero(lengths > limit)
+    keep = np.ones(len(data), bool)
+    for k in long.tolist():
+        keep[starts[k] + limit:starts[k] + lengths[k]] = False
+    cut = np.r_[0, np.cumsum(lengths[long] - limit)]
+    return data[keep], bounds - cut[np.searchsorted(starts[long], bounds)]
+
+
+def _hits(index: Index, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(place, q-gram, text) of every q-gram that some item holds too."""
+    at, hit = [], []
+    for start in range(0, len(data), BLOCK_BYTES):
+        codes = _grams(data[start:start + BLOCK_BYTES + Q - 1])
+        near = np.flatnonzero(index.filter[_slot(codes)])
+        place = np.minimum(np.searchsorted(index.codes, codes[near]), len(index.codes) - 1)
+        true = index.codes[place] == codes[near]
+        at.append(near[true] + start)
+        hit.append(place[true])
+    at, hit = np.concatenate(at or [bounds[:0]]), np.concatenate(hit or [bounds[:0]])
+    row = np.searchsorted(bounds, at, side="right") - 1
+    inside = at + Q <= bounds[row + 1]
+    return at[inside], hit[inside], row[inside]
+
+
+def _bands(index: Index, data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(text, item, band) wherever enough q-grams are shared, in portions.
+
+    Bands are counted to their end: what later q-grams may still add to is carried over.
+    """
+    at, hit, row = _hits(index, data, bounds)
+    times = index.first[hit + 1] - index.first[hit]
+    total = np.r_[0, np.cumsum(times)]
+    count, steps = len(index.ids), index.budgets + 1
+    last = np.array([len(text) - Q for text in index.texts])
+    keys, sums = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    start = 0
+    while start < len(at):
+        stop = max(start + 1, int(np.searchsorted(total, total[start] + PORTION, side="right")) - 1)
+        k = np.repeat(np.arange(start, stop), times[start:stop])
+        entry = index.first[hit[k]] + np.arange(total[start], total[stop]) - total[k]
+        item = index.items[entry]
+        band = (at[k] - bounds[row[k]] - index.places[entry]) // steps[item]
+        owner = ((row[k] * count + item) << 32) + (1 << 31)
+        new, found = np.unique(np.concatenate([owner + band, owner + band - 1]), return_counts=True)
+        keys, where = np.unique(np.concatenate([keys, new]), return_inverse=True)
+        sums = np.bincount(where, np.concatenate([sums, found])).astype(np.int64)
+        text, item, band = (keys >> 32) // count, (keys >> 32) % count, (keys & 0xFFFFFFFF) - (1 << 31)
+        done = np.ones(len(keys), bool)
+        if stop < len(at):
+            place = at[stop] - bounds[row[stop]]
+            done = (text < row[stop]) | ((band + 2) * steps[item] <= place - last[item])
+        enough = done & (sums >= index.bounds[item])
+        yield text[enough], item[enough], band[enough]
+        keys, sums = keys[~done], sums[~done]
+        start = stop
+
+
 def _matches(index: Index, texts: pa.Array) -> Iterator[tuple[int, int, int]]:
     """(row, item, edits) of every item found in the texts, the nearest place for each."""
-    data, bounds = flatten(texts)
-    for low, high in row_blocks(bounds):
-        begin, end = int(bounds[low]), int(bounds[high])
-        at, hit = [], []
-        for start in range(begin, end, BLOCK_BYTES):
-            codes = _grams(_FOLD[data[start:min(end, start + BLOCK_BYTES + Q - 1)]])
-            near = np.flatnonzero(index.filter[_slot(codes)])
-            place = np.minimum(np.searchsorted(index.codes, codes[near]), len(index.codes) - 1)
-            true = index.codes[place] == codes[near]
-            at.append(near[true] + start)
-            hit.append(place[true])
-        at, hit = np.concatenate(at or [bounds[:0]]), np.concatenate(hit or [bounds[:0]])
-        row = np.searchsorted(bounds, at, side="right") - 1
-        inside = at + Q <= bounds[row + 1]
-        at, hit, row = at[inside], hit[inside], row[inside]
-        times = index.first[hit + 1] - index.first[hit]
-        entry = np.repeat(index.first[hit], times) + np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
-        item = index.items[entry]
-        diagonal = np.repeat(at - bounds[row], times) - index.places[entry]
-        step = index.budgets[item] + 1
-        band = diagonal // step
-        owner = (np.repeat(row - low, times) * len(index.ids) + item) << 32
-        keys, counts = np.unique(np.concatenate([owner + band, owner + band - 1]) + (1 << 31), return_counts=True)
-        pair, band = keys >> 32, (keys & 0xFFFFFFFF) - (1 << 31)
-        item = pair % max(1, len(index.ids))
+    flat, offsets = flatten(texts)
+    limit = max(map(len, index.texts)) + int(index.budgets.max()) + 1
+    for low, high in row_blocks(offsets):
+        data, bounds = _shortened(_FOLD[flat[offsets[low]:offsets[high]]], offsets[low:high + 1] - offsets[low], limit)
         best: dict[tuple[int, int], int] = {}
-        open_pairs, windows = [], []
-        for k in np.flatnonzero(counts >= index.bounds[item]).tolist():
-            i, r = int(item[k]), int(pair[k]) // len(index.ids) + low
-            step = int(index.budgets[i]) + 1
-            first = int(band[k]) * step
-            window = data[bounds[r] + max(0, first):min(bounds[r + 1], bounds[r] + first + 2 * step + len(index.texts[i]))]
-            window = _FOLD[window].tobytes()
-            if index.texts[i] in window:
-                best[r, i] = 0
-            else:
-                open_pairs.append((r, i))
-                windows.append((window, max(0, -first)))
-        for start in range(0, len(windows), ALIGNED):
-            pairs = open_pairs[start:start + ALIGNED]
-            width = 2 * int(max(index.budgets[i] for _, i in pairs)) + 2
-            edits = banded_distances([index.texts[i] for _, i in pairs], windows[start:start + ALIGNED], width)
-            for (r, i), found in zip(pairs, edits.tolist()):
-                if found <= index.budgets[i]:
-                    best[r, i] = min(found, best.get((r, i), found))
-        yield from ((r, i, edits) for (r, i), edits in best.items())
+        for rows, items, bands in _bands(index, data, bounds):
+            waiting: dict[tuple[int, int, bytes, int], None] = {}  # equal windows are aligned once
+            for r, i, band in zip(rows.tolist(), items.tolist(), bands.tolist()):
+                if best.get((r, i)) == 0:
+                    continue
+                step = int(index.budgets[i]) + 1
+                first = band * step
+                window = data[bounds[r] + max(0, first):min(bounds[r + 1], bounds[r] + first + 2 * step + len(index.texts[i]))]
+                window = window.tobytes()
+                if index.texts[i] in window:
+                    best[r, i] = 0
+                else:
+                    waiting[r, i, window, max(0, -first)] = None
+            windows = [w for w in waiting if best.get(w[:2]) != 0]
+            for start in range(0, len(windows), ALIGNED):
+                part = windows[start:start + ALIGNED]
+                width = 2 * int(max(index.budgets[i] for _, i, _, _ in part)) + 2
+                edits = banded_distances([index.texts[i] for _, i, _, _ in part], [w[2:] for w in part], width)
+                for (r, i, _, _), found in zip(part, edits.tolist()):
+                    if found <= index.budgets[i]:
+                        best[r, i] = min(found, best.get((r, i), found))
+        yield from ((r + low, i, edits) for (r, i), edits in best.items())
 
 
 def _indexes(items: DataFrame, item_col: str, text_col: str) -> Iterator[Index]:
