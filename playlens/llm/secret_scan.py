@@ -31,8 +31,9 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 #: A compressed layer that unpacks to more than this is counted as unread instead of filling the memory.
 UNPACKED_BYTES = 64 << 20
 
-_PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
-_ESCAPES = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+|(?:\\x[0-9A-Fa-f]{2})+")
+#: Of each, the first alternatives are escaped escape signs (%2525... or \\x5cx5c...), undone at once.
+_PERCENT = re.compile(r"%(?:25)+|(?:%[0-9A-Fa-f]{2})+")
+_ESCAPES = re.compile(r"\\(?:x5[Cc])+(?=x)|\\(?:u005[Cc])+(?=u)|(?:\\u[0-9A-Fa-f]{4})+|(?:\\x[0-9A-Fa-f]{2})+")
 #: A line break within wrapped base64, also written as an escape.
 _BREAK = re.compile(r"(?:\r?\n|(?:\\r)?\\n)[ \t]*")
 _BASE64 = re.compile(rf"[A-Za-z0-9+/_-]{{16,}}(?:{_BREAK.pattern}[A-Za-z0-9+/_-]+)*={{0,2}}")
@@ -97,11 +98,15 @@ def _placed(data: bytes, encoding: str) -> tuple[str, np.ndarray]:
 
 
 def _percent(run: str) -> tuple[str, np.ndarray, np.ndarray]:
+    if run.startswith("%25"):
+        return "%", np.array([0]), np.array([len(run)])
     text, places = _placed(bytes.fromhex(run.replace("%", "")), "utf-8")
     return text, np.minimum(places[:-1] * 3, len(run) - 3), np.maximum(places[1:] * 3, 3)
 
 
 def _escapes(run: str) -> tuple[str, np.ndarray, np.ndarray]:
+    if run[4:5] == "x" or run[6:7] == "u":
+        return "\\", np.array([0]), np.array([len(run)])
     if run[1] == "x":
         text, places = _placed(bytes.fromhex(run.replace("\\x", "")), "utf-8")
         return text, np.minimum(places[:-1] * 4, len(run) - 4), np.maximum(places[1:] * 4, 4)
