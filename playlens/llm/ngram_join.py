@@ -8,6 +8,10 @@ its own transpose, taken only where the result can matter:
   Only those prefixes form columns.  Shingles are ordered by their corpus
   frequency, so that passages shared by many documents hardly ever enter one, and
   the place of a shared shingle in that order bounds the overlap.
+- *Parities.*  Each row carries 256 bits: whether an odd number of its shingles falls
+  into each of 256 classes.  A shingle that only one of two sets holds turns one bit,
+  so two rows whose bits differ in more places than linked sets may differ in
+  shingles are no pair.
 - *Blocks.*  A block multiplies one pivot document's row with the rows that share
   a prefix column with it, which costs one pair per row instead of all pairs of a
   column.  What a block links is one component and needs no further comparison
@@ -34,6 +38,7 @@ from playlens.llm.textblocks import corpus_table, flatten, mix, row_blocks, shin
 SLOT_BITS = 19
 FLAG_BITS = 22
 _HASH_BITS = 43
+_PARITIES = 256
 
 
 def _sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -56,28 +61,36 @@ def shingle_frequencies(texts: DataFrame, size: int) -> np.ndarray:
     return corpus_table(texts, add, 1 << SLOT_BITS)
 
 
+def _parities(shingles: np.ndarray) -> np.ndarray:
+    """Bit c tells whether an odd number of the shingles belongs to class c."""
+    counts = np.bincount((shingles & np.uint64(_PARITIES - 1)).astype(np.int64), minlength=_PARITIES)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+
+
 def _prints(texts: DataFrame, size: int, percent: int, id_type: str) -> DataFrame:
-    """Per document: the size and two hashes of its shingle set, and the set's prefix."""
+    """Per document: the size, two hashes and the parities of its shingle set, and the set's prefix."""
     frequency = np.minimum(shingle_frequencies(texts, size), (1 << 63 - _HASH_BITS) - 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, first, second, prefixes = [], [], [], []
+            sizes, first, second, prefixes, bits = [], [], [], [], []
             for shingles in _sets(batch.column(1), size):
                 n = len(shingles)
                 keep = n - (percent * n + 99) // 100 + 1 if n else 0
                 # Rare shingles first; what one key stands for may only grow by a collision.
                 keys = frequency[_slots(shingles)] << _HASH_BITS | (shingles >> np.uint64(64 - _HASH_BITS)).astype(np.int64)
                 sizes.append(n)
+                bits.append(_parities(shingles))
                 first.append(int(shingles.sum(dtype=np.uint64).view(np.int64)))
                 second.append(int(mix(shingles).sum(dtype=np.uint64).view(np.int64)))
                 prefixes.append(np.sort(np.partition(keys, keep - 1)[:keep]) if keep else keys)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(first, pa.int64()),
-                 pa.array(second, pa.int64()), pa.array(prefixes, pa.list_(pa.int64()))],
-                names=["id", "n", "s1", "s2", "prefix"])
+                 pa.array(second, pa.int64()), pa.array(prefixes, pa.list_(pa.int64())),
+                 pa.array(bits, pa.list_(pa.int64()))],
+                names=["id", "n", "s1", "s2", "prefix", "bits"])
 
-    return stored(texts.mapInArrow(run, f"id {id_type}, n long, s1 long, s2 long, prefix array<long>"))
+    return stored(texts.mapInArrow(run, f"id {id_type}, n long, s1 long, s2 long, prefix array<long>, bits array<long>"))
 
 
 def _flagged(texts: DataFrame, ids: DataFrame) -> DataFrame:
@@ -160,7 +173,8 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_col: st
     id_type = texts.schema["id"].dataType.simpleString()
     prints = _prints(texts, size, percent, id_type)
     classes = stored(prints.where("n > 0 and id is not null").groupBy("s1", "s2", "n")
-                     .agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"), F.first("prefix").alias("prefix")))
+                     .agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"), F.first("prefix").alias("prefix"),
+                          F.first("bits").alias("bits")))
     columns = stored(_columns(classes, percent).withColumn("root", F.col("id")))
     roots = _resolve(texts, columns, classes.select("id", "n", "prefix"), size, percent, id_type)
     marked = (classes.select("s1", "s2", "n", "id", "copies").join(roots, "id", "left")
@@ -172,7 +186,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_col: st
 
 
 def _columns(classes: DataFrame, percent: int) -> DataFrame:
-    """The matrix columns (g, id, n, reach) in which some two rows may reach the threshold.
+    """The matrix columns (g, id, n, reach, bits) in which some two rows may reach the threshold.
 
     ``reach`` is the largest set that a row can be linked with if g is the first shingle
     they share, because all that they share then comes from g on.  Of two linked rows the
@@ -180,8 +194,8 @@ def _columns(classes: DataFrame, percent: int) -> DataFrame:
     the threshold have no rows.
     """
     postings = (classes.where(F.col("n") * (100 - percent) >= percent)
-                .select("id", "n", F.posexplode(F.array_distinct("prefix")).alias("before", "g"))
-                .select("g", "id", "n", F.expr(f"(n - before) * {100 + percent} div {percent} - n").alias("reach"))
+                .select("id", "n", "bits", F.posexplode(F.array_distinct("prefix")).alias("before", "g"))
+                .select("g", "id", "n", F.expr(f"(n - before) * {100 + percent} div {percent} - n").alias("reach"), "bits")
                 .where(F.col("reach") * 100 >= F.col("n") * percent))
     shared = (postings.groupBy("g").agg(F.count(F.lit(1)).alias("docs"),
                                         F.min(F.when(F.col("reach") >= F.col("n"), F.col("n"))).alias("least"))
@@ -193,11 +207,13 @@ def _resolve(texts: DataFrame, columns: DataFrame, prefixes: DataFrame, size: in
              id_type: str) -> DataFrame:
     """(id, root) of the documents that some link joins to a smaller id.
 
-    ``columns`` has the rows (g, id, n, reach, root) of the matrix columns to compare.
+    ``columns`` has the rows (g, id, n, reach, bits, root) of the matrix columns to compare.
     """
     roots = columns.select("id", "root").limit(0)
+    turned = sum((F.bit_count(F.col("bits")[k].bitwiseXOR(F.col("m_bits")[k])) for k in range(_PARITIES // 64)), F.lit(0))
     near = ((F.least("n", "m") * 100 >= F.greatest("n", "m") * percent)
-            & (F.col("n") <= F.col("m_reach")) & (F.col("m") <= F.col("reach")))
+            & (F.col("n") <= F.col("m_reach")) & (F.col("m") <= F.col("reach"))
+            & (turned * (100 + percent) <= (F.col("n") + F.col("m")) * (100 - percent)))
     rows = None
     while True:
         # Rows of a column that one component holds whole need no comparison.
@@ -212,17 +228,18 @@ def _resolve(texts: DataFrame, columns: DataFrame, prefixes: DataFrame, size: in
         last = sums[1] <= 4 * rows
         if last:
             other = columns.select("g", F.col("id").alias("a"), F.col("n").alias("m"),
-                                   F.col("reach").alias("m_reach"), F.col("root").alias("ra"))
+                                   F.col("reach").alias("m_reach"), F.col("bits").alias("m_bits"),
+                                   F.col("root").alias("ra"))
             pairs = columns.join(other, "g").where((F.col("root") < F.col("ra")) & near)
         else:
             # The row with the fewest rarer shingles is the least edited copy, which links most others.
             first = F.min(F.struct((F.col("n") - F.col("reach")).alias("c"), F.xxhash64("id").alias("h"),
                                    F.col("id").alias("a"), F.col("n").alias("m"), F.col("reach").alias("m_reach"),
-                                   F.col("root").alias("ra"))).alias("pivot")
-            pivots = columns.groupBy("g").agg(first).select("g", "pivot.a", "pivot.m", "pivot.m_reach", "pivot.ra")
+                                   F.col("bits").alias("m_bits"), F.col("root").alias("ra"))).alias("pivot")
+            pivots = columns.groupBy("g").agg(first).select("g", "pivot.a", "pivot.m", "pivot.m_reach", "pivot.m_bits", "pivot.ra")
             met = columns.join(pivots, "g")
             pairs = met.where((F.col("root") != F.col("ra")) & near)
-            columns = met.where("id != a").select("g", "id", "n", "reach", "root")
+            columns = met.where("id != a").select("g", "id", "n", "reach", "bits", "root")
         pairs = pairs.select("a", F.col("id").alias("b"), "ra", F.col("root").alias("rb")).distinct()
         links = _links(_within_bounds(pairs, prefixes, percent), texts, size, percent, id_type).select("ra", "rb")
         joined = components(links).select(F.col("node").alias("root"), F.col("root").alias("top"))
