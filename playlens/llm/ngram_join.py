@@ -194,13 +194,15 @@ def _columns(classes: DataFrame, percent: int) -> DataFrame:
     the threshold have no rows.
     """
     postings = (classes.where(F.col("n") * (100 - percent) >= percent)
-                .select("id", "n", "bits", F.posexplode(F.array_distinct("prefix")).alias("before", "g"))
-                .select("g", "id", "n", F.expr(f"(n - before) * {100 + percent} div {percent} - n").alias("reach"), "bits")
+                .select("id", "n", F.posexplode(F.array_distinct("prefix")).alias("before", "g"))
+                .select("g", "id", "n", F.expr(f"(n - before) * {100 + percent} div {percent} - n").alias("reach"))
                 .where(F.col("reach") * 100 >= F.col("n") * percent))
     shared = (postings.groupBy("g").agg(F.count(F.lit(1)).alias("docs"),
                                         F.min(F.when(F.col("reach") >= F.col("n"), F.col("n"))).alias("least"))
               .where("docs > 1 and least is not null").select("g", "least"))
-    return postings.join(shared, "g").where("reach >= least").drop("least")
+    # Most postings end here, so the parities follow only now.
+    kept = postings.join(shared, "g").where("reach >= least").drop("least")
+    return kept.join(classes.select("id", "bits"), "id")
 
 
 def _resolve(texts: DataFrame, columns: DataFrame, prefixes: DataFrame, size: int, percent: int,
