@@ -1,35 +1,38 @@
-"""Remove passages that stand earlier in the corpus, by sorting sampled suffixes.
-
-Suffixes are compared to a depth of ``LENGTH`` bytes, which is all that a repeated
-passage needs.  As in difference-cover suffix sorting, only a sample of the
-suffixes is named and sorted, chosen so that any two equal windows contain a sampled
-position at the same offset; every other window is placed by its distance to that
-position.  The steps:
-
-1. *Name.*  Every position is named by a hash of its next ``NAME`` bytes, so that
-   tasks agree on names without a global ranking.  A window's sample is its
-   smallest name, which covers pairs of equal windows with 2.9 percent of the
-   positions, where a fixed cover of positions would need 12.
-2. *Recurse.*  Windows in a row with the same sample form a run, which is named in
-   turn by all of its bytes.  Equal runs are settled whole: the earliest stays.
-3. *Merge.*  Runs that share a sample and still differ are merged window by window.
-4. *Compare.*  Of equal windows, those after the first cover bytes to remove.
+"""Remove passages that stand earlier in the corpus, by comparing runs of windows.
+
+A passage is repeated where a window of ``LENGTH`` bytes also starts earlier.  Windows
+are not compared one by one but in runs, which are cut up only where they differ:
+
+1. *Name.*  Every position is named by a hash of its next ``NAME`` bytes.  A window's
+   anchor is the position of its smallest name, so equal windows have equal anchors at
+   the same distance.  Windows in a row with the same anchor form a run; there is one
+   run for about 35 bytes.
+2. *Compare.*  Runs with the same name at their anchor are compared by all of their
+   bytes.  Of equal runs the earliest stays and the others are repeats.  A run that
+   meets no other is done.
+3. *Cut.*  Runs that meet others and differ from them are cut at fixed distances from
+   the anchor, into pieces of ``PIECE`` windows and at last into single windows, and
+   compared again.  Pieces meet only if they agree in the bytes that all of their
+   windows share, so that few are left after the first cut.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlens.llm.textblocks import flatten, mix, row_blocks, span_hashes, stored, window_hashes
 
 LENGTH = 100
 NAME = 32
+PIECE = 8
+_RUN = "first long, more short, ahead short, key long, whole long"
 _PLACE = np.uint64((1 << 31) - 1)
 
 
@@ -45,10 +48,10 @@ def _smallest(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _runs(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
-    """(row, first, last, sample, whole): runs of windows with one sample, within texts."""
+    """(row, first, more, ahead, key, whole): runs of windows with one anchor, within texts."""
     none = np.zeros(0, np.int64)
     if len(data) < LENGTH:
-        return none, none, none, none.view(np.uint64), none.view(np.uint64)
+        return none, none, none, none, none.view(np.uint64), none.view(np.uint64)
     names = window_hashes(data, NAME)
     places = np.arange(len(names), dtype=np.uint64)
     sample = (_smallest((names & ~_PLACE) | places, LENGTH - NAME + 1) & _PLACE).astype(np.int64)
@@ -61,68 +64,90 @@ def _runs(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
     last = np.minimum(np.r_[first[1:], len(sample)] - 1, bounds[row + 1] - LENGTH)
     held = last >= first
     row, first, last = row[held], first[held], last[held]
-    place = sample[first]
-    whole = mix(span_hashes(data, first, last + LENGTH) + (place - first).astype(np.uint64))
-    return row, first - bounds[row], last - bounds[row], names[place], whole
+    anchor = sample[first]
+    return (row, first - bounds[row], last - first, anchor - first, names[anchor],
+            span_hashes(data, first, last + LENGTH))
 
 
-def _sampled_runs(texts: DataFrame, id_type: str) -> DataFrame:
+def _anchored_runs(texts: DataFrame, id_type: str) -> DataFrame:
+    """All runs of (id, text): the first window, how many more follow, how far ahead of
+    the first the anchor lies, the name there (key) and a hash of the whole run."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, bounds = flatten(batch.column(1))
             for low, high in row_blocks(bounds):
-                row, first, last, sample, whole = _runs(data[bounds[low]:bounds[high]],
-                                                        bounds[low:high + 1] - bounds[low])
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(row + low)), pa.array(first), pa.array(last),
-                     pa.array(sample.view(np.int64)), pa.array(whole.view(np.int64))],
-                    names=["id", "first", "last", "sample", "whole"])
+                row, *columns = _runs(data[bounds[low]:bounds[high]], bounds[low:high + 1] - bounds[low])
+                yield _record(batch.column(0), row + low, *columns)
+
+    return texts.mapInArrow(run, f"id {id_type}, {_RUN}")
+
+
+def _record(ids: pa.Array, row: np.ndarray, first: np.ndarray, more: np.ndarray, ahead: np.ndarray,
+            key: np.ndarray, whole: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [ids.take(pa.array(row)), pa.array(first), pa.array(more.astype(np.int16)), pa.array(ahead.astype(np.int16)),
+         pa.array(key.view(np.int64)), pa.array(whole.view(np.int64))],
+        names=["id", "first", "more", "ahead", "key", "whole"])
+
 
-    return texts.mapInArrow(run, f"id {id_type}, first long, last long, sample long, whole long")
+def _hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """``span_hashes`` for starts in any order."""
+    order = np.argsort(starts, kind="stable")
+    out = np.empty(len(starts), np.uint64)
+    out[order] = span_hashes(data, starts[order], ends[order])
+    return out
 
 
-def _windows(texts: DataFrame, runs: DataFrame, id_type: str) -> DataFrame:
-    """Every window of some runs (id, first, last, sample), named by its whole content."""
+def _pieces(texts: DataFrame, runs: DataFrame, width: int, id_type: str) -> DataFrame:
+    """Cut runs at every ``width`` windows from their anchor.  A piece's key stands for
+    the bytes that all windows between its two cuts share."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for k in range(len(batch)):
-                data, _ = flatten(batch.column(1).slice(k, 1))
-                spans = batch.column(2)[k].values
-                first, last, sample = (spans.field(name).to_numpy() for name in ("first", "last", "sample"))
-                last = np.minimum(last, len(data) - LENGTH)
-                sizes = np.maximum(last - first + 1, 0)
-                at = np.repeat(first, sizes) + np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-                order = np.argsort(at, kind="stable")
-                at = at[order]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.repeat(batch.column(0)[k], len(at)), pa.array(at),
-                     pa.array(np.repeat(sample, sizes)[order]),
-                     pa.array(span_hashes(data, at, at + LENGTH).view(np.int64))],
-                    names=["id", "first", "sample", "content"])
-
-    own = runs.groupBy("id").agg(F.collect_list(F.struct("first", "last", "sample")).alias("runs"))
-    return texts.join(own, "id").mapInArrow(run, f"id {id_type}, first long, sample long, content long")
+            data, bounds = flatten(batch.column(1))
+            for low, high in row_blocks(bounds):
+                lists = batch.column(2).slice(low, high - low)
+                row = np.repeat(np.arange(low, high), lists.value_lengths().to_numpy())
+                first, more, ahead = (lists.flatten().field(name).to_numpy().astype(np.int64)
+                                      for name in ("first", "more", "ahead"))
+                first += bounds[row]
+                last = np.minimum(first + more, bounds[row + 1] - LENGTH)
+                held = first <= last
+                row, first, last, anchor = row[held], first[held], last[held], (first + ahead)[held]
+                nearest = (anchor - last) // width
+                counts = (anchor - first) // width - nearest + 1
+                run_of = np.repeat(np.arange(len(row)), counts)
+                near = (nearest[run_of] + np.arange(len(run_of)) - (np.cumsum(counts) - counts)[run_of]) * width
+                row, anchor = row[run_of], anchor[run_of]
+                opening, closing = anchor - near - width + 1, anchor - near
+                first, last = np.maximum(first[run_of], opening), np.minimum(last[run_of], closing)
+                key = mix(_hashes(data, closing, opening + LENGTH) + near.astype(np.uint64))
+                whole = _hashes(data, first, last + LENGTH) if width > 1 else key
+                yield _record(batch.column(0), row, first - bounds[row], last - first, anchor - first, key, whole)
+
+    own = runs.groupBy("id").agg(F.collect_list(F.struct("first", "more", "ahead")).alias("runs"))
+    return texts.join(own, "id").select("id", "text", "runs").mapInArrow(run, f"id {id_type}, {_RUN}")
+
+
+def _compared(runs: DataFrame) -> DataFrame:
+    """The runs that repeat an earlier one whole (``repeat``), and of those that differ
+    from others with their key the earliest of each kind."""
+    place, alike, met = F.struct("id", "first"), Window.partitionBy("key", "whole"), Window.partitionBy("key")
+    return stored(runs.repartition("key")
+                  .withColumn("repeat", place != F.min(place).over(alike))
+                  .withColumn("differs", F.min("whole").over(met) != F.max("whole").over(met))
+                  .where("repeat or differs").select("id", "first", "more", "ahead", "repeat"))
 
 
 def repeated_spans(texts: DataFrame) -> DataFrame:
     """(id, first, last) for runs of windows of (id, text) that stand earlier: in a text of
     smaller id, or further ahead in the same one."""
     id_type = texts.schema["id"].dataType.simpleString()
-    runs = _sampled_runs(texts, id_type)
-    shared = runs.groupBy("sample").agg(F.count(F.lit(1)).alias("runs")).where("runs > 1").select("sample")
-    runs = stored(runs.join(shared, "sample", "left_semi"))
-    place = F.struct("id", "first")
-    earliest = stored(runs.groupBy("sample", "whole").agg(F.min(F.struct("id", "first", "last")).alias("run")))
-    later = (runs.join(earliest, ["sample", "whole"])
-             .where(place != F.struct("run.id", "run.first")).select("id", "first", "last"))
-    mixed = earliest.groupBy("sample").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1").select("sample")
-    windows = stored(_windows(texts, earliest.join(mixed, "sample", "left_semi").select("run.*", "sample"), id_type))
-    equal = (windows.groupBy("sample", "content").agg(F.min(place).alias("at"), F.count(F.lit(1)).alias("times"))
-             .where("times > 1").drop("times"))
-    merged = (windows.join(equal, ["sample", "content"]).where(place != F.col("at"))
-              .select("id", "first", F.col("first").alias("last")))
-    return later.union(merged)
+    compared = [_compared(_anchored_runs(texts, id_type))]
+    for width in (PIECE, 1):
+        compared.append(_compared(_pieces(texts, compared[-1].where("not repeat"), width, id_type)))
+    return reduce(DataFrame.union, compared).where("repeat").select("id", "first", (F.col("first") + F.col("more")).alias("last"))
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep_text: bool = True) -> DataFrame:

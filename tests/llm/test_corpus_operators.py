@@ -12,6 +12,7 @@ from urllib.parse import quote
 import pytest
 from pyspark.sql import functions as F
 
+from playlens.llm import suffix_dedup
 from playlens.llm.components import components
 from playlens.llm.decontamination import drop_leaks, find_leaks
 from playlens.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
@@ -22,7 +23,7 @@ from playlens.llm.quality import fit_quality, keep_good, score_quality
 from playlens.llm.secret_scan import find_secrets
 from playlens.llm.sentencepiece_codec import encode_documents, read_model
 from playlens.llm.suffix_dedup import remove_repeats
-from playlens.llm.textblocks import text_session
+from playlens.llm.textblocks import stored, text_session
 from playlens.llm.url_filter import judge_urls
 
 # The last columns clash with names that the operators use themselves.
@@ -285,6 +286,22 @@ def test_repeats_equal_a_set_of_all_windows(docs, nothing):
     assert remove_repeats(nothing).count() == 0
 
 
+def test_edited_copies_are_not_compared_window_by_window(spark, monkeypatch):
+    rng = random.Random(6)
+    base = prose(rng, 600).split()
+    copies = [" ".join(base[:k] + [f"edit{k}"] + base[k + 1:]) for k in range(5, 595, 10)]
+    kept = []
+
+    def counted(rows):
+        kept.append(stored(rows))
+        return kept[-1]
+
+    monkeypatch.setattr(suffix_dedup, "stored", counted)
+    found = remove_repeats(spark.createDataFrame(list(enumerate(copies)), "doc_id long, text string"))
+    assert all(row["n_removed"] > row["n_bytes"] - 250 for row in found.where("doc_id > 0").collect())
+    assert sum(rows.count() for rows in kept) < sum(map(len, copies)) / 20
+
+
 def test_languages(spark, nothing):
     rng = random.Random(1)
     def first():
