@@ -15,8 +15,8 @@ its own transpose, taken only where the result can matter:
 - *Blocks.*  A block multiplies one pivot document's row with the rows that share
   a prefix column with it, which costs one pair per row instead of all pairs of a
   column.  What a block links is one component and needs no further comparison
-  within itself.  Further pivots follow until the pairs left to compare are at most
-  four times the rows that the matrix began with.  These are compared one by one, so
+  within itself.  After the first pivots further ones follow until the pairs left to
+  compare are at most four times the rows that the matrix began with.  These are compared one by one, so
   no link between components is missed.
 
 Equal shingle sets are one class with one row in the matrix, however many copies
@@ -226,8 +226,9 @@ def _resolve(texts: DataFrame, columns: DataFrame, prefixes: DataFrame, size: in
         if not sums[0]:
             return roots
         columns = columns.join(left.select("g"), "g", "left_semi")
+        # Near copies must meet a pivot first, or each would be compared with all others of its group.
+        last = rows is not None and sums[1] <= 4 * rows
         rows = rows or sums[0]
-        last = sums[1] <= 4 * rows
         if last:
             other = columns.select("g", F.col("id").alias("a"), F.col("n").alias("m"),
                                    F.col("reach").alias("m_reach"), F.col("bits").alias("m_bits"),

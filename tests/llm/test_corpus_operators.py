@@ -12,7 +12,7 @@ from urllib.parse import quote
 import pytest
 from pyspark.sql import functions as F
 
-from playlens.llm import suffix_dedup
+from playlens.llm import ngram_join, suffix_dedup
 from playlens.llm.components import components
 from playlens.llm.decontamination import drop_leaks, find_leaks
 from playlens.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
@@ -203,6 +203,25 @@ def test_many_copies_around_the_threshold(spark):
     assert by_id(found) == want
 
 
+def test_near_copies_are_not_compared_all_with_all(spark, monkeypatch):
+    rng, compared = random.Random(5), []
+    given = []
+    for _ in range(10):
+        words = [f"w{rng.randrange(10 ** 6)}" for _ in range(200)]
+        given += [" ".join([*words, f"end{k}"]) for k in range(8)]
+    within_bounds = ngram_join._within_bounds
+
+    def counted(pairs, *others):
+        compared.append(pairs.count())
+        return within_bounds(pairs, *others)
+
+    monkeypatch.setattr(ngram_join, "_within_bounds", counted)
+    found = similar_groups(spark.createDataFrame(list(enumerate(given)), "doc_id long, text string"), 3, 90)
+    assert {row["doc_id"]: row["component_id"] for row in found.collect()} == {k: k - k % 8 for k in range(80)}
+    # All pairs of the ten groups would be 280.
+    assert sum(compared) < 2 * len(given)
+
+
 def test_similar_documents_leave_one(docs, nothing):
     kept = drop_similar(docs, 5, 80)
     assert kept.columns == docs.columns
