@@ -33,6 +33,7 @@ SECTION = 1 << 20
 LANE = 1 << 10
 TABLE_WORDS = 400_000
 TABLE_TOKENS = 8_000_000
+PAIRS_PER_ROW = 1 << 10
 #: Token ids take 20 bits each in the key of a pair.
 ID_BITS = 20
 #: Both tokenizers start a new token here, whatever surrounds it.
@@ -229,8 +230,12 @@ class _Batch:
             if self.keep_groups:
                 self.groups[row].append(text[low:high])
 
-    def result(self, ids: pa.Array, block: int) -> pa.RecordBatch:
-        """The documents, the block's distinct pairs, and which document holds which pair how often."""
+    def result(self, ids: pa.Array, block: int) -> Iterator[pa.RecordBatch]:
+        """A row per document with the places and numbers of its pairs, then the block's distinct pairs.
+
+        Spark reads thousands of rows at a time, so no row holds more than one document
+        or ``PAIRS_PER_ROW`` pairs.
+        """
         self.counts[:, self.broken] = 0
         held = self.counts[0] > 0
         keys = np.concatenate([keys for keys, _ in self.links] or [np.zeros(0, np.int64)])
@@ -248,19 +253,26 @@ class _Batch:
             columns.append(pa.array([b"".join(own).decode() if some else "" for own, some in zip(self.groups, held)],
                                     pa.string()))
             names.append("groups")
-        lists = [pa.StructArray.from_arrays(columns, names=names), pa.array(pairs), pa.array(totals),
-                 pa.array(owners[order].astype(np.int32)), pa.array(entries[order].astype(np.int32)),
-                 pa.array(times[order].astype(np.int32))]
-        return pa.RecordBatch.from_arrays(
-            [pa.array([block], pa.int64())] + [pa.ListArray.from_arrays([0, len(own)], own) for own in lists],
-            names=["block", "docs", "pairs", "totals", "owners", "entries", "times"])
+        docs = pa.StructArray.from_arrays(columns, names=names)
+        bounds = np.append(0, np.cumsum(np.bincount(owners, minlength=len(ids)))).astype(np.int32)
+        held_pairs = [pa.ListArray.from_arrays(bounds, pa.array(own[order].astype(np.int32))) for own in (entries, times)]
+        firsts = np.arange(0, len(pairs), PAIRS_PER_ROW, dtype=np.int32)
+        cuts = np.append(firsts, len(pairs)).astype(np.int32)
+        chunks = [pa.ListArray.from_arrays(cuts, pa.array(own)) for own in (pairs, totals)]
+        for rows, own in ((len(ids), [docs, *held_pairs, None, None, None]),
+                          (len(firsts), [None, None, None, pa.array(firsts), *chunks])):
+            kinds = (docs.type, *(part.type for part in held_pairs), pa.int32(), *(part.type for part in chunks))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(rows, block, np.int64))]
+                + [pa.nulls(rows, kind) if part is None else part for part, kind in zip(own, kinds)],
+                names=["block", "doc", "entries", "times", "first", "pairs", "totals"])
 
 
 def _weigh(block: pa.Table, scores: pa.Table) -> pa.Table:
     """Add the corpus-wide counts of a block's pairs up for each of its documents."""
-    docs = block.column("docs").combine_chunks().flatten()
-    owners, entries, times = (block.column(name).combine_chunks().flatten().to_numpy()
-                              for name in ("owners", "entries", "times"))
+    docs, held = block.column("doc").combine_chunks(), block.column("entries").combine_chunks()
+    owners = np.repeat(np.arange(len(docs)), held.value_lengths().to_numpy())
+    entries, times = held.flatten().to_numpy(), block.column("times").combine_chunks().flatten().to_numpy()
     place = scores.column("place").to_numpy()
     total, best = np.zeros(len(place), np.int64), np.zeros(len(place), np.int64)
     total[place], best[place] = scores.column("total").to_numpy(), scores.column("best").to_numpy()
@@ -303,21 +315,24 @@ def align_tokens(docs: DataFrame, first: bytes, second: bytes, id_col: str = "do
                 found.add(rows, pair.numbers(words))
                 if len(pair.table) > TABLE_WORDS or max(map(len, pair.tokens)) > TABLE_TOKENS:
                     pair.clear()
-            yield found.result(batch.column(0), block)
+            yield from found.result(batch.column(0), block)
             block += 1
         pair.clear()
 
     blocks = stored(source.mapInArrow(
-        run, f"block long, docs array<struct<{doc}>>, pairs array<long>, totals array<long>, owners array<int>, "
-             "entries array<int>, times array<int>"))
-    held = blocks.select("block", F.posexplode(F.arrays_zip("pairs", "totals")).alias("place", "own")).select(
-        "block", "place", F.col("own.pairs").alias("pair"), F.col("own.totals").alias("n"))
+        run, f"block long, doc struct<{doc}>, entries array<int>, times array<int>, first int, pairs array<long>, "
+             "totals array<long>"))
+    held = blocks.where("first is not null").select(
+        "block", "first", F.posexplode(F.arrays_zip("pairs", "totals")).alias("at", "own")).select(
+        "block", (F.col("first") + F.col("at")).alias("place"), F.col("own.pairs").alias("pair"),
+        F.col("own.totals").alias("n"))
     totals = held.groupBy("pair").agg(F.sum("n").alias("total"))
     other = F.col("pair").bitwiseAND((1 << ID_BITS) - 1)
     # One row for each id of the second vocabulary, however large the corpus.
     best = totals.groupBy(other.alias("other")).agg(F.max("total").alias("best"))
     scores = held.join(totals, "pair").withColumn("other", other).join(F.broadcast(best), "other").select(
         F.col("block").alias("home"), "place", "total", "best")
-    found = blocks.groupBy("block").cogroup(scores.groupBy("home")).applyInArrow(
+    rows = blocks.where("first is null").select("block", "doc", "entries", "times")
+    found = rows.groupBy("block").cogroup(scores.groupBy("home")).applyInArrow(
         _weigh, doc.replace(":", "") + ", n_best long, count_sum long")
     return found.withColumnRenamed("id", id_col)

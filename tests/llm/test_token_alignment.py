@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from playlens.llm import token_alignment
 from playlens.llm.sentencepiece_codec import read_model
 from playlens.llm.textblocks import text_session
 from playlens.llm.token_alignment import LANE, align_tokens, byte_level_alphabet, merge_lanes
@@ -113,3 +114,19 @@ def test_lanes_do_not_change_the_merge():
     many = merge_lanes(ends_a, ends_b, np.arange(0, ends_a[-1], LANE // 8))
     assert sorted(zip(*map(np.ndarray.tolist, one[:2]))) == sorted(zip(*map(np.ndarray.tolist, many[:2])))
     assert one[2].tolist() == many[2].tolist()
+
+
+def test_stored_rows_stay_small_however_many_documents_a_batch_has(spark, monkeypatch):
+    rng, sizes = random.Random(3), []
+    texts = [" ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(150)) for _ in range(200)]
+    keep = token_alignment.stored
+
+    def measured(rows):
+        rows = keep(rows)
+        sizes.append(rows.selectExpr("max(length(to_json(struct(*))))").first()[0])
+        return rows
+
+    monkeypatch.setattr(token_alignment, "stored", measured)
+    docs = text_session(spark).createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    assert align_tokens(docs, FIRST, SECOND).count() == 200
+    assert max(sizes) < 50_000
