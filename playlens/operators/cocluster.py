@@ -2,7 +2,7 @@
 
 Fitting (Dhillon's bipartite spectral partitioning): the cells are scaled by
 the inverse square roots of their row and column sums with two joins, and
-:mod:`.spectral` finds the leading singular vectors by joins and aggregates, so
+:mod:`.spectral` finds the leading singular vectors block by block, so
 neither side's vectors are ever gathered.  Listeners and artists are then
 stacked into one point set and labelled by one k-means (best of several starts).
 
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ..sources.sinks import materialize
 from . import kmeans as KM
 from .metrics import size_balance
-from .spectral import multiply, singular_vectors
+from .spectral import RowBlocks, singular_vectors
 
 
 # --------------------------------------------------------------- block labels
@@ -156,13 +156,13 @@ def spectral_points(cells: DataFrame, k: int) -> DataFrame:
     users = materialize(cells.groupBy("user_id").agg(plays.alias("d1")).withColumn("u", number))
     artists = materialize(cells.groupBy("artist").agg(plays.alias("d2")).withColumn("a", number))
     total = users.agg(F.sum("d1")).first()[0] or 1.0
-    scaled = materialize(cells.join(users, "user_id").join(artists, "artist").select(
-        "u", "a", (F.col("play_count") / F.sqrt(F.col("d1") * F.col("d2"))).alias("an")))
+    scaled = RowBlocks(materialize(cells.join(users, "user_id").join(artists, "artist").select(
+        "u", "a", (F.col("play_count") / F.sqrt(F.col("d1") * F.col("d2"))).alias("an"))))
     vectors, values = singular_vectors(
         scaled, artists.select("a", F.sqrt(F.col("d2") / total).alias("first"), F.col("artist").alias("name")), count)
     width = len(values)
     shares = F.array(*(F.lit(1 / float(value)) for value in values)).cast("array<double>")
-    user_vectors = multiply(scaled, vectors, width, "a", "u").select(
+    user_vectors = scaled.times(vectors, width).select(
         "u", F.zip_with("w", shares, lambda x, share: x * share).alias("v")) if width else users.select(
         "u", F.array().cast("array<double>").alias("v"))
 
@@ -172,8 +172,10 @@ def spectral_points(cells: DataFrame, k: int) -> DataFrame:
         return rows.select(F.concat(F.lit(side[0] + ":"), name).alias("id"), F.lit(side).alias("side"),
                            F.col(name).alias("name"), x.alias("x"))
 
-    return materialize(points("user", user_vectors.join(users, "u"), "user_id", "d1")
-                       .unionByName(points("artist", vectors.join(artists, "a"), "artist", "d2")))
+    found = materialize(points("user", user_vectors.join(users, "u"), "user_id", "d1")
+                        .unionByName(points("artist", vectors.join(artists, "a"), "artist", "d2")))
+    scaled.unpersist()
+    return found
 
 
 def cocluster_fit(cells: DataFrame, k: int = 4, n_starts: int = 10, seed: int = 42,

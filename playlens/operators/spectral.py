@@ -1,7 +1,9 @@
 """Leading singular vectors of a large sparse matrix by block subspace iteration.
 
-The matrix is a table of cells, its vectors are tables with a short array per row or
-column, and a multiplication is a join with an aggregate.  Every step multiplies one
+The matrix is a table of cells, packed into blocks of whole rows that stay in place; its
+vectors are tables with a short array per row or column.  A multiplication sends each
+block the vector entries of the columns in it and adds up what the blocks return, so that
+a step moves entries of columns but never the cells.  Every step multiplies one
 block of vectors by A^T A and adds what is new in the result to an orthonormal basis;
 the wanted vectors are the best combinations of the whole basis.  The driver sees
 only inner products of basis vectors, never anything as long as a side of the matrix.
@@ -26,12 +28,61 @@ STEPS = 60
 TOLERANCE = 1e-4
 
 
-def multiply(cells: DataFrame, vectors: DataFrame, width: int, source: str, target: str) -> DataFrame:
-    """``(target, w)``: the cells (``source``, ``target``, ``an``) times ``vectors`` (``source``, ``v``)."""
-    columns = [F.col("v")[i].alias(f"v{i}") for i in range(width)]
-    sums = [F.sum(F.col("an") * F.col(f"v{i}")).alias(f"w{i}") for i in range(width)]
-    return (cells.join(vectors.select(source, *columns), source).groupBy(target).agg(*sums)
-                 .select(target, F.array(*(f"w{i}" for i in range(width))).alias("w")))
+#: Cells in a block of rows, and the blocks that even a small matrix is dealt into.
+BLOCK_CELLS = 1 << 20
+LEAST_BLOCKS = 8
+
+
+def _pack(pdf: pd.DataFrame) -> pd.DataFrame:
+    """The cells of one block as arrays: its rows and columns, and for each cell their places."""
+    rows, row = np.unique(pdf["u"].to_numpy(), return_inverse=True)
+    columns, column = np.unique(pdf["a"].to_numpy(), return_inverse=True)
+    arrays = {"rows": rows, "columns": columns, "row": row.astype(np.int32), "col": column.astype(np.int32),
+              "an": pdf["an"].to_numpy()}
+    return pd.DataFrame({"block": pdf["block"].iloc[:1].to_numpy(), **{k: [v.tobytes()] for k, v in arrays.items()}})
+
+
+class RowBlocks:
+    """The matrix of ``cells`` (u, a, an), dealt into blocks of whole rows."""
+
+    def __init__(self, cells: DataFrame):
+        count = max(LEAST_BLOCKS, -(-cells.count() // BLOCK_CELLS))
+        dealt = cells.select(F.pmod(F.xxhash64("u"), F.lit(count)).cast("int").alias("block"), "u", "a", "an")
+        self.packed = (dealt.groupBy("block").applyInPandas(
+            _pack, "block int, rows binary, columns binary, row binary, col binary, an binary")
+            .repartition(count, "block").persist(StorageLevel.MEMORY_AND_DISK))
+        self.places = (dealt.groupBy("a").agg(F.collect_set("block").alias("blocks"))
+                            .persist(StorageLevel.MEMORY_AND_DISK))
+
+    def _meet(self, vectors: DataFrame, width: int, back: bool) -> DataFrame:
+        def fn(held: pd.DataFrame, sent: pd.DataFrame) -> pd.DataFrame:
+            block = held.iloc[0]
+            rows, columns = (np.frombuffer(block[name], np.int64) for name in ("rows", "columns"))
+            row, column = (np.frombuffer(block[name], np.int32) for name in ("row", "col"))
+            an = np.frombuffer(block["an"])
+            v = np.zeros((width, len(columns)))
+            v[:, np.searchsorted(columns, sent["a"].to_numpy())] = matrix(sent["v"], width).T
+            found = [np.bincount(row, an * one[column], len(rows)) for one in v]
+            if back:
+                found = [np.bincount(column, an * one[row], len(columns)) for one in found]
+            return pd.DataFrame({"id": columns if back else rows, "w": list(np.stack(found, 1))})
+
+        sent = self.places.join(vectors, "a").select(F.explode("blocks").alias("block"), "a", "v")
+        return self.packed.groupBy("block").cogroup(sent.groupBy("block")).applyInPandas(fn, "id long, w array<double>")
+
+    def times(self, vectors: DataFrame, width: int) -> DataFrame:
+        """``(u, w)``: A times ``vectors`` (``a``, ``v``)."""
+        return self._meet(vectors, width, False).withColumnRenamed("id", "u")
+
+    def there_and_back(self, vectors: DataFrame, width: int) -> DataFrame:
+        """``(a, w)``: A^T A times ``vectors`` (``a``, ``v``)."""
+        sums = [F.sum(F.col("w")[i]).alias(f"w{i}") for i in range(width)]
+        return (self._meet(vectors, width, True).groupBy(F.col("id").alias("a")).agg(*sums)
+                    .select("a", F.array(*(f"w{i}" for i in range(width))).alias("w")))
+
+    def unpersist(self) -> None:
+        self.packed.unpersist()
+        self.places.unpersist()
 
 
 def _inner_products(rows: DataFrame, widths: tuple[int, int]) -> np.ndarray:
@@ -51,15 +102,14 @@ def _combine(rows: DataFrame, weights: np.ndarray) -> DataFrame:
     return rows.mapInPandas(fn, "a long, q array<double>")
 
 
-def singular_vectors(cells: DataFrame, columns: DataFrame, count: int) -> tuple[DataFrame, np.ndarray]:
+def singular_vectors(cells: DataFrame | RowBlocks, columns: DataFrame, count: int) -> tuple[DataFrame, np.ndarray]:
     """The ``count`` leading right singular vectors that are orthogonal to a known one.
 
-    ``cells`` holds (u, a, an), ``columns`` for each ``a`` the known vector's entry
+    ``cells`` holds (u, a, an) or their blocks, ``columns`` for each ``a`` the known vector's entry
     ``first`` and a ``name`` from which the starting vectors are drawn.  Returns
     ``(a, v)`` and the singular values; fewer than ``count`` if the matrix has fewer.
     """
-    by_column = cells.repartition("a").persist(StorageLevel.MEMORY_AND_DISK)
-    by_row = cells.repartition("u").persist(StorageLevel.MEMORY_AND_DISK)
+    blocks = cells if isinstance(cells, RowBlocks) else RowBlocks(cells)
     drawn = [F.xxhash64("name", F.lit(i)) / float(1 << 63) for i in range(BLOCK)]
     rows = materialize(columns.select("a", F.array("first").alias("q"), F.array(*drawn).alias("w")))
     size, fresh, products = 1, 0, np.zeros((0, 0))
@@ -96,14 +146,13 @@ def singular_vectors(cells: DataFrame, columns: DataFrame, count: int) -> tuple[
             size += fresh
         basis = _combine(rows, weights)
         last = basis.select("a", F.slice("q", -fresh, fresh).alias("v"))
-        half = multiply(by_column, last, fresh, "a", "u").withColumnRenamed("w", "v")
-        rows = materialize(basis.join(multiply(by_row, half, fresh, "u", "a"), "a"))
+        rows = materialize(basis.join(blocks.there_and_back(last, fresh), "a"))
     if not fresh:
         values, turns = np.zeros(0), np.zeros((0, 0))
     found = int((values[:count] > 1e-12).sum())
     weights = np.zeros((size + width, found))
     weights[1:size] = turns[:, :found]
     vectors = materialize(_combine(rows, weights).withColumnRenamed("q", "v"))
-    by_column.unpersist()
-    by_row.unpersist()
+    if blocks is not cells:
+        blocks.unpersist()
     return vectors, np.sqrt(values[:found])

@@ -1,4 +1,4 @@
-"""Singular vectors by joins and aggregates equal NumPy's."""
+"""Singular vectors found block by block equal NumPy's."""
 
 import numpy as np
 import pytest
@@ -50,3 +50,18 @@ def test_too_few_artists_for_the_embedding(spark):
     rows = [("u1", "a", 1), ("u2", "a", 2), ("u3", "b", 1)]
     fit = CC.cocluster_fit(spark.createDataFrame(rows, "user_id string, artist string, play_count long"), k=2)
     assert {row["id"]: row["bicluster"] for row in fit.collect()} == {"u1": 0, "u2": 0, "a": 0, "u3": 1, "b": 1}
+
+
+def test_a_multiplication_moves_columns_not_cells(spark):
+    """However many rows there are, each block gets and returns one entry a column."""
+    dense = np.random.default_rng(5).random((600, 7)) + 0.1
+    cells = spark.createDataFrame([(u, a, float(dense[u, a])) for u in range(600) for a in range(7)], "u long, a long, an double")
+    vectors = np.random.default_rng(6).random((7, 2))
+    sent = spark.createDataFrame([(a, vectors[a].tolist()) for a in range(7)], "a long, v array<double>")
+    blocks = spectral.RowBlocks(cells)
+    assert blocks.places.select(F.explode("blocks")).count() == 7 * spectral.LEAST_BLOCKS
+    there = {row["u"]: row["w"] for row in blocks.times(sent, 2).collect()}
+    assert np.array([there[u] for u in range(600)]) == pytest.approx(dense @ vectors)
+    back = {row["a"]: row["w"] for row in blocks.there_and_back(sent, 2).collect()}
+    assert np.array([back[a] for a in range(7)]) == pytest.approx(dense.T @ dense @ vectors)
+    blocks.unpersist()
