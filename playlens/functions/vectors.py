@@ -35,7 +35,8 @@ def matrix(series: pd.Series, dim: int | None = None) -> np.ndarray:
     """Stack an Arrow list column into an (n, d) float64 matrix."""
     if len(series) == 0:
         return np.zeros((0, dim or 0))
-    return np.vstack([np.asarray(v, dtype=np.float64) for v in series.values])
+    rows = series.to_numpy()
+    return np.concatenate(rows).astype(np.float64, copy=False).reshape(len(rows), len(rows[0]))
 
 
 def _partials(points: DataFrame, fn: Callable[[pd.DataFrame], dict[str, np.ndarray]]) -> DataFrame:
@@ -87,5 +88,11 @@ def collect_partials(points: DataFrame, fn: Callable[[pd.DataFrame], dict[str, n
 
 def sq_distances(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """(n, k) squared Euclidean distances, computed without cancellation."""
-    d = x[:, None, :] - centres[None, :, :]
-    return np.einsum("nkd,nkd->nk", d, d)
+    found = np.zeros((len(x), len(centres)))
+    for start in range(0, len(x), 1024):  # few enough rows to stay in a core's cache
+        part = found[start:start + 1024]
+        for column, places in zip(x[start:start + 1024].T, centres.T):
+            apart = column[:, None] - places
+            apart *= apart
+            part += apart
+    return found

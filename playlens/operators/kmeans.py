@@ -9,8 +9,8 @@ d numbers) and nothing that grows with the points.
   every model at once, the point minimising ``-log(u) / D^2`` with ``u`` a hash
   of (seed, model, pass, id): a weighted draw that depends only on ids, not
   on partitioning.
-* Lloyd iterations run until no point changes cluster (checked in the same
-  pass by assigning against the previous centres too) or ``max_iter``.
+* Lloyd iterations run until no point changes cluster (every cluster keeps its
+  size and the checksums of its ids) or ``max_iter``.
 * An empty cluster is re-seeded with the point farthest from its centre.
 * Labels are renumbered 0..k-1 by the smallest id in each cluster.
 """
@@ -36,7 +36,7 @@ class Model:
     key: str
     k: int
     centres: np.ndarray | None = None
-    prev: np.ndarray | None = None
+    members: np.ndarray | None = None  # per cluster: size and two checksums of the ids in it
     inertia: float | None = None
     n_iter: int = 0
     converged: bool = False
@@ -106,7 +106,7 @@ def _draw(points: DataFrame, models: list[Model], seed: int, step: int, dim: int
             if len(pdf) == 0:
                 continue
             x = matrix(pdf["x"], dim)
-            ids = pdf["id"].astype(str).values
+            ids = pdf["id"].to_numpy()
             base = pdf["h"].values.astype(np.int64).view(np.uint64)
             for key, cents in active.items():
                 u = _u01(base, salts[key])
@@ -118,7 +118,7 @@ def _draw(points: DataFrame, models: list[Model], seed: int, step: int, dim: int
                         score = np.where(d2 > 0, -np.log(u) / d2, np.inf)
                 i = int(np.argmin(score))
                 if np.isfinite(score[i]) and (key not in best or score[i] < best[key][0]):
-                    best[key] = (float(score[i]), ids[i], x[i].tolist())
+                    best[key] = (float(score[i]), str(ids[i]), x[i].tolist())
         if best:
             yield pd.DataFrame({"model": list(best), "key": [v[0] for v in best.values()],
                                 "id": [v[1] for v in best.values()], "x": [v[2] for v in best.values()]})
@@ -144,25 +144,25 @@ def kmeans_pp(points: DataFrame, models: list[Model], seed: int, dim: int) -> No
 
 
 def _lloyd_pass(points: DataFrame, models: list[Model], dim: int) -> dict[str, np.ndarray]:
-    """Per model and cluster: count, coordinate sums, squared distances, and
-    the number of points whose cluster differs from the previous centres'."""
-    state = {m.key: (m.centres.copy(), None if m.prev is None else m.prev.copy()) for m in models}
+    """Per model, a row for each cluster: count, two checksums of its ids (sums of
+    whole numbers, so exact in any order), coordinate sums and squared distances."""
+    keys = [m.key for m in models]
+    cents = np.vstack([m.centres for m in models])
+    firsts = np.cumsum([0] + [len(m.centres) for m in models])
 
     def fn(pdf: pd.DataFrame) -> dict[str, np.ndarray]:
-        x = matrix(pdf["x"], dim)
-        out = {}
-        for key, (cents, prev) in state.items():
-            d2 = sq_distances(x, cents)
-            lab = d2.argmin(axis=1)
-            best = d2[np.arange(len(x)), lab]
-            changed = len(x) if prev is None else int((sq_distances(x, prev).argmin(axis=1) != lab).sum())
-            k = len(cents)
-            counts = np.bincount(lab, minlength=k).astype(np.float64)
-            sums = np.zeros((k, dim))
-            np.add.at(sums, lab, x)
-            sse = np.bincount(lab, weights=best, minlength=k)
-            out[key] = np.concatenate([counts, sums.reshape(-1), sse, [changed]])
-        return out
+        x, h = matrix(pdf["x"], dim), pdf["h"].to_numpy()
+        rows = np.column_stack([np.ones(len(x)), h & 0xFFFFF, (h >> 20) & 0xFFFFF, x])
+        sums = np.zeros((len(cents), dim + 4))
+        for start in range(0, len(x), 1024):
+            part = slice(start, start + 1024)
+            d2 = sq_distances(x[part], cents)
+            nearest = np.stack([low + d2[:, low:high].argmin(axis=1) for low, high in zip(firsts, firsts[1:])], 1)
+            held = np.zeros_like(d2)
+            np.put_along_axis(held, nearest, 1.0, 1)
+            sums[:, :-1] += held.T @ rows[part]
+            sums[:, -1] += np.einsum("nk,nk->k", held, d2)
+        return {key: sums[low:high].reshape(-1) for key, low, high in zip(keys, firsts, firsts[1:])}
     return collect_partials(points, fn)
 
 
@@ -196,25 +196,23 @@ def lloyd(points: DataFrame, models: list[Model], dim: int, max_iter: int = 300)
         parts = _lloyd_pass(points, active, dim)
         for m in active:
             k = m.k
-            v = parts[m.key]
-            counts = v[:k]
-            sums = v[k:k + k * dim].reshape(k, dim)
-            sse = v[k + k * dim:k + k * dim + k]
-            changed = v[k + k * dim + k]
-            m.inertia = float(sse.sum())
+            v = parts[m.key].reshape(k, dim + 4)
+            counts, members, sums = v[:, 0], v[:, :3], v[:, 3:-1]
+            m.inertia = float(v[:, -1].sum())
             m.sizes = counts
-            if (changed == 0 and m.prev is not None and (counts > 0).all()) or m.n_iter >= max_iter:
+            same = m.members is not None and np.array_equal(m.members, members)
+            if (same and (counts > 0).all()) or m.n_iter >= max_iter:
                 m.converged = True
                 continue
             new = m.centres.copy()
             nonempty = counts > 0
             new[nonempty] = sums[nonempty] / counts[nonempty, None]
-            m.prev = m.centres
+            m.members = members
             m.centres = new
             m.n_iter += 1
             for j in np.where(~nonempty)[0]:
                 m.centres[j] = _farthest(points, m, dim)
-                m.prev = None
+                m.members = None
 
 
 def assign(points: DataFrame, centres: np.ndarray) -> DataFrame:

@@ -17,24 +17,28 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.vectors import collect_partials, matrix, sq_distances
+from ..functions.vectors import collect_partials, matrix
+from ..sources.sinks import materialize
 
-TILE_POINTS = 8192
+#: A task holds two tiles; every point is sent once for each tile, so few large ones move less.
+TILE_POINTS = 65536
 #: Few points are still dealt into this many tiles, so that several tasks share the work.
-LEAST_TILES = 6
+LEAST_TILES = 12
+#: Distances are found in blocks of so many rows and columns, which stay in a core's cache.
 ROWS = 256
+COLUMNS = 512
 
 
 def distances(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     """Euclidean distances by a matrix product; those too short for it are taken apart."""
-    full = (np.einsum("nd,nd->n", x, x)[:, None] + np.einsum("nd,nd->n", y, y)[None, :])
-    squares = full - 2 * (x @ y.T)
-    for low in range(0, len(x), ROWS):
-        near = np.nonzero(squares[low:low + ROWS] <= 1e-6 * full[low:low + ROWS])
-        for part in range(0, len(near[0]), 1 << 20):
-            i, j = near[0][part:part + (1 << 20)] + low, near[1][part:part + (1 << 20)]
-            squares[i, j] = ((x[i] - y[j]) ** 2).sum(1)
-    return np.sqrt(squares)
+    lengths, others = np.einsum("nd,nd->n", x, x)[:, None], np.einsum("nd,nd->n", y, y)[:, None]
+    squares = np.hstack([-2 * x, lengths, np.ones_like(lengths)]) @ np.hstack([y, np.ones_like(others), others]).T
+    # Points this close are about equally far from the origin, so one of the two lengths is enough.
+    near = np.nonzero(squares <= 2.1e-6 * lengths)
+    for part in range(0, len(near[0]), 1 << 16):
+        i, j = near[0][part:part + (1 << 16)], near[1][part:part + (1 << 16)]
+        squares[i, j] = ((x[i] - y[j]) ** 2).sum(1)
+    return np.sqrt(squares, out=squares)
 
 
 class Clusters:
@@ -95,11 +99,14 @@ def mean_silhouettes(points: DataFrame, sizes: list[dict[int, int]], dim: int) -
         held, met = (clusters.members(np.vstack(side["labels"])) if len(side) else np.zeros((0, width))
                      for side in (first, second))
         sums = [np.zeros((len(side), width)) for side in sides]
-        for start in range(0, len(x) if len(y) else 0, ROWS):
-            block = distances(x[start:start + ROWS], y)
-            sums[0][start:start + ROWS] = block @ met
-            if low != high:
-                sums[1] += block.T @ held[start:start + ROWS]
+        for column in range(0, len(y), COLUMNS):
+            to = slice(column, column + COLUMNS)
+            for row in range(0, len(x), ROWS):
+                at = slice(row, row + ROWS)
+                block = distances(x[at], y[to])
+                sums[0][at] += block @ met[to]
+                if low != high:
+                    sums[1][to] += block.T @ held[at]
         return pd.DataFrame({"id": np.concatenate([side["id"].to_numpy() for side in sides]),
                              "labels": [labels for side in sides for labels in side["labels"]],
                              "sums": list(np.vstack(sums))})
@@ -112,7 +119,8 @@ def mean_silhouettes(points: DataFrame, sizes: list[dict[int, int]], dim: int) -
     def score(pdf: pd.DataFrame) -> dict[str, np.ndarray]:
         return {"s": clusters.scores(np.vstack(pdf["labels"]), matrix(pdf["sums"], width)).sum(0)}
 
-    return (collect_partials(total, score)["s"] / count).tolist()
+    # Stored first: counting the partitions of the sums already computes every distance.
+    return (collect_partials(materialize(total), score)["s"] / count).tolist()
 
 
 def sampled_silhouette(points: DataFrame, sample: pd.DataFrame, sizes: dict[int, int], dim: int) -> float:

@@ -51,3 +51,21 @@ def test_short_distances_keep_their_digits(monkeypatch):
     monkeypatch.setattr(silhouette, "ROWS", 3)
     x = np.array([[1e6, 1.0], [1e6, 1.0], [1e6, 1.001], [0.0, 0.0], [5.0, 1e-9]])
     assert distances(x, x) == pytest.approx(np.sqrt(((x[:, None] - x[None]) ** 2).sum(2)), rel=1e-9, abs=0)
+
+
+def test_every_pair_of_tiles_meets_once(spark, data, monkeypatch):
+    x, labels = data
+    met = spark.sparkContext.accumulator(0)
+
+    class Counted(silhouette.Clusters):
+        def members(self, labels):
+            met.add(1)
+            return super().members(labels)
+
+    monkeypatch.setattr(silhouette, "Clusters", Counted)
+    points = spark.createDataFrame([(f"p{i}", [int(labels[i, 2])], x[i].tolist()) for i in range(400)],
+                                   "id string, labels array<int>, x array<double>")
+    sizes = [dict(zip(*map(np.ndarray.tolist, np.unique(labels[:, 2], return_counts=True))))]
+    assert mean_silhouettes(points, sizes, 3) == pytest.approx([plain(x, labels[:, 2])], abs=1e-9)
+    tiles = silhouette.LEAST_TILES
+    assert met.value <= tiles * (tiles + 1)  # once for each side of a pair
