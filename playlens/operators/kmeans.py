@@ -143,6 +143,30 @@ def kmeans_pp(points: DataFrame, models: list[Model], seed: int, dim: int) -> No
             m.centres = c if m.centres is None else np.vstack([m.centres, c])
 
 
+def nearest_centres(x: np.ndarray, centres: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each point's nearest centre in every model, and its squared distance to it.
+
+    ``firsts`` gives the first row of each model in ``centres`` and ends with their count.  A
+    matrix product compares the centres; points for which rounding could decide are measured
+    in full, so the lowest of equally near centres is taken.
+    """
+    sizes, ranges = np.diff(firsts), list(zip(firsts, firsts[1:]))
+    lengths = np.einsum("kd,kd->k", centres, centres)
+    apart = lengths - 2 * (x @ centres.T)  # less the point's own length, which is the same for all centres
+    nearest = np.stack([low + apart[:, low:high].argmin(1) for low, high in ranges], 1)
+    rounding = 16 * (x.shape[1] + 4) * np.finfo(float).eps * (np.einsum("nd,nd->n", x, x) + lengths.max())
+    bound = np.take_along_axis(apart, nearest, 1) + rounding[:, None]
+    unclear = np.nonzero((apart <= np.repeat(bound, sizes, 1)).sum(1) != len(sizes))[0]
+    if len(unclear):
+        full = sq_distances(x[unclear], centres)
+        nearest[unclear] = np.stack([low + full[:, low:high].argmin(1) for low, high in ranges], 1)
+    d2 = np.empty(nearest.shape)
+    for model, chosen in enumerate(nearest.T):
+        away = x - centres[chosen]
+        d2[:, model] = np.einsum("nd,nd->n", away, away)
+    return nearest, d2
+
+
 def _lloyd_pass(points: DataFrame, models: list[Model], dim: int) -> dict[str, np.ndarray]:
     """Per model, a row for each cluster: count, two checksums of its ids (sums of
     whole numbers, so exact in any order), coordinate sums and squared distances."""
@@ -156,12 +180,11 @@ def _lloyd_pass(points: DataFrame, models: list[Model], dim: int) -> dict[str, n
         sums = np.zeros((len(cents), dim + 4))
         for start in range(0, len(x), 1024):
             part = slice(start, start + 1024)
-            d2 = sq_distances(x[part], cents)
-            nearest = np.stack([low + d2[:, low:high].argmin(axis=1) for low, high in zip(firsts, firsts[1:])], 1)
-            held = np.zeros_like(d2)
+            nearest, d2 = nearest_centres(x[part], cents, firsts)
+            held = np.zeros((len(nearest), len(cents)))
             np.put_along_axis(held, nearest, 1.0, 1)
             sums[:, :-1] += held.T @ rows[part]
-            sums[:, -1] += np.einsum("nk,nk->k", held, d2)
+            sums[:, -1] += np.bincount(nearest.reshape(-1), d2.reshape(-1), len(cents))
         return {key: sums[low:high].reshape(-1) for key, low, high in zip(keys, firsts, firsts[1:])}
     return collect_partials(points, fn)
 
